@@ -1,0 +1,364 @@
+"""Damped random-surfer ranking (PageRank on the scale of the page count).
+
+Update rule, for every page v of the graph, starting from r_0(v) = 1::
+
+    recv_t(v)  = sum over edges (u, v) of r_t(u) * w(u, v)
+    r_{t+1}(v) = (1 - d) + d * (recv_t(v) + D_t / N)
+
+``w(u, v)`` is the share of u's rank that travels along the pair: the number
+of edge rows (u, v) over the out-degree of u, or 1 over the number of
+distinct targets of u when repeats are collapsed (``dedup=True``).
+
+``D_t``, the mass to spread evenly, has two definitions:
+
+* ``"conserve"``: ``N - sum(recv_t)``, the rank held by pages that link
+  nowhere, so the total stays N in every round;
+* ``"lagged"``: ``N - sum(r_t)``, the mass missing before the round starts.
+  Sink mass comes back one round late and damped twice, so the total drops
+  below N whenever a sink exists.  This is the documented behaviour of that
+  mode and is kept as it is.
+
+Execution plan, chosen for very large graphs:
+
+1. The edges are reduced once to weighted distinct pairs
+   ``(src, salt, dst, weight)``.  A source whose distinct targets exceed
+   ``split_threshold`` is split over several salt buckets by a hash of the
+   target, so one hub source never lands in a single task.  The pairs are
+   written to the shared checkpoint folder, read back, hash partitioned on
+   ``(src, salt)`` and cached, so no round shuffles the edges.
+2. Each round joins the sender rows of the state (one per page with
+   out-links, repeated once per salt bucket) to the cached edges: only that
+   N-row side moves.  Contributions are summed per target with partial
+   aggregation, so a hot target costs one row per map task.  The sums are
+   joined to the cached page table, which shares their hash partitioning.
+3. The new state is written as a table under the checkpoint folder, which
+   cuts the lineage; a lost executor costs at most one round.  ``D`` comes
+   from one aggregate over that N-row table and returns to the driver as a
+   scalar (one per group when ranking several graphs at once).
+
+Several independent graphs (for example one per language edition) are
+ranked in one pass by giving ``group_cols``; N and D are then per group.
+"""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+
+from linkrank.session import new_run_dir
+from linkrank.sources.sinks import _delete_path, _read_text_file, _write_text_file, path_exists
+
+CONSERVE = "conserve"
+LAGGED = "lagged"
+DEFAULT_DAMPING = 0.85
+DEFAULT_ITERATIONS = 10
+# A source with more distinct targets than this is spread over several
+# tasks in every round.
+DEFAULT_SPLIT_THRESHOLD = 200_000
+
+ROUND_POINTER = "_ROUND"
+
+
+@dataclass
+class RankOptions:
+    """Options of one ranking run; the defaults are the standard job."""
+
+    iterations: int = DEFAULT_ITERATIONS
+    damping: float = DEFAULT_DAMPING
+    dedup: bool = False
+    dangling: str = CONSERVE
+    group_cols: tuple[str, ...] = ()
+    split_threshold: int = DEFAULT_SPLIT_THRESHOLD
+    num_partitions: int | None = None
+    # Stop early once no rank moves by more than this (relative), if set.
+    tolerance: float | None = None
+    max_iterations: int = 500
+    # Record the top ``trace_k`` pages after every round, if set.
+    trace_k: int | None = None
+
+    def validate(self) -> None:
+        if self.dangling not in (CONSERVE, LAGGED):
+            raise ValueError(f"dangling must be 'conserve' or 'lagged', not {self.dangling!r}")
+        if not 0.0 <= self.damping <= 1.0:
+            raise ValueError("damping must lie in [0, 1]")
+        if self.iterations < 0:
+            raise ValueError("iterations must be non-negative")
+        if self.split_threshold < 1:
+            raise ValueError("split_threshold must be at least 1")
+
+
+@dataclass
+class RankResult:
+    """Final ranks, the number of rounds applied and the optional trace."""
+
+    ranks: DataFrame
+    rounds: int
+    trace: DataFrame | None = None
+    run_dir: str = ""
+    cached: list[DataFrame] = field(default_factory=list)
+
+
+def _state_schema(group_cols: tuple[str, ...]) -> StructType:
+    fields = [StructField(g, StringType()) for g in group_cols]
+    fields += [
+        StructField("id", StringType()),
+        StructField("rank", DoubleType()),
+        StructField("fanout", IntegerType()),
+    ]
+    return StructType(fields)
+
+
+class PreparedGraph:
+    """Weighted, partitioned, cached form of an edge table (step 1 above)."""
+
+    def __init__(self, edges: DataFrame, opts: RankOptions, run_dir: str):
+        spark = edges.sparkSession
+        g = list(opts.group_cols)
+        parts = opts.num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark = spark
+        self.group_cols = g
+        self.num_partitions = parts
+        self.paths = [os.path.join(run_dir, "edges"), os.path.join(run_dir, "pages")]
+
+        pairs = edges.groupBy(*g, "src", "dst").agg(F.count("*").alias("copies"))
+        if opts.dedup:
+            pairs = pairs.withColumn("copies", F.lit(1).cast("bigint"))
+        degree = pairs.groupBy(*g, "src").agg(
+            F.sum("copies").alias("out_rows"),
+            F.count("*").alias("targets"),
+        )
+        fanout = F.greatest(
+            F.lit(1), F.ceil(F.col("targets") / F.lit(opts.split_threshold))
+        ).cast("int")
+        degree = degree.select(*g, "src", "out_rows", fanout.alias("fanout"))
+        weighted = pairs.join(degree, [*g, "src"]).select(
+            *g,
+            "src",
+            F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int").alias("salt"),
+            "dst",
+            (F.col("copies") / F.col("out_rows")).alias("weight"),
+        )
+        weighted.write.mode("errorifexists").parquet(self.paths[0])
+
+        ends = pairs.select(*g, F.explode(F.array("src", "dst")).alias("id")).distinct()
+        pages = ends.join(
+            degree.select(*g, F.col("src").alias("id"), "fanout"), [*g, "id"], "left"
+        ).select(*g, "id", F.coalesce("fanout", F.lit(0)).cast("int").alias("fanout"))
+        pages.write.mode("errorifexists").parquet(self.paths[1])
+
+        self.edges = (
+            spark.read.parquet(self.paths[0])
+            .repartition(parts, *g, "src", "salt")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        self.pages = (
+            spark.read.parquet(self.paths[1])
+            .repartition(parts, *g, "id")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        self.edges.count()
+        self.pages.count()
+
+    def release(self) -> None:
+        self.edges.unpersist()
+        self.pages.unpersist()
+        for path in self.paths:
+            _delete_path(self.spark, path)
+
+
+def _mass_scalars(state: DataFrame, g: list[str]) -> list:
+    """Per group: page count, total rank and rank held by pages with out-links."""
+    return state.groupBy(*g).agg(
+        F.count("*").alias("n"),
+        F.sum("rank").alias("total"),
+        F.sum(F.when(F.col("fanout") > 0, F.col("rank")).otherwise(F.lit(0.0))).alias("sent"),
+    ).collect()
+
+
+def _even_share(rows: list, g: list[str], opts: RankOptions, first_round: bool):
+    """``D / N`` per group from the mass scalars."""
+    shares = {}
+    for row in rows:
+        n = row["n"]
+        if opts.dangling == CONSERVE:
+            d_mass = n - row["sent"]
+        else:
+            d_mass = 0.0 if first_round else n - row["total"]
+        shares[tuple(row[c] for c in g)] = d_mass / n
+    return shares
+
+
+def _share_column(spark: SparkSession, shares: dict, g: list[str]) -> tuple[Column, DataFrame | None]:
+    """The even share as a literal, or a small per-group table to join."""
+    if not g:
+        (value,) = shares.values()
+        return F.lit(float(value)), None
+    rows = [(*key, float(v)) for key, v in shares.items()]
+    schema = StructType([StructField(c, StringType()) for c in g] + [StructField("_share", DoubleType())])
+    table = spark.createDataFrame(rows, schema)
+    return F.col("_share"), F.broadcast(table)
+
+
+def _one_round(graph: PreparedGraph, state: DataFrame, share: Column,
+               share_table: DataFrame | None, damping: float) -> DataFrame:
+    g = graph.group_cols
+    senders = state.where(F.col("fanout") > 0).select(
+        *g,
+        F.col("id").alias("src"),
+        F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
+        "rank",
+    )
+    received = (
+        senders.join(graph.edges, [*g, "src", "salt"])
+        .select(*g, "dst", (F.col("rank") * F.col("weight")).alias("contrib"))
+        .groupBy(*g, "dst")
+        .agg(F.sum("contrib").alias("received"))
+    )
+    keys = [graph.pages[c] == received[c] for c in g] + [graph.pages["id"] == received["dst"]]
+    cond = keys[0]
+    for k in keys[1:]:
+        cond = cond & k
+    joined = graph.pages.join(received, cond, "left").select(
+        *[graph.pages[c] for c in g],
+        graph.pages["id"],
+        graph.pages["fanout"],
+        F.coalesce(received["received"], F.lit(0.0)).alias("received"),
+    )
+    if share_table is not None:
+        joined = joined.join(share_table, g, "left")
+    rank = F.lit(1.0 - damping) + F.lit(damping) * (F.col("received") + share)
+    return joined.select(*g, "id", rank.alias("rank"), "fanout")
+
+
+class RoundStore:
+    """Rank vectors saved after each round under one folder.
+
+    ``round=<t>`` holds the state after round t and the pointer file names
+    the last completed round; it is switched only after the round's table
+    is fully written, so a stop at any moment leaves a consistent state.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.made: list[str] = []
+
+    def path(self, t: int) -> str:
+        return os.path.join(self.folder, f"round={t:05d}")
+
+    def last_round(self) -> int | None:
+        text = _read_text_file(self.spark, os.path.join(self.folder, ROUND_POINTER))
+        return None if text is None else int(text)
+
+    def read(self, t: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path(t))
+
+    def save(self, t: int, state: DataFrame) -> DataFrame:
+        target = self.path(t)
+        if path_exists(self.spark, target):
+            # Left by a run that stopped before switching the pointer.
+            _delete_path(self.spark, target)
+        state.write.mode("errorifexists").parquet(target)
+        self.made.append(target)
+        _write_text_file(self.spark, os.path.join(self.folder, ROUND_POINTER), str(t))
+        return self.read(t)
+
+    def drop_older(self, keep: int) -> None:
+        """Delete round tables this run wrote, except round ``keep``."""
+        for path in list(self.made):
+            if path != self.path(keep):
+                _delete_path(self.spark, path)
+                self.made.remove(path)
+
+
+def _max_relative_change(prev: DataFrame, cur: DataFrame, g: list[str]) -> float:
+    diff = prev.alias("p").join(cur.alias("c"), [*g, "id"]).select(
+        (F.abs(F.col("c.rank") - F.col("p.rank")) / F.abs(F.col("c.rank"))).alias("d")
+    )
+    value = diff.agg(F.max("d")).first()[0]
+    return 0.0 if value is None else float(value)
+
+
+def _trace_rows(state: DataFrame, g: list[str], k: int, t: int) -> DataFrame:
+    from linkrank.operators.topk import top_k_per_group
+
+    ranked = top_k_per_group(state.select(*g, "id", "rank"), g, k, "rank", "id")
+    return ranked.select(F.lit(t).cast("int").alias("iteration"), *g, "position", "id", "rank")
+
+
+def run_pagerank(edges: DataFrame, opts: RankOptions | None = None,
+                 run_dir: str | None = None, resume: bool = False) -> RankResult:
+    """Rank every page of ``edges`` (``(*group_cols, src, dst)``).
+
+    ``run_dir`` is the folder for the run's tables (a fresh one under the
+    checkpoint folder by default).  With ``resume=True`` and a ``run_dir``
+    that holds saved rounds, the run continues after the last completed
+    round instead of starting over, so every round is applied exactly once.
+    """
+    opts = opts or RankOptions()
+    opts.validate()
+    spark = edges.sparkSession
+    g = list(opts.group_cols)
+    run_dir = run_dir or new_run_dir(spark, "pagerank")
+    schema = _state_schema(opts.group_cols)
+    store = RoundStore(spark, os.path.join(run_dir, "rounds"), schema)
+    trace_dir = os.path.join(run_dir, "trace")
+
+    start = store.last_round() if resume else None
+    graph = PreparedGraph(
+        edges.select(*g, "src", "dst"), opts, os.path.join(run_dir, f"graph-{os.getpid()}-{id(opts)}")
+    )
+    try:
+        if start is None:
+            state = graph.pages.select(*g, "id", F.lit(1.0).alias("rank"), "fanout")
+            t = 0
+        else:
+            state = store.read(start)
+            t = start
+        limit = opts.max_iterations if opts.tolerance is not None else opts.iterations
+        while t < limit:
+            rows = _mass_scalars(state, g)
+            if not rows:
+                break
+            shares = _even_share(rows, g, opts, first_round=(t == 0))
+            share, table = _share_column(spark, shares, g)
+            nxt = store.save(t + 1, _one_round(graph, state, share, table, opts.damping))
+            if opts.trace_k:
+                _trace_rows(nxt, g, opts.trace_k, t + 1).write.mode("append").parquet(trace_dir)
+            converged = (
+                opts.tolerance is not None
+                and _max_relative_change(state, nxt, g) <= opts.tolerance
+            )
+            t += 1
+            store.drop_older(keep=t)
+            state = nxt
+            if converged:
+                break
+        if t == 0:
+            state = store.save(0, graph.pages.select(*g, "id", F.lit(1.0).alias("rank"), "fanout"))
+    finally:
+        graph.release()
+    trace = None
+    if opts.trace_k:
+        if path_exists(spark, trace_dir):
+            trace = spark.read.parquet(trace_dir)
+        else:
+            trace = spark.createDataFrame(
+                [], "iteration INT, " + "".join(f"{c} STRING, " for c in g)
+                + "position INT, id STRING, rank DOUBLE")
+    return RankResult(ranks=state.select(*g, "id", "rank"), rounds=t, trace=trace, run_dir=run_dir)
+
+
+def pagerank(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS,
+             damping: float = DEFAULT_DAMPING, dedup: bool = False,
+             dangling: str = CONSERVE, **kwargs) -> DataFrame:
+    """``(id, rank)`` after ``iterations`` rounds; see :func:`run_pagerank`."""
+    opts = RankOptions(iterations=iterations, damping=damping, dedup=dedup,
+                       dangling=dangling, **kwargs)
+    return run_pagerank(edges, opts).ranks
