@@ -27,16 +27,19 @@ SCRUB = "scrub"
 STRIP = "strip"
 
 
-def latest_copy(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+def latest_copy(df: DataFrame, key: list[str], order: list[str], earliest: bool = False) -> DataFrame:
     """Keep, per ``key``, the row that is largest in ``order`` (lexicographic).
 
+    With ``earliest`` the smallest row is kept instead.
+
     Implemented as one grouped ``max`` over a struct whose leading fields are
     the ordering columns: a partial aggregate per map task, then one shuffle.
     ``order`` must make rows of one key distinct (e.g. end with a unique id).
     """
     rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_best")
-    return df.groupBy(*key).agg(F.max(packed)).select(
+    packed = F.struct(*[F.col(c) for c in order + rest])
+    pick = F.min if earliest else F.max
+    return df.groupBy(*key).agg(pick(packed).alias("_best")).select(
         *key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]
     ).select(*df.columns)
 

@@ -43,6 +43,7 @@ ranked in one pass by giving ``group_cols``; N and D are then per group.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -216,18 +217,14 @@ def _one_round(graph: PreparedGraph, state: DataFrame, share: Column,
     received = (
         senders.join(graph.edges, [*g, "src", "salt"])
         .select(*g, "dst", (F.col("rank") * F.col("weight")).alias("contrib"))
-        .groupBy(*g, "dst")
+        .groupBy(*[F.col(c).alias(f"_r_{c}") for c in g], F.col("dst").alias("_r_dst"))
         .agg(F.sum("contrib").alias("received"))
     )
-    keys = [graph.pages[c] == received[c] for c in g] + [graph.pages["id"] == received["dst"]]
-    cond = keys[0]
-    for k in keys[1:]:
-        cond = cond & k
+    cond = F.col("id") == F.col("_r_dst")
+    for c in g:
+        cond = cond & (F.col(c) == F.col(f"_r_{c}"))
     joined = graph.pages.join(received, cond, "left").select(
-        *[graph.pages[c] for c in g],
-        graph.pages["id"],
-        graph.pages["fanout"],
-        F.coalesce(received["received"], F.lit(0.0)).alias("received"),
+        *g, "id", "fanout", F.coalesce("received", F.lit(0.0)).alias("received")
     )
     if share_table is not None:
         joined = joined.join(share_table, g, "left")
@@ -238,9 +235,11 @@ def _one_round(graph: PreparedGraph, state: DataFrame, share: Column,
 class RoundStore:
     """Rank vectors saved after each round under one folder.
 
-    ``round=<t>`` holds the state after round t and the pointer file names
-    the last completed round; it is switched only after the round's table
-    is fully written, so a stop at any moment leaves a consistent state.
+    Each round goes to a new folder ``round=<t>-<random>``; the pointer
+    file, switched by an atomic rename only after the round's table is
+    complete, names the last completed round and its folder.  A stop at any
+    moment leaves a consistent saved state, and a restart never reads a
+    half-written round.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
@@ -249,32 +248,34 @@ class RoundStore:
         self.schema = schema
         self.made: list[str] = []
 
-    def path(self, t: int) -> str:
-        return os.path.join(self.folder, f"round={t:05d}")
+    def _pointer(self) -> tuple[int, str] | None:
+        text = _read_text_file(self.spark, os.path.join(self.folder, ROUND_POINTER))
+        if not text:
+            return None
+        t, name = text.split(",", 1)
+        return int(t), os.path.join(self.folder, name)
 
     def last_round(self) -> int | None:
-        text = _read_text_file(self.spark, os.path.join(self.folder, ROUND_POINTER))
-        return None if text is None else int(text)
+        pointer = self._pointer()
+        return None if pointer is None else pointer[0]
 
-    def read(self, t: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path(t))
+    def read_last(self) -> DataFrame:
+        _, path = self._pointer()
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def save(self, t: int, state: DataFrame) -> DataFrame:
-        target = self.path(t)
-        if path_exists(self.spark, target):
-            # Left by a run that stopped before switching the pointer.
-            _delete_path(self.spark, target)
+        name = f"round={t:05d}-{uuid.uuid4().hex[:12]}"
+        target = os.path.join(self.folder, name)
         state.write.mode("errorifexists").parquet(target)
         self.made.append(target)
-        _write_text_file(self.spark, os.path.join(self.folder, ROUND_POINTER), str(t))
-        return self.read(t)
+        _write_text_file(self.spark, os.path.join(self.folder, ROUND_POINTER), f"{t},{name}")
+        return self.spark.read.schema(self.schema).parquet(target)
 
-    def drop_older(self, keep: int) -> None:
-        """Delete round tables this run wrote, except round ``keep``."""
-        for path in list(self.made):
-            if path != self.path(keep):
-                _delete_path(self.spark, path)
-                self.made.remove(path)
+    def drop_older(self) -> None:
+        """Delete the round tables this run wrote, except the newest."""
+        for path in self.made[:-1]:
+            _delete_path(self.spark, path)
+        self.made = self.made[-1:]
 
 
 def _max_relative_change(prev: DataFrame, cur: DataFrame, g: list[str]) -> float:
@@ -312,14 +313,14 @@ def run_pagerank(edges: DataFrame, opts: RankOptions | None = None,
 
     start = store.last_round() if resume else None
     graph = PreparedGraph(
-        edges.select(*g, "src", "dst"), opts, os.path.join(run_dir, f"graph-{os.getpid()}-{id(opts)}")
+        edges.select(*g, "src", "dst"), opts, os.path.join(run_dir, f"graph-{uuid.uuid4().hex}")
     )
     try:
         if start is None:
             state = graph.pages.select(*g, "id", F.lit(1.0).alias("rank"), "fanout")
             t = 0
         else:
-            state = store.read(start)
+            state = store.read_last()
             t = start
         limit = opts.max_iterations if opts.tolerance is not None else opts.iterations
         while t < limit:
@@ -336,11 +337,11 @@ def run_pagerank(edges: DataFrame, opts: RankOptions | None = None,
                 and _max_relative_change(state, nxt, g) <= opts.tolerance
             )
             t += 1
-            store.drop_older(keep=t)
+            store.drop_older()
             state = nxt
             if converged:
                 break
-        if t == 0:
+        if t == 0 and start is None:
             state = store.save(0, graph.pages.select(*g, "id", F.lit(1.0).alias("rank"), "fanout"))
     finally:
         graph.release()

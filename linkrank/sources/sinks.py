@@ -97,16 +97,20 @@ def _delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def publish_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+def publish_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+                  prefix: str = "v") -> str:
     """Write ``df`` as a new version of the table at ``table_dir``.
 
     The data goes to a new version folder; only then does the pointer file
     ``_CURRENT`` switch to it, in one rename.  The version it replaced is
-    removed afterwards.  Returns the folder of the new version.
+    removed afterwards.  Version folders are named ``<prefix>-<random>``,
+    so a caller can tag a version (for example with a batch id) and a
+    half-written folder of a stopped run is never reused.  Returns the
+    folder of the new version.
     """
     spark = df.sparkSession
     previous = _read_text_file(spark, os.path.join(table_dir, POINTER_FILE))
-    version = f"v-{uuid.uuid4().hex}"
+    version = f"{prefix}-{uuid.uuid4().hex}"
     target = os.path.join(table_dir, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -118,6 +122,11 @@ def publish_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return target
 
 
+def current_version_name(spark: SparkSession, table_dir: str) -> str | None:
+    """Name of the current version folder, or None before the first publish."""
+    return _read_text_file(spark, os.path.join(table_dir, POINTER_FILE))
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the version a reader should see, or None before the first publish."""
     version = _read_text_file(spark, os.path.join(table_dir, POINTER_FILE))
