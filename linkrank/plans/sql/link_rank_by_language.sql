@@ -1,0 +1,198 @@
+WITH latest AS (
+    SELECT * FROM link_lines
+    QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY loaded_at DESC, line_id DESC) = 1
+),
+scrubbed AS (
+    SELECT file_name, line_no,
+           replace(replace(string_split(value, ' ')[1], '<', ''), '>', '') AS src,
+           replace(replace(string_split(value, ' ')[3], '<', ''), '>', '') AS dst
+    FROM latest
+),
+scrub_edges AS (
+    SELECT file_name, line_no, src, dst FROM scrubbed
+    WHERE length(src) > 0 AND length(dst) > 0
+),
+edges AS (
+    SELECT m.lang, e.src, e.dst FROM scrub_edges e JOIN dump_manifest m ON e.file_name = m.file_name
+),
+pairs AS (
+    SELECT lang, src, dst, count(*) AS copies FROM edges GROUP BY ALL
+),
+degree AS (
+    SELECT lang, src, sum(copies) AS out_rows FROM pairs GROUP BY ALL
+),
+weights AS (
+    SELECT p.lang, p.src, p.dst, p.copies::DOUBLE / d.out_rows AS weight
+    FROM pairs p JOIN degree d ON p.lang = d.lang AND p.src = d.src
+),
+pages AS (
+    SELECT lang, src AS id FROM edges UNION SELECT lang, dst FROM edges
+),
+sizes AS (
+    SELECT lang, count(*)::DOUBLE AS n FROM pages GROUP BY ALL
+),
+r0 AS MATERIALIZED (
+    SELECT v.lang, v.id, d.src IS NOT NULL AS sends, 1.0::DOUBLE AS rank
+    FROM pages v LEFT JOIN degree d ON v.lang = d.lang AND v.id = d.src
+),
+m1 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r0 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s1 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r0 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r1 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r0 r
+    LEFT JOIN s1 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m1 m ON r.lang = m.lang AND TRUE
+),
+m2 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r1 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s2 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r1 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r2 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r1 r
+    LEFT JOIN s2 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m2 m ON r.lang = m.lang AND TRUE
+),
+m3 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r2 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s3 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r2 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r3 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r2 r
+    LEFT JOIN s3 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m3 m ON r.lang = m.lang AND TRUE
+),
+m4 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r3 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s4 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r3 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r4 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r3 r
+    LEFT JOIN s4 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m4 m ON r.lang = m.lang AND TRUE
+),
+m5 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r4 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s5 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r4 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r5 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r4 r
+    LEFT JOIN s5 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m5 m ON r.lang = m.lang AND TRUE
+),
+m6 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r5 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s6 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r5 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r6 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r5 r
+    LEFT JOIN s6 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m6 m ON r.lang = m.lang AND TRUE
+),
+m7 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r6 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s7 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r6 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r7 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r6 r
+    LEFT JOIN s7 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m7 m ON r.lang = m.lang AND TRUE
+),
+m8 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r7 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s8 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r7 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r8 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r7 r
+    LEFT JOIN s8 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m8 m ON r.lang = m.lang AND TRUE
+),
+m9 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r8 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s9 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r8 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r9 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r8 r
+    LEFT JOIN s9 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m9 m ON r.lang = m.lang AND TRUE
+),
+m10 AS MATERIALIZED (
+    SELECT z.lang, (z.n - x.total) / z.n AS share
+    FROM (SELECT lang, sum(CASE WHEN sends THEN rank ELSE 0.0 END) AS total FROM r9 GROUP BY lang) x
+    JOIN sizes z ON x.lang = z.lang
+),
+s10 AS MATERIALIZED (
+    SELECT w.lang, w.dst, sum(r.rank * w.weight) AS received
+    FROM weights w JOIN r9 r ON w.lang = r.lang AND r.id = w.src GROUP BY ALL
+),
+r10 AS MATERIALIZED (
+    SELECT r.lang, r.id, r.sends,
+           (1 - 0.85::DOUBLE) + 0.85::DOUBLE * (coalesce(s.received, 0.0) + m.share) AS rank
+    FROM r9 r
+    LEFT JOIN s10 s ON r.lang = s.lang AND s.dst = r.id
+    JOIN m10 m ON r.lang = m.lang AND TRUE
+)
+SELECT lang, id AS id, rank FROM r10
