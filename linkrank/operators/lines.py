@@ -17,7 +17,7 @@ instead of the whole text line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import non_empty, scrub, strip, token, token_count
@@ -30,18 +30,21 @@ STRIP = "strip"
 def latest_copy(df: DataFrame, key: list[str], order: list[str], earliest: bool = False) -> DataFrame:
     """Keep, per ``key``, the row that is largest in ``order`` (lexicographic).
 
-    With ``earliest`` the smallest row is kept instead.
+    With ``earliest`` the smallest row is kept instead.  ``order`` must make
+    the rows of one key distinct (e.g. end with a unique id).
 
-    Implemented as one grouped ``max`` over a struct whose leading fields are
-    the ordering columns: a partial aggregate per map task, then one shuffle.
-    ``order`` must make rows of one key distinct (e.g. end with a unique id).
+    Expressed as ``row_number() = 1`` over the key, which Spark plans as a
+    partial per-task group limit before the shuffle and a final one after
+    it: each task forwards at most one copy per key, and only the few
+    copies of one line are ever compared.
     """
-    rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    pick = F.min if earliest else F.max
-    return df.groupBy(*key).agg(pick(packed).alias("_best")).select(
-        *key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]
-    ).select(*df.columns)
+    direction = (lambda c: F.col(c).asc()) if earliest else (lambda c: F.col(c).desc())
+    w = Window.partitionBy(*key).orderBy(*[direction(c) for c in order])
+    return (
+        df.withColumn("_copy", F.row_number().over(w))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+    )
 
 
 def dedupe_redelivered_lines(lines: DataFrame) -> DataFrame:

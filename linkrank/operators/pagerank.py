@@ -20,12 +20,14 @@ distinct targets of u when repeats are collapsed (``dedup=True``).
 
 Execution plan, chosen for very large graphs:
 
-1. The edges are reduced once to weighted distinct pairs
-   ``(src, salt, dst, weight)``.  A source whose distinct targets exceed
+1. The edges are reduced once to distinct pairs with their row counts,
+   written to the shared checkpoint folder (partial aggregation absorbs
+   repeated links and hot pairs).  From that table come the weighted pairs
+   ``(src, salt, dst, weight)``: a source whose distinct targets exceed
    ``split_threshold`` is split over several salt buckets by a hash of the
-   target, so one hub source never lands in a single task.  The pairs are
-   written to the shared checkpoint folder, read back, hash partitioned on
-   ``(src, salt)`` and cached, so no round shuffles the edges.
+   target, so one hub source never lands in a single task.  They are hash
+   partitioned on ``(src, salt)`` and cached, so no round shuffles the
+   edges; a lost cached block is rebuilt from the checkpointed pairs.
 2. Each round joins the sender rows of the state (one per page with
    out-links, repeated once per salt bucket) to the cached edges: only that
    N-row side moves.  Contributions are summed per target with partial
@@ -124,9 +126,16 @@ class PreparedGraph:
         self.spark = spark
         self.group_cols = g
         self.num_partitions = parts
-        self.paths = [os.path.join(run_dir, "edges"), os.path.join(run_dir, "pages")]
 
-        pairs = edges.groupBy(*g, "src", "dst").agg(F.count("*").alias("copies"))
+        # The input (possibly a long parse-and-dedupe plan) is read once: its
+        # pair counts go to the checkpoint folder, and everything else is
+        # derived from that table, which also cuts the lineage.
+        pairs_path = os.path.join(run_dir, "pairs")
+        self.paths = [pairs_path]
+        edges.groupBy(*g, "src", "dst").agg(F.count("*").alias("copies")).write.mode(
+            "errorifexists"
+        ).parquet(pairs_path)
+        pairs = spark.read.parquet(pairs_path)
         if opts.dedup:
             pairs = pairs.withColumn("copies", F.lit(1).cast("bigint"))
         degree = pairs.groupBy(*g, "src").agg(
@@ -144,24 +153,15 @@ class PreparedGraph:
             "dst",
             (F.col("copies") / F.col("out_rows")).alias("weight"),
         )
-        weighted.write.mode("errorifexists").parquet(self.paths[0])
-
         ends = pairs.select(*g, F.explode(F.array("src", "dst")).alias("id")).distinct()
         pages = ends.join(
             degree.select(*g, F.col("src").alias("id"), "fanout"), [*g, "id"], "left"
         ).select(*g, "id", F.coalesce("fanout", F.lit(0)).cast("int").alias("fanout"))
-        pages.write.mode("errorifexists").parquet(self.paths[1])
 
-        self.edges = (
-            spark.read.parquet(self.paths[0])
-            .repartition(parts, *g, "src", "salt")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        self.pages = (
-            spark.read.parquet(self.paths[1])
-            .repartition(parts, *g, "id")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        self.edges = weighted.repartition(parts, *g, "src", "salt").persist(
+            StorageLevel.MEMORY_AND_DISK
         )
+        self.pages = pages.repartition(parts, *g, "id").persist(StorageLevel.MEMORY_AND_DISK)
         self.edges.count()
         self.pages.count()
 
@@ -214,12 +214,17 @@ def _one_round(graph: PreparedGraph, state: DataFrame, share: Column,
         F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
         "rank",
     )
+    # Hash join with the sender rows (one per page and salt bucket) as the
+    # build side: the cached edges stream through without being sorted.
     received = (
-        senders.join(graph.edges, [*g, "src", "salt"])
+        senders.hint("shuffle_hash").join(graph.edges, [*g, "src", "salt"])
         .select(*g, "dst", (F.col("rank") * F.col("weight")).alias("contrib"))
         .groupBy(*[F.col(c).alias(f"_r_{c}") for c in g], F.col("dst").alias("_r_dst"))
         .agg(F.sum("contrib").alias("received"))
     )
+    # The sums arrive hash partitioned like the cached page table; a hash
+    # join on them avoids sorting the page table every round.
+    received = received.hint("shuffle_hash")
     cond = F.col("id") == F.col("_r_dst")
     for c in g:
         cond = cond & (F.col(c) == F.col(f"_r_{c}"))
