@@ -49,7 +49,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -172,13 +172,17 @@ class PreparedGraph:
             _delete_path(self.spark, path)
 
 
-def _mass_scalars(state: DataFrame, g: list[str]) -> list:
-    """Per group: page count, total rank and rank held by pages with out-links."""
-    return state.groupBy(*g).agg(
-        F.count("*").alias("n"),
+def _mass_columns() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("n"),
         F.sum("rank").alias("total"),
         F.sum(F.when(F.col("fanout") > 0, F.col("rank")).otherwise(F.lit(0.0))).alias("sent"),
-    ).collect()
+    ]
+
+
+def _mass_scalars(state: DataFrame, g: list[str]) -> list:
+    """Per group: page count, total rank and rank held by pages with out-links."""
+    return state.groupBy(*g).agg(*_mass_columns()).collect()
 
 
 def _even_share(rows: list, g: list[str], opts: RankOptions, first_round: bool):
@@ -328,13 +332,23 @@ def run_pagerank(edges: DataFrame, opts: RankOptions | None = None,
             state = store.read_last()
             t = start
         limit = opts.max_iterations if opts.tolerance is not None else opts.iterations
+        scalars = _mass_scalars(state, g) if t < limit else []
         while t < limit:
-            rows = _mass_scalars(state, g)
+            rows = [r for r in scalars if r["n"]]
             if not rows:
                 break
             shares = _even_share(rows, g, opts, first_round=(t == 0))
             share, table = _share_column(spark, shares, g)
-            nxt = store.save(t + 1, _one_round(graph, state, share, table, opts.damping))
+            step = _one_round(graph, state, share, table, opts.damping)
+            if g:
+                nxt = store.save(t + 1, step)
+                scalars = _mass_scalars(nxt, g)
+            else:
+                # Without groups the next round's totals are observed while
+                # the round is written, so a round is a single Spark job.
+                seen = Observation(f"mass-{uuid.uuid4().hex}")
+                nxt = store.save(t + 1, step.observe(seen, *_mass_columns()))
+                scalars = [seen.get]
             if opts.trace_k:
                 _trace_rows(nxt, g, opts.trace_k, t + 1).write.mode("append").parquet(trace_dir)
             converged = (

@@ -1,0 +1,130 @@
+"""Ranking on small graphs with exact expectations, and its invariants."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from linkrank.operators.pagerank import CONSERVE, LAGGED, RankOptions, run_pagerank
+
+from conftest import edge_df, ranks_of
+
+# (edges, rounds, dangling, dedup or None for either, ranks in id order);
+# values from exact fractions, rounded to nine decimals.
+SMALL = [
+    ("ab bc ca", 10, None, None, [1, 1, 1]),
+    ("aa", 10, None, None, [1]),
+    ("ab", 1, CONSERVE, None, [0.575, 1.425]),
+    ("ab", 1, LAGGED, None, [0.15, 1]),
+    ("ab", 2, CONSERVE, None, [0.755625, 1.244375]),
+    ("ab", 2, LAGGED, None, [0.51125, 0.63875]),
+    ("ab", 10, CONSERVE, None, [0.701811727, 1.298188273]),
+    ("ab", 10, LAGGED, None, [0.453238000, 0.833260824]),
+    ("ab ab ac ba ca", 10, None, False, [1.369003652, 1.037330899, 0.593665449]),
+    ("ab ab ac ba ca", 10, None, True, [1.369003652, 0.815498174, 0.815498174]),
+    ("ah bh ch", 10, CONSERVE, None, [0.615003215] * 3 + [2.154990355]),
+    ("ah bh ch", 10, LAGGED, None, [0.390912377] * 3 + [1.516678216]),
+    ("ab ba cd", 10, CONSERVE, None, [1.646092536, 1.646092536, 0.248125016, 0.459689912]),
+    ("ab ba cd", 10, LAGGED, None, [1.492618605, 1.492618605, 0.227978319, 0.422903838]),
+    ("ab ab ac bc ca cc cd ea", 10, CONSERVE, False,
+     [1.077140568, 0.901341848, 1.900770703, 0.829735476, 0.291011405]),
+    ("ab ab ac bc ca cc cd ea", 10, CONSERVE, True,
+     [1.106640058, 0.765779770, 1.976636470, 0.855510151, 0.295433551]),
+    ("ab ab ac bc ca cc cd ea", 10, LAGGED, False,
+     [0.944106305, 0.790043459, 1.665516597, 0.727512251, 0.255075226]),
+    ("ab ab ac bc ca cc cd ea", 10, LAGGED, True,
+     [0.966048559, 0.668685006, 1.725508948, 0.747103533, 0.257999070]),
+]
+
+
+def _cases():
+    for edges, rounds, dangling, dedup, want in SMALL:
+        for d in ([dangling] if dangling else [CONSERVE, LAGGED]):
+            for u in ([dedup] if dedup is not None else [False, True]):
+                yield edges, rounds, d, u, want
+
+
+@pytest.mark.parametrize("edges,rounds,dangling,dedup,want", list(_cases()))
+def test_small_graphs(spark, edges, rounds, dangling, dedup, want):
+    opts = RankOptions(iterations=rounds, dangling=dangling, dedup=dedup)
+    got = ranks_of(run_pagerank(edge_df(spark, edges), opts).ranks)
+    assert [got[k] for k in sorted(got)] == pytest.approx(want, abs=1e-9)
+
+
+def test_empty_graph_gives_empty_table(spark):
+    empty = spark.createDataFrame([], "src STRING, dst STRING")
+    result = run_pagerank(empty, RankOptions())
+    assert result.ranks.count() == 0
+    assert result.ranks.columns == ["id", "rank"]
+
+
+def test_hub_split_gives_same_ranks(spark):
+    edges = edge_df(spark, "ab ac ad ae af ag ba ca da hb hc ah ab")
+    plain = ranks_of(run_pagerank(edges, RankOptions()).ranks)
+    split = ranks_of(run_pagerank(edges, RankOptions(split_threshold=2)).ranks)
+    assert split == pytest.approx(plain, rel=1e-12)
+
+
+def test_grouped_ranking_equals_separate_runs(spark):
+    rows = [("en", s, d) for s, d in ["ab", "bc", "cd"]] + [("fr", s, d) for s, d in ["ab", "ba", "ab", "bx"]]
+    edges = spark.createDataFrame(rows, "lang STRING, src STRING, dst STRING")
+    grouped = run_pagerank(edges, RankOptions(group_cols=("lang",))).ranks.collect()
+    for lang in ("en", "fr"):
+        alone = ranks_of(run_pagerank(edges.where(F.col("lang") == lang), RankOptions()).ranks)
+        mine = {r["id"]: r["rank"] for r in grouped if r["lang"] == lang}
+        assert mine == pytest.approx(alone, rel=1e-12)
+
+
+def test_mass_identities(spark):
+    edges = edge_df(spark, "ab ac bd ce cf fa gg gh")
+    n = 8
+    conserve = ranks_of(run_pagerank(edges, RankOptions()).ranks)
+    assert sum(conserve.values()) == pytest.approx(n, rel=1e-12)
+    assert min(conserve.values()) >= 0.15 - 1e-12
+    lagged = ranks_of(run_pagerank(edges, RankOptions(dangling=LAGGED)).ranks)
+    assert sum(lagged.values()) < n
+
+
+def test_invariant_under_order_partitions_and_doubling(spark):
+    base = edge_df(spark, "ab bc ca cd de ea ac")
+    want = ranks_of(run_pagerank(base, RankOptions(dedup=True)).ranks)
+    shuffled = base.union(base).repartition(5).orderBy(F.rand(7))
+    got = ranks_of(run_pagerank(shuffled, RankOptions(dedup=True, num_partitions=3)).ranks)
+    assert got == pytest.approx(want, rel=1e-12)
+    # Doubling every row leaves multigraph ranks unchanged too: weights are shares.
+    multi = ranks_of(run_pagerank(base, RankOptions()).ranks)
+    doubled = ranks_of(run_pagerank(base.union(base), RankOptions()).ranks)
+    assert doubled == pytest.approx(multi, rel=1e-12)
+
+
+def test_relabelling_moves_ranks_with_pages(spark):
+    base = edge_df(spark, "ab ab bc cd da ce")
+    renamed = base.select(F.concat(F.lit("p:"), "src").alias("src"), F.concat(F.lit("p:"), "dst").alias("dst"))
+    a = ranks_of(run_pagerank(base, RankOptions()).ranks)
+    b = ranks_of(run_pagerank(renamed, RankOptions()).ranks)
+    assert {k[2:]: v for k, v in b.items()} == pytest.approx(a, rel=1e-12)
+
+
+def test_convergence_reaches_fixed_point(spark):
+    edges = edge_df(spark, "ab bc ca cd")
+    result = run_pagerank(edges, RankOptions(tolerance=1e-12))
+    r = ranks_of(result.ranks)
+    assert result.rounds > 10
+    # Fixed point of the conserving update: r = 0.15 + 0.85 * (recv + D / N).
+    n = 4
+    d_mass = r["d"]
+    recv = {"a": r["c"] / 2, "b": r["a"], "c": r["b"], "d": r["c"] / 2}
+    for k in r:
+        assert r[k] == pytest.approx(0.15 + 0.85 * (recv[k] + d_mass / n), rel=1e-9)
+
+
+def test_trace_has_five_leaders_per_round(spark):
+    edges = edge_df(spark, "ab ac ad ae af bg ch")
+    result = run_pagerank(edges, RankOptions(dedup=True, dangling=LAGGED, trace_k=5))
+    rows = result.trace.collect()
+    assert len(rows) == 50
+    for t in range(1, 11):
+        board = sorted((r["position"], r["id"], r["rank"]) for r in rows if r["iteration"] == t)
+        assert [p for p, _, _ in board] == [1, 2, 3, 4, 5]
+        ranks = [x for _, _, x in board]
+        assert ranks == sorted(ranks, reverse=True)
+    last = sorted(((-r["rank"], r["id"]) for r in result.ranks.collect()))[:5]
+    assert [i for _, i in last] == [r[1] for r in sorted((r["position"], r["id"]) for r in rows if r["iteration"] == 10)]
