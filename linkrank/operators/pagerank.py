@@ -161,9 +161,8 @@ class PreparedGraph:
         self.edges = weighted.repartition(parts, *g, "src", "salt").persist(
             StorageLevel.MEMORY_AND_DISK
         )
+        # Both caches fill during the first pass that reads them.
         self.pages = pages.repartition(parts, *g, "id").persist(StorageLevel.MEMORY_AND_DISK)
-        self.edges.count()
-        self.pages.count()
 
     def release(self) -> None:
         self.edges.unpersist()
@@ -173,13 +172,33 @@ class PreparedGraph:
 
 
 def _mass_columns() -> list[Column]:
+    """Round totals, plus the row count and id bytes of the next sender side."""
     return [
         F.count(F.lit(1)).alias("n"),
         F.sum("rank").alias("total"),
         F.sum(F.when(F.col("fanout") > 0, F.col("rank")).otherwise(F.lit(0.0))).alias("sent"),
+        F.sum("fanout").alias("sender_rows"),
+        F.sum(F.octet_length("id") * F.col("fanout")).alias("sender_bytes"),
     ]
 
 
+# Bytes per sender row besides the id: rank, salt and row overhead.
+SENDER_ROW_OVERHEAD = 40
+
+
+def _broadcast_fits(spark: SparkSession, rows: list) -> bool:
+    """True when the measured sender side fits the session's broadcast threshold."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        limit_bytes = int(limit)
+    except ValueError:
+        limit_bytes = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit))
+    if limit_bytes < 0:
+        return False
+    size = sum((r["sender_bytes"] or 0) + SENDER_ROW_OVERHEAD * (r["sender_rows"] or 0) for r in rows)
+    return size <= limit_bytes
+
+
 def _mass_scalars(state: DataFrame, g: list[str]) -> list:
     """Per group: page count, total rank and rank held by pages with out-links."""
     return state.groupBy(*g).agg(*_mass_columns()).collect()
@@ -210,7 +229,8 @@ def _share_column(spark: SparkSession, shares: dict, g: list[str]) -> tuple[Colu
 
 
 def _one_round(graph: PreparedGraph, state: DataFrame, share: Column,
-               share_table: DataFrame | None, damping: float) -> DataFrame:
+               share_table: DataFrame | None, damping: float,
+               broadcast_senders: bool = False) -> DataFrame:
     g = graph.group_cols
     senders = state.where(F.col("fanout") > 0).select(
         *g,
@@ -218,10 +238,12 @@ def _one_round(graph: PreparedGraph, state: DataFrame, share: Column,
         F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
         "rank",
     )
-    # Hash join with the sender rows (one per page and salt bucket) as the
-    # build side: the cached edges stream through without being sorted.
+    # The sender rows are broadcast only when their measured size is below
+    # the session's broadcast threshold; otherwise they are shuffled and
+    # hashed, and the cached edges stream through without a shuffle or sort.
+    senders = F.broadcast(senders) if broadcast_senders else senders.hint("shuffle_hash")
     received = (
-        senders.hint("shuffle_hash").join(graph.edges, [*g, "src", "salt"])
+        senders.join(graph.edges, [*g, "src", "salt"])
         .select(*g, "dst", (F.col("rank") * F.col("weight")).alias("contrib"))
         .groupBy(*[F.col(c).alias(f"_r_{c}") for c in g], F.col("dst").alias("_r_dst"))
         .agg(F.sum("contrib").alias("received"))
@@ -339,7 +361,8 @@ def run_pagerank(edges: DataFrame, opts: RankOptions | None = None,
                 break
             shares = _even_share(rows, g, opts, first_round=(t == 0))
             share, table = _share_column(spark, shares, g)
-            step = _one_round(graph, state, share, table, opts.damping)
+            step = _one_round(graph, state, share, table, opts.damping,
+                              broadcast_senders=_broadcast_fits(spark, rows))
             if g:
                 nxt = store.save(t + 1, step)
                 scalars = _mass_scalars(nxt, g)
