@@ -102,14 +102,14 @@ def publish_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
     """Write ``df`` as a new version of the table at ``table_dir``.
 
     The data goes to a new version folder; only then does the pointer file
-    ``_CURRENT`` switch to it, in one rename.  The version it replaced is
-    removed afterwards.  Version folders are named ``<prefix>-<random>``,
+    ``_CURRENT`` switch to it, in one rename.  Replaced versions stay in
+    place (readers that started on them finish undisturbed) until the
+    table's owner removes them.  Version folders are named ``<prefix>-<random>``,
     so a caller can tag a version (for example with a batch id) and a
     half-written folder of a stopped run is never reused.  Returns the
     folder of the new version.
     """
     spark = df.sparkSession
-    previous = _read_text_file(spark, os.path.join(table_dir, POINTER_FILE))
     version = f"{prefix}-{uuid.uuid4().hex}"
     target = os.path.join(table_dir, version)
     writer = df.write.mode("errorifexists")
@@ -117,8 +117,6 @@ def publish_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     _write_text_file(spark, os.path.join(table_dir, POINTER_FILE), version)
-    if previous and previous != version:
-        _delete_path(spark, os.path.join(table_dir, previous))
     return target
 
 

@@ -62,7 +62,7 @@ def test_publish_table_switches_versions(spark, scratch):
     publish_table(spark.createDataFrame([("b", 2.0), ("c", 3.0)], "id STRING, rank DOUBLE"), target)
     assert sorted(r["id"] for r in read_published(spark, target).collect()) == ["b", "c"]
     versions = [p for p in os.listdir(target) if p.startswith("v-")]
-    assert len(versions) == 1
+    assert len(versions) == 2
 
 
 def test_restart_gives_same_ranks(spark, scratch):
