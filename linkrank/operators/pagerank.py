@@ -83,6 +83,8 @@ class RankOptions:
     max_iterations: int = 500
     # Record the top ``trace_k`` pages after every round, if set.
     trace_k: int | None = None
+    # Record each round's total rank and how far the ranks moved.
+    record_changes: bool = False
 
     def validate(self) -> None:
         if self.dangling not in (CONSERVE, LAGGED):
@@ -103,6 +105,9 @@ class RankResult:
     rounds: int
     trace: DataFrame | None = None
     run_dir: str = ""
+    # ``iteration, total_rank, l1_change, max_relative_change`` per round,
+    # when ``record_changes`` was set.
+    changes: DataFrame | None = None
     cached: list[DataFrame] = field(default_factory=list)
 
 
@@ -309,12 +314,20 @@ class RoundStore:
         self.made = self.made[-1:]
 
 
-def _max_relative_change(prev: DataFrame, cur: DataFrame, g: list[str]) -> float:
-    diff = prev.alias("p").join(cur.alias("c"), [*g, "id"]).select(
-        (F.abs(F.col("c.rank") - F.col("p.rank")) / F.abs(F.col("c.rank"))).alias("d")
-    )
-    value = diff.agg(F.max("d")).first()[0]
-    return 0.0 if value is None else float(value)
+def _round_change(prev: DataFrame, cur: DataFrame, g: list[str]) -> dict:
+    """How far one round moved the ranks: one aggregate over the page join.
+
+    ``total_rank`` (sum of new ranks), ``l1_change`` (sum of absolute
+    moves) and ``max_relative_change`` (largest move relative to the new
+    rank), over all groups.
+    """
+    moved = F.abs(F.col("c.rank") - F.col("p.rank"))
+    row = prev.alias("p").join(cur.alias("c"), [*g, "id"]).agg(
+        F.sum("c.rank").alias("total_rank"),
+        F.sum(moved).alias("l1_change"),
+        F.max(moved / F.abs(F.col("c.rank"))).alias("max_relative_change"),
+    ).first()
+    return {k: 0.0 if row[k] is None else float(row[k]) for k in row.asDict()}
 
 
 def _trace_rows(state: DataFrame, g: list[str], k: int, t: int) -> DataFrame:
@@ -354,6 +367,7 @@ def run_pagerank(edges: DataFrame, opts: RankOptions | None = None,
             state = store.read_last()
             t = start
         limit = opts.max_iterations if opts.tolerance is not None else opts.iterations
+        changes: list[dict] = []
         scalars = _mass_scalars(state, g) if t < limit else []
         while t < limit:
             rows = [r for r in scalars if r["n"]]
@@ -374,10 +388,14 @@ def run_pagerank(edges: DataFrame, opts: RankOptions | None = None,
                 scalars = [seen.get]
             if opts.trace_k:
                 _trace_rows(nxt, g, opts.trace_k, t + 1).write.mode("append").parquet(trace_dir)
-            converged = (
-                opts.tolerance is not None
-                and _max_relative_change(state, nxt, g) <= opts.tolerance
-            )
+            converged = False
+            if opts.tolerance is not None or opts.record_changes:
+                change = _round_change(state, nxt, g)
+                changes.append({"iteration": t + 1, **change})
+                converged = (
+                    opts.tolerance is not None
+                    and change["max_relative_change"] <= opts.tolerance
+                )
             t += 1
             store.drop_older()
             state = nxt
@@ -395,7 +413,16 @@ def run_pagerank(edges: DataFrame, opts: RankOptions | None = None,
             trace = spark.createDataFrame(
                 [], "iteration INT, " + "".join(f"{c} STRING, " for c in g)
                 + "position INT, id STRING, rank DOUBLE")
-    return RankResult(ranks=state.select(*g, "id", "rank"), rounds=t, trace=trace, run_dir=run_dir)
+    recorded = None
+    if opts.record_changes:
+        # One row of scalars per round already applied; bounded by the round count.
+        recorded = spark.createDataFrame(
+            [(c["iteration"], c["total_rank"], c["l1_change"], c["max_relative_change"])
+             for c in changes],
+            "iteration INT, total_rank DOUBLE, l1_change DOUBLE, max_relative_change DOUBLE",
+        )
+    return RankResult(ranks=state.select(*g, "id", "rank"), rounds=t, trace=trace,
+                      run_dir=run_dir, changes=recorded)
 
 
 def pagerank(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS,

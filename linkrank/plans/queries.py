@@ -265,6 +265,17 @@ def link_rank_to_convergence(spark, folder):
     return result.ranks.select("id", "rank", F.lit(result.rounds).cast("int").alias("rounds"))
 
 
+def rank_convergence_trace(spark, folder):
+    """Per-round total rank and movement of the converging ranking.
+
+    One row per round of the run that stops once no rank moves by more than
+    1e-10 relative: ``iteration, total_rank, l1_change,
+    max_relative_change``.  Used to choose a tolerance or a round count.
+    """
+    result = run_pagerank(_edge_graph(spark, folder), RankOptions(tolerance=1e-10, record_changes=True))
+    return result.changes
+
+
 def rank_trace(spark, folder):
     result = run_pagerank(
         _edge_graph(spark, folder), RankOptions(dedup=True, dangling=LAGGED, trace_k=5)

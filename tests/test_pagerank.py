@@ -128,3 +128,41 @@ def test_trace_has_five_leaders_per_round(spark):
         assert ranks == sorted(ranks, reverse=True)
     last = sorted(((-r["rank"], r["id"]) for r in result.ranks.collect()))[:5]
     assert [i for _, i in last] == [r[1] for r in sorted((r["position"], r["id"]) for r in rows if r["iteration"] == 10)]
+
+
+def _conserve_rounds(pairs, rounds):
+    """Plain-Python conserving update from all ones, one rank dict per round."""
+    pages = sorted({p for e in pairs for p in e})
+    out = {p: sum(1 for s, _ in pairs if s == p) for p in pages}
+    r = {p: 1.0 for p in pages}
+    history = [r]
+    for _ in range(rounds):
+        sink_mass = sum(r[p] for p in pages if out[p] == 0)
+        recv = {p: 0.0 for p in pages}
+        for s, d in pairs:
+            recv[d] += r[s] / out[s]
+        r = {p: 0.15 + 0.85 * (recv[p] + sink_mass / len(pages)) for p in pages}
+        history.append(r)
+    return history
+
+
+def test_recorded_changes_match_plain_iteration(spark):
+    graph = "ab bc ca cd de ee"
+    pairs = [(e[0], e[1]) for e in graph.split()]
+    result = run_pagerank(edge_df(spark, graph), RankOptions(iterations=10, record_changes=True))
+    rows = sorted(result.changes.collect(), key=lambda r: r["iteration"])
+    history = _conserve_rounds(pairs, 10)
+    assert [r["iteration"] for r in rows] == list(range(1, 11))
+    for row, prev, cur in zip(rows, history, history[1:]):
+        assert row["total_rank"] == pytest.approx(sum(cur.values()), rel=1e-12)
+        assert row["l1_change"] == pytest.approx(sum(abs(cur[p] - prev[p]) for p in cur), rel=1e-9)
+        assert row["max_relative_change"] == pytest.approx(
+            max(abs(cur[p] - prev[p]) / cur[p] for p in cur), rel=1e-9)
+    assert ranks_of(result.ranks) == pytest.approx(history[-1], rel=1e-12)
+
+
+def test_recorded_changes_end_at_tolerance(spark):
+    result = run_pagerank(edge_df(spark, "ab bc ca cd"), RankOptions(tolerance=1e-8, record_changes=True))
+    moves = [r["max_relative_change"] for r in sorted(result.changes.collect(), key=lambda r: r["iteration"])]
+    assert len(moves) == result.rounds
+    assert moves[-1] <= 1e-8 < max(moves[:-1])
