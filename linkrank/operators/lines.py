@@ -115,6 +115,17 @@ def extract_edges(lines: DataFrame, mode: str = SCRUB, dedupe: bool = True,
     return parsed.where("_ok").select(*LINE_KEY, "src", "dst", *keep)
 
 
+def text_dump_edges(lines: DataFrame, mode: str = SCRUB) -> DataFrame:
+    """Edges ``(src, dst)`` of raw dump text lines (a ``value`` column).
+
+    Text files carry no delivery key, so every line counts once; lines that
+    yield no edge under the cleaning mode are dropped.  A narrow projection
+    and filter, planned into the scan's stage.
+    """
+    src, dst, ok = _endpoint_columns(mode)
+    return lines.select(src.alias("src"), dst.alias("dst"), ok.alias("_ok")).where("_ok").drop("_ok")
+
+
 def extract_edges_scrub(lines: DataFrame) -> DataFrame:
     """Default extraction over de-duplicated lines: ``(file_name, line_no, src, dst)``."""
     return extract_edges(lines, SCRUB)

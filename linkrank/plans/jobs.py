@@ -16,10 +16,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.lines import SCRUB, STRIP, extract_edges
+from linkrank.operators.lines import SCRUB, STRIP, extract_edges, text_dump_edges
 from linkrank.operators.pagerank import CONSERVE, LAGGED, RankOptions, run_pagerank
 from linkrank.operators.snapshots import replace_run, snapshot_ranks
 from linkrank.operators.topk import top_k_per_group
+from linkrank.sources.dumps import scan_text_dump
 from linkrank.sources.sinks import publish_table, read_published, write_single_csv
 
 
@@ -58,6 +59,19 @@ def rank_link_dump(lines: DataFrame, output_path: str, cleaning: str = SCRUB,
     return leaders_to_csv(ranks, output_path, k, id_header)
 
 
+def rank_text_dump(spark: SparkSession, paths: str | list[str], output_path: str,
+                   cleaning: str = SCRUB, dedup: bool = False, dangling: str = CONSERVE,
+                   id_header: str = "id", k: int = 10, **options) -> DataFrame:
+    """The whole job straight from raw text dump files (plain, ``.gz``, ``.bz2``).
+
+    Files are read with a declared one-column schema; every line counts once.
+    Returns ``(position, <id_header>, rank)`` and writes the top-k CSV.
+    """
+    edges = text_dump_edges(scan_text_dump(spark, paths), cleaning)
+    ranks = rank_edges(edges, dedup=dedup, dangling=dangling, **options)
+    return leaders_to_csv(ranks, output_path, k, id_header)
+
+
 def rank_link_dump_strip(lines: DataFrame, output_path: str, k: int = 10, **options) -> DataFrame:
     """The alternative job: strip cleaning, distinct links, lagged sink mass, ``page,rank``."""
     return rank_link_dump(lines, output_path, cleaning=STRIP, dedup=True, dangling=LAGGED,

@@ -1,6 +1,7 @@
 """Files written by the jobs, restarts and incremental loads."""
 
 import datetime as dt
+import bz2
 import glob
 import gzip
 import os
@@ -101,6 +102,26 @@ def test_text_dump_scan(spark, scratch):
     assert files == {"d1.nt", "d2.nt.gz"}
 
 
+def test_text_dump_job_equals_loaded_dump_job(spark, scratch):
+    # The same made-up lines as the loaded dump (its re-delivery repeats line 1
+    # unchanged), spread over a plain, a gzip and a bzip2 file.
+    values = [r["value"] for r in _dump(spark).where("line_id < 100").orderBy("line_no").collect()]
+    folder = os.path.join(scratch, "text-dump")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.nt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(values[:3]) + "\n")
+    with gzip.open(os.path.join(folder, "b.nt.gz"), "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(values[3:5]) + "\n")
+    with bz2.open(os.path.join(folder, "c.nt.bz2"), "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(values[5:]) + "\n")
+    got = jobs.rank_text_dump(spark, os.path.join(folder, "*"), os.path.join(scratch, "text-out")).collect()
+    want = jobs.rank_link_dump(_dump(spark), os.path.join(scratch, "loaded-out")).collect()
+    assert [(r["position"], r["id"]) for r in got] == [(r["position"], r["id"]) for r in want]
+    assert [r["rank"] for r in got] == pytest.approx([r["rank"] for r in want], rel=1e-12)
+    back = read_single_csv(spark, os.path.join(scratch, "text-out"), "id STRING, rank DOUBLE").collect()
+    assert [(r["id"], r["rank"]) for r in back] == [(r["id"], r["rank"]) for r in got]
+
+
 def test_history_publish_replaces_one_run(spark, scratch):
     history_dir = os.path.join(scratch, "history")
     history = spark.createDataFrame(
