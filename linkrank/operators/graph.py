@@ -90,40 +90,39 @@ def graph_summary(edges: DataFrame) -> DataFrame:
     """One-row profile of an edge table.
 
     ``edges, distinct_edges, n, sinks, no_in_links, self_loop_rows,
-    max_in_degree``.  Built from two aggregates: per pair (for distinct
-    edges and self-loops) and per page with its out and in row counts.
+    max_in_degree``.  One linear plan: the per-pair aggregate, then each
+    pair as a sender row and a receiver row grouped per page, then a single
+    global aggregate.  Pair-level totals ride on the sender rows, so no
+    branch of the plan is computed twice and nothing is joined.
     """
     pairs = edge_multiplicity(edges)
-    pair_stats = pairs.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("edges"),
-        F.count("*").cast("bigint").alias("distinct_edges"),
-        F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("copies"))), F.lit(0))
-        .cast("bigint")
-        .alias("self_loop_rows"),
+    zero = F.lit(0).cast("bigint")
+    self_rows = F.when(F.col("src") == F.col("dst"), F.col("copies")).otherwise(zero)
+    sides = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.col("copies").alias("out_rows"),
+                         zero.alias("in_rows"), F.lit(1).cast("bigint").alias("out_pairs"),
+                         self_rows.alias("self_rows")),
+                F.struct(F.col("dst").alias("id"), zero.alias("out_rows"),
+                         F.col("copies").alias("in_rows"), zero.alias("out_pairs"),
+                         zero.alias("self_rows")),
+            )
+        ).alias("e")
     )
-    per_page = (
-        pairs.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("src").alias("id"), F.col("copies").alias("out_rows"),
-                             F.lit(0).cast("bigint").alias("in_rows")),
-                    F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("out_rows"),
-                             F.col("copies").alias("in_rows")),
-                )
-            ).alias("e")
-        )
-        .groupBy(F.col("e.id").alias("id"))
-        .agg(F.sum("e.out_rows").alias("out_rows"), F.sum("e.in_rows").alias("in_rows"))
+    per_page = sides.groupBy(F.col("e.id").alias("id")).agg(
+        F.sum("e.out_rows").alias("out_rows"),
+        F.sum("e.in_rows").alias("in_rows"),
+        F.sum("e.out_pairs").alias("out_pairs"),
+        F.sum("e.self_rows").alias("self_rows"),
     )
-    page_stats = per_page.agg(
+    return per_page.agg(
+        F.coalesce(F.sum("out_rows"), zero).cast("bigint").alias("edges"),
+        F.coalesce(F.sum("out_pairs"), zero).cast("bigint").alias("distinct_edges"),
         F.count("*").cast("bigint").alias("n"),
         F.count_if(F.col("out_rows") == 0).cast("bigint").alias("sinks"),
         F.count_if(F.col("in_rows") == 0).cast("bigint").alias("no_in_links"),
-        F.coalesce(F.max("in_rows"), F.lit(0)).cast("bigint").alias("max_in_degree"),
-    )
-    # Both sides are single-row aggregates; the shared pair aggregate is
-    # computed once and its exchange reused by both branches.
-    one = F.lit(1).alias("_one")
-    return pair_stats.select("*", one).join(page_stats.select("*", one), "_one").select(
-        "edges", "distinct_edges", "n", "sinks", "no_in_links", "self_loop_rows", "max_in_degree"
+        F.coalesce(F.sum("self_rows"), zero).cast("bigint").alias("self_loop_rows"),
+        F.coalesce(F.max("in_rows"), zero).cast("bigint").alias("max_in_degree"),
     )
+
