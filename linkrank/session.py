@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.linkrank.outputDir"
@@ -47,6 +47,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "linkrank", job, uuid.uuid4().hex)
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back.
+
+    Cuts the lineage: what reads the result survives lost executors without
+    repeating the work above it, and sees one fixed set of rows.
+    """
+    path = os.path.join(new_run_dir(df.sparkSession, job), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs when the caller names no explicit target.
 
