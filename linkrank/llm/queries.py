@@ -6,10 +6,16 @@ whole and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import exact_dedup, shards
+from linkrank.llm import exact_dedup, packing, shards
+
+
+#: Vocabulary file, below the folder named by TOKENIZER_DIR.
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -31,3 +37,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of at most 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return packing.pack_documents(read(spark, folder, "documents"), tokenizer, capacity=2048)
