@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import exact_dedup, packing, shards
+from linkrank.llm import exact_dedup, packing, shards, simhash
 
 
 #: Vocabulary file, below the folder named by TOKENIZER_DIR.
@@ -43,3 +43,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces packed into sequences of at most 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return packing.pack_documents(read(spark, folder, "documents"), tokenizer, capacity=2048)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint of 3-word shingles and its group at 3 bits or fewer."""
+    found = simhash.near_duplicates(read(spark, folder, "documents"), shingle=3, radius=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
