@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import exact_dedup, packing, shards, simhash
+from linkrank.llm import exact_dedup, language, packing, shards, simhash
 
 
 #: Vocabulary file, below the folder named by TOKENIZER_DIR.
@@ -49,3 +49,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles and its group at 3 bits or fewer."""
     found = simhash.near_duplicates(read(spark, folder, "documents"), shingle=3, radius=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the labelled documents."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = language.train_on(docs.where(~held_out))
+    found = language.identify(docs.select("doc_id", "text"), network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
