@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import exact_dedup, language, packing, shards, simhash
+from linkrank.llm import decontaminate, exact_dedup, language, packing, shards, simhash
 
 
 #: Vocabulary file, below the folder named by TOKENIZER_DIR.
@@ -58,3 +58,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language.train_on(docs.where(~held_out))
     found = language.identify(docs.select("doc_id", "text"), network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage found in a document, with its place and length in words."""
+    return decontaminate.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
