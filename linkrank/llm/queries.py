@@ -11,12 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, exact_dedup, language, packing, shards, simhash
+from linkrank.llm import decontaminate, exact_dedup, language, packing, shards, simhash, url_filter
 
 
 #: Vocabulary file, below the folder named by TOKENIZER_DIR.
 TOKENIZER = "byte_bpe_50k.json"
 
+#: (host, start of path, verdict)
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -63,3 +72,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage found in a document, with its place and length in words."""
     return decontaminate.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the URL rule that fits it, and whether it is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    found = url_filter.judge(read(spark, folder, "pages"), rules)
+    host, path = url_filter.host_and_path(F.col("url"))
+    return found.select("page_id", host.alias("host"), path.alias("path"), "rule", "verdict")
