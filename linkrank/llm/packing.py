@@ -34,8 +34,8 @@ from linkrank.session import saved
 #: Runs of blanks and line feeds with the word after them: no token spans two.
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
-#: Chunks whose ids a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Chunks whose ids a worker remembers; frequent ones are among the first it meets.
+REMEMBERED = 900_000
 END_OF_DOCUMENT = 0
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
@@ -63,11 +63,11 @@ def _encoder(path: str):
             return ids_of([text])[0]
         chunks = CHUNKS.findall(text)
         new = list({c for c in chunks if c not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(chunks))
-        known.update(zip(new, ids_of(new)))
-        return b"".join(map(known.__getitem__, chunks))
+        found = dict(zip(new, ids_of(new)))
+        if len(known) < REMEMBERED:
+            known.update(found)
+            return b"".join(map(known.__getitem__, chunks))
+        return b"".join([found[c] if c in found else known[c] for c in chunks])
 
     return encode
 
