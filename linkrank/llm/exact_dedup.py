@@ -85,7 +85,18 @@ def exact_duplicates(docs: DataFrame, keep: str = "max") -> DataFrame:
     )
 
 
+def without(docs: DataFrame, judged: DataFrame, kept: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` has no row in ``judged``, or one where ``kept`` holds.
+
+    Only the ids to drop are joined: they are the smaller part.
+    """
+    dropped = judged.groupBy(F.col("doc_id").alias("_dropped_id")).agg(F.max(F.expr(kept)).alias("_kept")).where("not _kept")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped_id"]), "left_anti")
+
+
 def drop_exact_duplicates(docs: DataFrame, keep: str = "max") -> DataFrame:
-    """The rows and columns of ``docs`` whose text has no copy that is preferred to it."""
-    kept = exact_duplicates(docs, keep).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """The rows and columns of ``docs`` without those whose text has a preferred copy.
+
+    Rows that share a ``doc_id`` stay or go together; they stay if one of them does.
+    """
+    return without(docs, exact_duplicates(docs, keep), "kept")

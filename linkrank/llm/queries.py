@@ -31,6 +31,10 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 contiguous shards of near-equal byte size."""
     placed = shards.balanced_shards(read(spark, folder, "documents"), shards=24)
@@ -50,8 +54,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces packed into sequences of at most 2048 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return packing.pack_documents(read(spark, folder, "documents"), tokenizer, capacity=2048)
+    return packing.pack_documents(read(spark, folder, "documents"), tokenizer_file(), capacity=2048)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
