@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.exact_dedup import without
 from linkrank.operators.components import connected_components
 from linkrank.session import saved
 
@@ -158,14 +159,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     """
     marked = saved(fingerprints(docs, shingle), "simhash")
     values = saved(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
-    linked = connected_components(links(values.select("fingerprint"), radius))
-    members = values.join(linked.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
-    groups = members.where("component is not null").groupBy("component").agg(F.min("first_id").alias("smallest"))
-    labels = members.join(groups, "component", "left").select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id"))
+    # vertices that sort by document: a component's smallest vertex then names its smallest document
+    vertex = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "fingerprint")
+    found = links(values.select("fingerprint"), radius)
+    ends = (
+        found.join(values.select(F.col("fingerprint").alias("src"), vertex.alias("a")), "src")
+        .join(values.select(F.col("fingerprint").alias("dst"), vertex.alias("b")), "dst")
+    )
+    linked = connected_components(ends, "a", "b").select("id.fingerprint", F.col("component.first_id").alias("linked_id"))
+    labels = values.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("linked_id", "first_id").alias("component_id")
+    )
     return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The rows and columns of ``docs`` that come first, by ``doc_id``, in their component."""
-    kept = near_duplicates(docs, shingle, radius).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    return without(docs, near_duplicates(docs, shingle, radius), "doc_id <=> component_id")
