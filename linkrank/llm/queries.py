@@ -11,8 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, exact_dedup, language, packing, shards, simhash, url_filter
-
+from linkrank.llm import decontaminate, exact_dedup, language, packing, repeated_text, shards, simhash, url_filter
 
 #: Vocabulary file, below the folder named by TOKENIZER_DIR.
 TOKENIZER = "byte_bpe_50k.json"
@@ -44,6 +43,15 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred earlier."""
+    found = repeated_text.remove_repeats(read(spark, folder, "documents"), length=100)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts and the one row of it that stays."""
     found = exact_dedup.exact_duplicates(read(spark, folder, "documents"), keep="max")
