@@ -1,27 +1,21 @@
-"""Cheap estimates for sizing and monitoring runs.
+"""Cheap estimates for sizing and monitoring runs, each from one aggregate.
 
-* distinct page counts use HyperLogLog++ (``approx_count_distinct``), a
-  fixed-size sketch per task merged in the shuffle;
-* rank percentiles use Spark's Greenwald-Khanna summaries
-  (``percentile_approx``);
-* heavy targets use a Misra-Gries summary per partition: each task keeps at
-  most ``counters`` candidate targets with under-estimated counts, and only
-  those small summaries are shuffled and merged.  The estimate of a target
-  is at most ``edges / (counters + 1)`` below its true count.
+* distinct page counts use HyperLogLog++, a fixed-size sketch per task;
+* heavy targets use Spark's sketch of frequent items;
+* rank percentiles come from counts in logarithmic buckets, which bound the
+  error of the value itself, also far out in a heavy tail.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
-PERCENTILES = (0.5, 0.9, 0.99, 0.999)
-PERCENTILE_ACCURACY = 100_000
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
 
 def approx_vertex_count(edges: DataFrame) -> DataFrame:
@@ -42,62 +36,27 @@ def approx_distinct_pages_by_group(edges: DataFrame, group: str) -> DataFrame:
     )
 
 
-def approx_percentiles(ranks: DataFrame, group: str, percentiles=PERCENTILES,
-                       accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Per group: ``p50, p90, p99, p999`` of ``rank``."""
-    qs = F.percentile_approx("rank", list(percentiles), accuracy)
-    names = ["p" + f"{p:g}".split(".")[1].ljust(2, "0") for p in percentiles]
-    out = ranks.groupBy(group).agg(qs.alias("_q"))
-    return out.select(group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def _misra_gries(counters: int):
-    """A ``mapInPandas`` function summarising one partition's targets."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            counts = batch["dst"].value_counts()
-            total += int(counts.sum())
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count from all and keep
-                # the positive ones: the mergeable Misra-Gries reduction.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        rows = pd.DataFrame({
-            "dst": summary.index.astype(object),
-            "count": summary.to_numpy(dtype="int64"),
-            "total": 0,
-        })
-        tail = pd.DataFrame({"dst": [None], "count": [0], "total": [total]})
-        yield pd.concat([rows, tail], ignore_index=True)
-
-    return summarise
+def approx_percentiles(ranks: DataFrame, group: str, error: float = 0.005) -> DataFrame:
+    """Per group: ``p50, p90, p99, p999`` of the positive ``rank``, each within ``error`` of the exact value."""
+    bucket = F.floor(F.log("rank") / math.log1p(error))
+    counts = ranks.where("rank > 0").groupBy(group, bucket.alias("bucket")).agg(F.count("*").alias("rows"), F.max("rank").alias("most"))
+    # a few thousand buckets for each group, however many ranks there are
+    whole = Window.partitionBy(group)
+    so_far = F.sum("rows").over(whole.orderBy("bucket"))
+    placed = counts.select(group, "most", so_far.alias("so_far"), F.sum("rows").over(whole).alias("n"))
+    return placed.groupBy(group).agg(
+        *[F.min(F.when(F.col("so_far") >= F.lit(p) * F.col("n"), F.col("most"))).alias(name) for name, p in PERCENTILES.items()]
+    )
 
 
-def approx_heavy_targets(edges: DataFrame, report_share: float = 0.0075,
-                         counters: int = 4000) -> DataFrame:
-    """Pages receiving a large share of all edge rows: ``(id, share_estimate)``.
+def approx_heavy_targets(edges: DataFrame, report_share: float = 0.0075, tracked: int = 50_000) -> DataFrame:
+    """Pages receiving at least about ``report_share`` of all edge rows: ``(id, share_estimate)``.
 
-    A page is reported when its estimated share reaches ``report_share``.
-    With ``counters`` summary slots per partition the estimate is below the
-    true share by at most ``1 / (counters + 1)``, so with the defaults every
-    page above 1% is reported, none below 0.5% is, and each estimate is
-    within 0.00025 of the truth.
+    At most ``tracked`` pages are counted at a time.  With the defaults an
+    estimate is within 0.0001 of the true share, so every page above 1% is
+    reported and none below 0.5% is.
     """
-    summaries = edges.select("dst").mapInPandas(
-        _misra_gries(counters), "dst string, count long, total long"
-    )
-    merged = summaries.groupBy("dst").agg(
-        F.sum("count").alias("count"), F.sum("total").alias("total")
-    )
-    one = F.lit(1).alias("_one")
-    # The grand total is the single row with a null target.
-    total = merged.where(F.col("dst").isNull()).select(F.col("total").alias("all_rows"), one)
-    heavy = merged.where(F.col("dst").isNotNull()).select("dst", "count", one)
-    shares = heavy.join(F.broadcast(total), "_one").select(
-        F.col("dst").alias("id"), (F.col("count") / F.col("all_rows")).alias("share_estimate")
-    )
-    return shares.where(F.col("share_estimate") >= F.lit(report_share))
+    most = math.ceil(1 / report_share)
+    found = edges.agg(F.expr(f"approx_top_k(dst, {most}, {tracked})").alias("top"), F.count("*").alias("rows"))
+    shares = found.select("rows", F.inline("top")).select(F.col("item").alias("id"), (F.col("count") / F.col("rows")).alias("share_estimate"))
+    return shares.where(F.col("share_estimate") >= report_share)

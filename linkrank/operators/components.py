@@ -63,3 +63,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             "components",
         )
     return labels
+
+
+def component_of_pages(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every end of an edge, also of one that only links to itself."""
+    edges = saved(edges.select("src", "dst").distinct(), "components")
+    pages = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return pages.join(connected_components(edges), "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -1,15 +1,10 @@
 """The steps of one ranking round, exposed one by one.
 
-These operators spell out what the ranking loop fuses: attach degrees,
-send rank along the links, total what each page receives, measure the mass
-to spread evenly and apply the damped update.  They take a rank state
-``(id, rank)`` holding one row per page of the edge graph.  The loop in
-:mod:`linkrank.operators.pagerank` runs the same arithmetic on pre-weighted
-pairs; these are for inspecting a round and for building other iterations.
-
-Joins are equi-joins on the page id without hints: Spark sizes each side
-and picks the strategy, and adaptive execution splits a skewed partition
-when one source holds many edges.
+They are for inspecting a round and for building other iterations; the loop in
+:mod:`linkrank.operators.ranking` runs the same arithmetic on pre-weighted pairs.
+
+A round starts from known ranks ``(id, rank)``, which may lack pages: those
+count as 1.0.  Only linking pages send rank, so it is looked up for them alone.
 """
 
 from __future__ import annotations
@@ -17,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import distinct_edges, out_degrees, vertices
+from linkrank.operators.graph import out_degrees, vertices
 
 DAMPING = 0.85
 
@@ -27,48 +22,24 @@ def init_ranks(edges: DataFrame) -> DataFrame:
     return vertices(edges).select("id", F.lit(1.0).alias("rank"))
 
 
-def state_from_ranks(edges: DataFrame, ranks: DataFrame, default: float = 1.0) -> DataFrame:
-    """One rank per page of the graph, from ``ranks(id, rank)`` or ``default``.
-
-    A page listed several times in ``ranks`` takes its largest non-null
-    rank; a page absent from ``ranks`` (or only with null) gets ``default``.
-    """
-    best = ranks.groupBy("id").agg(F.max("rank").alias("known"))
-    return vertices(edges).join(best, "id", "left").select(
-        "id", F.coalesce("known", F.lit(float(default))).alias("rank")
-    )
-
-
-def ranks_with_degree(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(id, rank, out_degree)`` for pages with out-links; sinks drop out."""
-    degrees = out_degrees(edges)
-    return state.join(degrees, state["id"] == degrees["src"], "inner").select(
-        state["id"], state["rank"], degrees["out_degree"]
-    )
+def with_known_rank(pages: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``pages`` (with an ``id``) and each one's largest non-null rank in ``ranks``, else 1.0."""
+    known = ranks.groupBy("id").agg(F.max("rank").alias("known"))
+    return pages.join(known, "id", "left").withColumn("rank", F.coalesce("known", F.lit(1.0))).drop("known")
 
 
-def edge_contributions(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """``(src, dst, contrib)``: one row per edge row, ``rank / out_degree``."""
-    senders = ranks_with_degree(state, edges)
-    return edges.join(senders, edges["src"] == senders["id"], "inner").select(
-        edges["src"], edges["dst"], (senders["rank"] / senders["out_degree"]).alias("contrib")
-    )
+def ranks_with_degree(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(id, rank, out_degree)`` of every page that links to one; sinks are absent."""
+    return with_known_rank(out_degrees(edges).withColumnRenamed("src", "id"), ranks).select("id", "rank", "out_degree")
 
 
-def adjacency_contributions(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """``(src, dst, contrib)``: one row per distinct pair, ``rank / distinct targets``.
+def edge_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(src, dst, contrib)``: what each edge row carries, an even part of its source's rank.
 
-    Works on distinct pairs rather than materialised target lists, so a hub
-    source is never held as one array in one task.
+    Over distinct edges, this splits a rank evenly among distinct targets.
     """
-    pairs = distinct_edges(edges)
-    fan = pairs.groupBy("src").agg(F.count("*").alias("targets"))
-    senders = state.join(fan, state["id"] == fan["src"], "inner").select(
-        state["id"], (state["rank"] / fan["targets"]).alias("share")
-    )
-    return pairs.join(senders, pairs["src"] == senders["id"], "inner").select(
-        pairs["src"], pairs["dst"], senders["share"].alias("contrib")
-    )
+    parts = ranks_with_degree(edges, ranks).select(F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("contrib"))
+    return edges.select("src", "dst").join(parts, "src").select("src", "dst", "contrib")
 
 
 def sum_contributions(contribs: DataFrame) -> DataFrame:
@@ -76,56 +47,30 @@ def sum_contributions(contribs: DataFrame) -> DataFrame:
     return contribs.groupBy("dst").agg(F.sum("contrib").alias("sum_contrib"))
 
 
-def received_mass(edges: DataFrame, contribs: DataFrame) -> DataFrame:
-    """``(id, received)`` for every page; 0.0 when nothing links to it."""
-    sums = sum_contributions(contribs)
-    return vertices(edges).join(sums, F.col("id") == F.col("dst"), "left").select(
-        "id", F.coalesce("sum_contrib", F.lit(0.0)).alias("received")
-    )
-
-
-def _one_row(*parts: DataFrame) -> DataFrame:
-    """Put single-row aggregates side by side (equi-join on a constant key)."""
-    out = parts[0].select("*", F.lit(1).alias("_one"))
-    for p in parts[1:]:
-        out = out.join(p.select("*", F.lit(1).alias("_one")), "_one")
-    return out.drop("_one")
+def received_mass(contribs: DataFrame) -> DataFrame:
+    """``(id, received)`` for every page; 0.0 when nothing links to it.
 
+    One aggregate: each row brings its target the contribution and its source
+    nothing, which keeps pages without incoming links.
+    """
+    target = F.struct(F.col("dst").alias("id"), "contrib")
+    source = F.struct(F.col("src").alias("id"), F.lit(0.0).alias("contrib"))
+    return contribs.select(F.inline(F.array(target, source))).groupBy("id").agg(F.sum("contrib").alias("received"))
 
-def dangling_mass(edges: DataFrame, contribs: DataFrame) -> DataFrame:
-    """One row ``(n, transmitted, dangling_mass = n - transmitted)``."""
-    n = vertices(edges).agg(F.count("*").cast("bigint").alias("n"))
-    sent = contribs.agg(F.coalesce(F.sum("contrib"), F.lit(0.0)).alias("transmitted"))
-    return _one_row(n, sent).select(
-        "n", "transmitted", (F.col("n") - F.col("transmitted")).alias("dangling_mass")
-    )
 
+def dangling_mass(received: DataFrame) -> DataFrame:
+    """One row ``(n, transmitted, dangling_mass)``: the pages, what they received, and what is missing to one each."""
+    n, total = F.count("*"), F.coalesce(F.sum("received"), F.lit(0.0))
+    return received.agg(n.alias("n"), total.alias("transmitted"), (n - total).alias("dangling_mass"))
 
-def mass_deficit(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """One row ``(n, total_rank, deficit = n - total_rank)`` over the state."""
-    n = vertices(edges).agg(F.count("*").cast("bigint").alias("n"))
-    total = state.agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"))
-    return _one_row(n, total).select(
-        "n", "total_rank", (F.col("n") - F.col("total_rank")).alias("deficit")
-    )
 
+def mass_deficit(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One row ``(n, total_rank, deficit)``: how far the pages' ranks are from one each."""
+    n, total = F.count("*"), F.coalesce(F.sum("rank"), F.lit(0.0))
+    return with_known_rank(vertices(edges), ranks).agg(n.alias("n"), total.alias("total_rank"), (n - total).alias("deficit"))
 
-def damped_update(received: DataFrame, mass: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """``(id, rank)`` = ``(1 - d) + d * (received + dangling_mass / n)``.
 
-    ``mass`` is the one-row result of :func:`dangling_mass` (or any table
-    with ``n`` and ``dangling_mass``).  Its values are read as scalars and
-    folded into the projection as literals.
-    """
-    row = mass.select("n", "dangling_mass").first()
-    if row is None or not row["n"]:
-        return received.select("id", F.lit(None).cast("double").alias("rank")).limit(0)
-    share = row["dangling_mass"] / row["n"]
-    rank = F.lit(1.0 - damping) + F.lit(damping) * (F.col("received") + F.lit(share))
-    return received.select("id", rank.alias("rank"))
-
-
-def conserving_round(edges: DataFrame, state: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One conserving round composed from the steps above."""
-    contribs = edge_contributions(edges, state)
-    return damped_update(received_mass(edges, contribs), dangling_mass(edges, contribs), damping)
+def damped_update(received: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """``(id, rank)`` after a conserving round: ``(1 - d) + d * (received + dangling_mass / n)``."""
+    share = dangling_mass(received).select(F.col("dangling_mass") / F.nullif("n", F.lit(0))).scalar()
+    return received.select("id", (F.lit(1.0 - damping) + F.lit(damping) * (F.col("received") + share)).alias("rank"))

@@ -118,34 +118,3 @@ def validate_rank_snapshot(history: DataFrame) -> DataFrame:
         F.count_if(F.col("best") < F.lit(RANK_FLOOR)).cast("bigint").alias("below_floor"),
         F.max("computed_at").alias("computed_at"),
     )
-
-
-def upsert_ranks(current: DataFrame, newer: DataFrame, newer_name: str,
-                 current_name: str) -> DataFrame:
-    """Merge ``newer(id, rank)`` into ``current(id, rank)`` by page.
-
-    Pages of the newer run take its rank; pages it lacks keep the current
-    one.  ``(page, rank, snapshot)`` names the run that supplied each rank.
-    """
-    c = current.select("id", F.col("rank").alias("rank_c"))
-    n = newer.select("id", F.col("rank").alias("rank_n"))
-    merged = c.join(n, "id", "full")
-    return merged.select(
-        F.col("id").alias("page"),
-        F.coalesce("rank_n", "rank_c").alias("rank"),
-        F.when(F.col("rank_n").isNotNull(), F.lit(newer_name))
-        .otherwise(F.lit(current_name))
-        .alias("snapshot"),
-    )
-
-
-def replace_run(history: DataFrame, ranks: DataFrame, snapshot: str, computed_at) -> DataFrame:
-    """History with the rows of ``snapshot`` replaced by ``ranks(id, rank)``."""
-    kept = history.where(~F.col("snapshot").eqNullSafe(F.lit(snapshot)))
-    fresh = ranks.select(
-        F.lit(snapshot).alias("snapshot"),
-        F.col("id").alias("page"),
-        F.col("rank"),
-        F.lit(computed_at).cast("timestamp").alias("computed_at"),
-    )
-    return kept.select("snapshot", "page", "rank", "computed_at").unionByName(fresh)

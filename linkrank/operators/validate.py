@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What a delivered file may be to be loaded.
 LOADABLE_STATUSES = ("ok", "unknown_count")
 
 
@@ -68,3 +69,14 @@ def validate_dump_manifest(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("max_line_no").cast("bigint").alias("max_line_no"),
         status.alias("status"),
     )
+
+
+def refused_files(report: DataFrame) -> DataFrame:
+    """``(file_name, status)`` of the files of a manifest report that must not be loaded."""
+    return report.where(~F.col("status").isin(*LOADABLE_STATUSES)).select("file_name", "status")
+
+
+def admitted_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The lines of all files that pass the delivery check; others are refused whole."""
+    refused = refused_files(validate_dump_manifest(manifest, lines)).withColumnRenamed("file_name", "_refused")
+    return lines.join(refused, F.col("file_name").eqNullSafe(F.col("_refused")), "left_anti")

@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.lines import SCRUB, STRIP, extract_edges, text_dump_edges
-from linkrank.operators.pagerank import CONSERVE, LAGGED, RankOptions, run_pagerank
-from linkrank.operators.snapshots import replace_run, snapshot_ranks
-from linkrank.operators.topk import top_k_per_group
+from linkrank.operators.lines import SCRUB, STRIP, drop_empty_endpoints, extract_edges, quarantine_bad_lines, text_dump_edges
+from linkrank.operators.ranking import CONSERVE, LAGGED, RankOptions, rank_pages
+from linkrank.operators.snapshots import snapshot_ranks
+from linkrank.operators.topk import RANK_TIE, top_k_per_group
+from linkrank.operators.validate import admitted_lines, refused_files, validate_dump_manifest
 from linkrank.sources.dumps import scan_text_dump
-from linkrank.sources.sinks import publish_table, read_published, write_single_csv
+from linkrank.sources.sinks import child_folders, publish_table, read_published, write_single_csv
 
 
 def dump_edges(lines: DataFrame, cleaning: str = SCRUB, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -34,7 +37,7 @@ def rank_edges(edges: DataFrame, dedup: bool = False, dangling: str = CONSERVE,
     """``(id, rank)`` of every page of an edge table."""
     opts = RankOptions(iterations=iterations, damping=damping, dedup=dedup,
                        dangling=dangling, **options)
-    return run_pagerank(edges.select("src", "dst"), opts).ranks
+    return rank_pages(edges.select("src", "dst"), opts).ranks
 
 
 def leaders_to_csv(ranks: DataFrame, output_path: str, k: int = 10,
@@ -44,7 +47,7 @@ def leaders_to_csv(ranks: DataFrame, output_path: str, k: int = 10,
     The returned rows carry ``position`` as well; the file holds
     ``<id_header>,rank`` in board order.
     """
-    board = top_k_per_group(ranks, [], k).select(
+    board = top_k_per_group(ranks, [], k, tie=RANK_TIE).select(
         "position", F.col("id").alias(id_header), "rank"
     )
     write_single_csv(board.orderBy("position").select(id_header, "rank"), output_path)
@@ -90,8 +93,6 @@ def rank_link_dump_full(lines: DataFrame, table_dir: str, cleaning: str = SCRUB,
 
 def rank_edge_table(edges: DataFrame, output_path: str, k: int = 10, **options) -> DataFrame:
     """Clean an upstream edge list, rank it, write the top k as ``id,rank`` CSV."""
-    from linkrank.operators.lines import drop_empty_endpoints
-
     ranks = rank_edges(drop_empty_endpoints(edges), **options)
     return leaders_to_csv(ranks, output_path, k, "id")
 
@@ -105,7 +106,7 @@ def rank_with_restart(edges: DataFrame, run_dir: str, iterations: int = 10,
     one that ran through, with every round applied exactly once.
     """
     opts = RankOptions(iterations=iterations, **options)
-    return run_pagerank(edges.select("src", "dst"), opts, run_dir=run_dir, resume=True).ranks
+    return rank_pages(edges.select("src", "dst"), opts, run_dir=run_dir, resume=True).ranks
 
 
 def language_edges(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -118,13 +119,13 @@ def language_edges(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def link_rank_by_language(lines: DataFrame, manifest: DataFrame, **options) -> DataFrame:
     """``(lang, id, rank)``: each language edition's own graph ranked separately."""
     opts = RankOptions(group_cols=("lang",), **options)
-    return run_pagerank(language_edges(lines, manifest), opts).ranks
+    return rank_pages(language_edges(lines, manifest), opts).ranks
 
 
 def top_k_by_language(lines: DataFrame, manifest: DataFrame, k: int = 10) -> DataFrame:
     """``(lang, position, id, rank)``: the k leaders of every language edition."""
     ranks = link_rank_by_language(lines, manifest)
-    return top_k_per_group(ranks, ["lang"], k).select("lang", "position", "id", "rank")
+    return top_k_per_group(ranks, ["lang"], k, tie=RANK_TIE).select("lang", "position", "id", "rank")
 
 
 def compare_dump_modes(lines: DataFrame) -> DataFrame:
@@ -174,48 +175,39 @@ def publish_rank_snapshot(history_dir: str, ranks: DataFrame, snapshot: str,
                           computed_at: datetime | None = None) -> DataFrame:
     """Replace the rows of run ``snapshot`` in the history table at ``history_dir``.
 
-    The history is partitioned by snapshot; only the folder of this run is
-    rewritten (dynamic partition overwrite), so other runs stay untouched
-    byte for byte, and publishing again gives the same history.
+    Every run of the history is a published table of its own, so this one is
+    replaced in one step and the others aren't touched.
     """
-    spark = ranks.sparkSession
     when = computed_at or datetime.now(timezone.utc).replace(microsecond=0)
     rows = ranks.select(
-        F.col("id").alias("page"),
-        "rank",
-        F.lit(when).cast("timestamp").alias("computed_at"),
-        F.lit(snapshot).alias("snapshot"),
+        F.lit(snapshot).alias("snapshot"), F.col("id").alias("page"), "rank", F.lit(when).cast("timestamp").alias("computed_at")
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("snapshot").parquet(history_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return read_history(spark, history_dir)
+    publish_table(rows, os.path.join(history_dir, quote(snapshot, safe="")))
+    return read_history(ranks.sparkSession, history_dir)
 
 
 def write_history(history: DataFrame, history_dir: str) -> None:
-    """Store a rank history partitioned by snapshot."""
-    history.select("page", "rank", "computed_at", "snapshot").write.mode(
-        "errorifexists"
-    ).partitionBy("snapshot").parquet(history_dir)
+    """Store a rank history, run by run."""
+    for row in history.select("snapshot").distinct().collect():  # one for each ranking run
+        run = history.where(F.col("snapshot").eqNullSafe(row["snapshot"])).select("snapshot", "page", "rank", "computed_at")
+        publish_table(run, os.path.join(history_dir, quote(row["snapshot"] or "", safe="")))
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    """Read a history table written by :func:`write_history`."""
-    from linkrank.sources.tables import PAGE_RANKS_SCHEMA
-
-    return spark.read.schema(PAGE_RANKS_SCHEMA).parquet(history_dir).select(
-        "snapshot", "page", "rank", "computed_at"
-    )
+    """``(snapshot, page, rank, computed_at)`` of every run under ``history_dir``."""
+    runs = [read_published(spark, os.path.join(history_dir, name)) for name in child_folders(spark, history_dir)]
+    return reduce(DataFrame.unionByName, [r for r in runs if r is not None])
 
 
-def history_with_run(history: DataFrame, ranks: DataFrame, snapshot: str,
-                     computed_at: datetime) -> DataFrame:
-    """Pure form of :func:`publish_rank_snapshot`, without writing."""
-    return replace_run(history, ranks, snapshot, computed_at)
+def rank_checked_dump(lines: DataFrame, manifest: DataFrame, target_dir: str) -> DataFrame:
+    """Rank the pages of those dump files that pass the delivery check: ``(id, rank)``.
 
-
-def output_folder(root: str, name: str) -> str:
-    return os.path.join(root, name)
+    Under ``target_dir`` it publishes ``ranks``, ``refused`` (the other files with
+    their status) and ``quarantine`` (admitted lines without an edge).
+    """
+    spark = lines.sparkSession
+    admitted = admitted_lines(lines, manifest)
+    publish_table(refused_files(validate_dump_manifest(manifest, lines)), os.path.join(target_dir, "refused"))
+    publish_table(quarantine_bad_lines(admitted), os.path.join(target_dir, "quarantine"))
+    publish_table(rank_edges(dump_edges(admitted)), os.path.join(target_dir, "ranks"))
+    return read_published(spark, os.path.join(target_dir, "ranks"))

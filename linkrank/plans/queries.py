@@ -10,17 +10,18 @@ from __future__ import annotations
 import os
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import approx, graph, lines, propagate, snapshots, validate
-from linkrank.operators.pagerank import CONSERVE, LAGGED, RankOptions, run_pagerank
-from linkrank.operators.topk import top_k_per_group
+from linkrank.operators import approx, components, graph, lines, propagate, snapshots, validate
+from linkrank.operators.ranking import CONSERVE, LAGGED, PreparedGraph, RankOptions, rank_pages, rank_prepared
+from linkrank.operators.topk import RANK_TIE, top_k_per_group
 from linkrank.plans import ingest, jobs
-from linkrank.session import output_root
+from linkrank.session import new_run_dir, output_root, saved
 from linkrank.sources import tables
-from linkrank.sources.sinks import read_single_csv, write_single_csv
+from linkrank.sources.sinks import publish_table, read_published, read_single_csv, write_single_csv
 
 OLDER_RUN = "2026-02-run"
 NEWER_RUN = "2026-03-run"
@@ -40,12 +41,10 @@ def _dump_edges(spark: SparkSession, folder: str, cleaning: str = lines.SCRUB) -
     return jobs.dump_edges(tables.read_link_lines(spark, folder), cleaning)
 
 
-def _state(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Edge graph and its rank state taken from the newer stored run."""
-    edges = _edge_graph(spark, folder)
+def _graph_and_ranks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The edge graph and the ranks ``(id, rank)`` of the newer stored run."""
     stored = tables.read_page_ranks(spark, folder).where(F.col("snapshot") == NEWER_RUN)
-    state = propagate.state_from_ranks(edges, stored.select(F.col("page").alias("id"), "rank"))
-    return edges, state
+    return _edge_graph(spark, folder), stored.select(F.col("page").alias("id"), "rank")
 
 
 # Reading and parsing dump lines
@@ -89,7 +88,10 @@ def bad_line_rate_by_file(spark, folder):
 
 
 def quarantine_bad_lines(spark, folder):
-    return lines.quarantine_bad_lines(tables.read_link_lines(spark, folder))
+    """Lines without an edge, written as a table of their own."""
+    target = _out(spark, "quarantine_bad_lines")
+    publish_table(lines.quarantine_bad_lines(tables.read_link_lines(spark, folder)), target)
+    return read_published(spark, target)
 
 
 # Graph structure of the upstream edge list
@@ -184,49 +186,42 @@ def init_ranks(spark, folder):
 
 
 def ranks_with_degree(spark, folder):
-    edges, state = _state(spark, folder)
-    return propagate.ranks_with_degree(state, edges)
+    return propagate.ranks_with_degree(*_graph_and_ranks(spark, folder))
 
 
 def edge_contributions(spark, folder):
-    edges, state = _state(spark, folder)
-    return propagate.edge_contributions(edges, state)
+    return propagate.edge_contributions(*_graph_and_ranks(spark, folder))
 
 
 def adjacency_contributions(spark, folder):
-    edges, state = _state(spark, folder)
-    return propagate.adjacency_contributions(edges, state)
+    edges, ranks = _graph_and_ranks(spark, folder)
+    return propagate.edge_contributions(graph.distinct_edges(edges), ranks)
 
 
 def sum_contributions(spark, folder):
-    edges, state = _state(spark, folder)
-    return propagate.sum_contributions(propagate.edge_contributions(edges, state))
+    return propagate.sum_contributions(edge_contributions(spark, folder))
 
 
 def received_mass(spark, folder):
-    edges, state = _state(spark, folder)
-    return propagate.received_mass(edges, propagate.edge_contributions(edges, state))
+    return propagate.received_mass(edge_contributions(spark, folder))
 
 
 def dangling_mass(spark, folder):
-    edges, state = _state(spark, folder)
-    return propagate.dangling_mass(edges, propagate.edge_contributions(edges, state))
+    return propagate.dangling_mass(received_mass(spark, folder))
 
 
 def mass_deficit(spark, folder):
-    edges, state = _state(spark, folder)
-    return propagate.mass_deficit(edges, state)
+    return propagate.mass_deficit(*_graph_and_ranks(spark, folder))
 
 
 def damped_update(spark, folder):
-    edges, state = _state(spark, folder)
-    return propagate.conserving_round(edges, state)
+    return propagate.damped_update(received_mass(spark, folder))
 
 
 # Ranking the edge graph
 
 def _rank(spark, folder, **options) -> DataFrame:
-    return run_pagerank(_edge_graph(spark, folder), RankOptions(**options)).ranks
+    return rank_pages(_edge_graph(spark, folder), RankOptions(**options)).ranks
 
 
 def link_rank_conserve(spark, folder):
@@ -246,22 +241,21 @@ def link_rank_lagged_multigraph(spark, folder):
 
 
 def link_rank_all_modes(spark, folder):
-    edges = _edge_graph(spark, folder)
+    """Each page's rank under every combination of the options; a graph serves both dangling rules."""
     parts = []
     for dedup in (False, True):
+        run_dir = new_run_dir(spark, "all-modes")
+        prepared = PreparedGraph(_edge_graph(spark, folder), RankOptions(dedup=dedup), run_dir)
         for dangling in (CONSERVE, LAGGED):
-            ranks = run_pagerank(edges, RankOptions(dedup=dedup, dangling=dangling)).ranks
-            parts.append(ranks.select(
-                F.lit(dedup).alias("dedup"), F.lit(dangling).alias("dangling"), "id", "rank"
-            ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            options = RankOptions(dedup=dedup, dangling=dangling)
+            ranks = rank_prepared(prepared, options, os.path.join(run_dir, dangling)).ranks
+            parts.append(ranks.select(F.lit(dedup).alias("dedup"), F.lit(dangling).alias("dangling"), "id", "rank"))
+        prepared.release()
+    return reduce(DataFrame.unionByName, parts)
 
 
 def link_rank_to_convergence(spark, folder):
-    result = run_pagerank(_edge_graph(spark, folder), RankOptions(tolerance=1e-10))
+    result = rank_pages(_edge_graph(spark, folder), RankOptions(tolerance=1e-10))
     return result.ranks.select("id", "rank", F.lit(result.rounds).cast("int").alias("rounds"))
 
 
@@ -272,12 +266,12 @@ def rank_convergence_trace(spark, folder):
     1e-10 relative: ``iteration, total_rank, l1_change,
     max_relative_change``.  Used to choose a tolerance or a round count.
     """
-    result = run_pagerank(_edge_graph(spark, folder), RankOptions(tolerance=1e-10, record_changes=True))
+    result = rank_pages(_edge_graph(spark, folder), RankOptions(tolerance=1e-10, record_changes=True))
     return result.changes
 
 
 def rank_trace(spark, folder):
-    result = run_pagerank(
+    result = rank_pages(
         _edge_graph(spark, folder), RankOptions(dedup=True, dangling=LAGGED, trace_k=5)
     )
     return result.trace.select("iteration", "position", "id", "rank")
@@ -317,7 +311,22 @@ def rank_link_dump_lagged_full(spark, folder):
 
 def graph_center(spark, folder):
     ranks = jobs.rank_edges(_dump_edges(spark, folder))
-    return top_k_per_group(ranks, [], 1).select("id", "rank")
+    return top_k_per_group(ranks, [], 1, tie=RANK_TIE).select("id", "rank")
+
+
+def rank_checked_dump(spark, folder):
+    """Ranks from the files that pass the delivery check alone."""
+    return jobs.rank_checked_dump(
+        tables.read_link_lines(spark, folder), tables.read_dump_manifest(spark, folder), _out(spark, "rank_checked_dump")
+    )
+
+
+def connected_components(spark, folder):
+    """Islands of the dump's link graph: each page's component, by its smallest id, and the component's size."""
+    edges = _dump_edges(spark, folder).select("src", "dst")
+    pages = saved(components.component_of_pages(edges), "islands")
+    sizes = pages.groupBy("component").agg(F.count("*").alias("size"))
+    return pages.join(sizes, "component").select("id", "component", "size")
 
 
 def compare_dump_modes(spark, folder):

@@ -4,9 +4,10 @@ Two kinds of output exist:
 
 * a leaderboard, at most k rows, written as exactly one CSV part file with a
   header, replacing whatever the target folder held;
-* a full table (one row per page), written as Parquet in parallel and
-  published by swapping a small pointer file, so a reader always sees either
-  the previous complete version or the new one, never a half-written folder.
+* a full table, written in parallel as a new numbered version beside the older
+  ones.  Spark marks a folder when all of it is written, and readers take the
+  newest marked version: they see the old table or the new one, whenever a
+  writer stops.  Nothing is renamed or deleted.
 """
 
 from __future__ import annotations
@@ -15,128 +16,87 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-POINTER_FILE = "_CURRENT"
+COMPLETE = "_SUCCESS"
 
 
 def write_single_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Write a small, already ordered result as one CSV part file.
 
-    ``coalesce(1)`` keeps the upstream sort order of a top-k result (which
-    already sits in one partition) and yields one part file.  Ids holding a
-    comma, quote or line break are quoted by the CSV writer.  Doubles are
-    written with enough digits to read back as the same value.
+    ``coalesce(1)`` keeps the order of a top-k result and yields one part file.
+    Strings are written as they are, white space included, and quoted where they
+    hold a comma, quote or line break.
     """
     (
-        rows.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", header)
-        .option("quoteAll", False)
-        .option("escape", '"')
+        rows.coalesce(1).write.mode("overwrite")
+        .options(header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
 
 def read_single_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a CSV written by :func:`write_single_csv`."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-
+    """Read back a CSV written by :func:`write_single_csv`, whose strings are never null."""
+    rows = spark.read.schema(schema).options(header=True, escape='"', multiLine=True, lineSep="\n").csv(path)
+    return rows.select(*[F.coalesce(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in rows.dtypes])
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, hpath
 
-
-def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system of ``path``.
-
-    The file is written under a temporary name and renamed over the target,
-    which is atomic on HDFS and on local file systems.
-    """
-    jvm, fs, hpath = _jvm_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
-
-
-def _read_text_file(spark: SparkSession, path: str) -> str | None:
-    jvm, fs, hpath = _jvm_fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line).strip()
-    finally:
-        stream.close()
+def _filesystem(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    _, fs, hpath = _jvm_fs(spark, path)
+    fs, hpath = _filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
-def _delete_path(spark: SparkSession, path: str) -> None:
-    _, fs, hpath = _jvm_fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    fs, hpath = _filesystem(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
 
 
-def publish_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
-                  prefix: str = "v") -> str:
-    """Write ``df`` as a new version of the table at ``table_dir``.
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for those that the caller made in this run."""
+    fs, hpath = _filesystem(spark, path)
+    fs.delete(hpath, True)
 
-    The data goes to a new version folder; only then does the pointer file
-    ``_CURRENT`` switch to it, in one rename.  Replaced versions stay in
-    place (readers that started on them finish undisturbed) until the
-    table's owner removes them.  Version folders are named ``<prefix>-<random>``,
-    so a caller can tag a version (for example with a batch id) and a
-    half-written folder of a stopped run is never reused.  Returns the
-    folder of the new version.
-    """
-    spark = df.sparkSession
-    version = f"{prefix}-{uuid.uuid4().hex}"
-    target = os.path.join(table_dir, version)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    _write_text_file(spark, os.path.join(table_dir, POINTER_FILE), version)
+
+def write_version(df: DataFrame, table_dir: str, number: int) -> str:
+    """Write ``df`` as version ``number`` of the table at ``table_dir``; returns its folder."""
+    target = os.path.join(table_dir, f"{number:012d}-{uuid.uuid4().hex}")
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
     return target
 
 
-def current_version_name(spark: SparkSession, table_dir: str) -> str | None:
-    """Name of the current version folder, or None before the first publish."""
-    return _read_text_file(spark, os.path.join(table_dir, POINTER_FILE))
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none if it doesn't exist."""
+    fs, hpath = _filesystem(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
 
+def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """Number and folder of the newest complete version, or None before the first."""
+    for name in reversed(child_folders(spark, table_dir)):
+        folder = os.path.join(table_dir, name)
+        if path_exists(spark, os.path.join(folder, COMPLETE)):
+            return int(name.split("-")[0]), folder
+    return None
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the version a reader should see, or None before the first publish."""
-    version = _read_text_file(spark, os.path.join(table_dir, POINTER_FILE))
-    return None if version is None else os.path.join(table_dir, version)
+
+def publish_table(df: DataFrame, table_dir: str, number: int | None = None) -> None:
+    """Replace the table at ``table_dir`` by ``df``, which may read the old one.
+
+    Versions are numbered on from the latest unless ``number`` is given.
+    """
+    if number is None:
+        latest = latest_version(df.sparkSession, table_dir)
+        number = latest[0] + 1 if latest else 0
+    write_version(df, table_dir, number)
 
 
-def read_published(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """Read the current version of a published table, or None if there is none."""
-    folder = current_version(spark, table_dir)
-    if folder is None:
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
+def read_published(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest complete version of a published table, or None if there is none."""
+    latest = latest_version(spark, table_dir)
+    return None if latest is None else spark.read.parquet(latest[1])

@@ -61,8 +61,6 @@ PAGE_RANKS_SCHEMA = StructType(
     ]
 )
 
-LINEITEM_GRAPH_COLUMNS = ("l_orderkey", "l_partkey", "l_quantity")
-
 SCHEMAS = {
     "link_lines": LINK_LINES_SCHEMA,
     "dump_manifest": DUMP_MANIFEST_SCHEMA,

@@ -8,7 +8,7 @@ with the default cleaning.  Outputs are written per batch id (see
 at most one batch and replaces its output: exactly once.
 
 Running totals (in-link counts, re-ranked vectors) are published as table
-versions tagged with the batch id that produced them; a replayed batch whose
+versions numbered by the batch that produced them; a replayed batch whose
 result is already published is skipped.
 """
 
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.lines import LINE_KEY, classify_lines, extract_edges, latest_copy
-from linkrank.operators.pagerank import RankOptions, run_pagerank
+from linkrank.operators.ranking import RankOptions, rank_pages
 from linkrank.session import output_root
 from linkrank.sources import tables
-from linkrank.sources.sinks import current_version_name, publish_table, read_published
+from linkrank.sources.sinks import latest_version, publish_table, read_published
 from linkrank.streaming.lines import (
     exact_file_glob,
     read_batches,
@@ -96,8 +96,8 @@ class LineStreamJob:
 
 
 def _published_batch(spark: SparkSession, table_dir: str) -> int | None:
-    name = current_version_name(spark, table_dir)
-    return None if name is None else int(name.split("-")[0][1:])
+    latest = latest_version(spark, table_dir)
+    return None if latest is None else latest[0]
 
 
 def _job(spark: SparkSession, name: str, target_dir: str | None) -> LineStreamJob:
@@ -130,55 +130,30 @@ def in_link_counts_stream(stream: DataFrame, target_dir: str) -> DataFrame:
             total = current.join(fresh, "id", "full").select(
                 "id", (F.coalesce("in_links", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("in_links")
             )
-        publish_table(total, counts_dir, prefix=f"b{batch_id:012d}")
+        publish_table(total, counts_dir, batch_id)
 
     run_until_caught_up(stream, handle, job.checkpoint)
     result = read_published(spark, counts_dir)
     return result if result is not None else spark.createDataFrame([], "id STRING, in_links BIGINT")
 
 
-def kth_earliest(events: DataFrame, targets: DataFrame, group: str, time_col: str) -> DataFrame:
-    """Per group, the k-th smallest ``time_col`` where ``targets`` gives ``(group, k)``.
-
-    Exact, and never sorts a whole group in one task: times are first
-    counted per second, a running total over those per-second counts finds
-    the second in which the k-th event falls, and only that second's events
-    are ordered.
-    """
-    sec = F.date_trunc("second", F.col(time_col)).alias("_sec")
-    per_sec = events.groupBy(group, sec).agg(F.count("*").alias("_n"))
-    running = Window.partitionBy(group).orderBy("_sec").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = per_sec.withColumn("_cum", F.sum("_n").over(running)).join(targets, group)
-    hit = cum.where((F.col("_cum") >= F.col("k")) & (F.col("_cum") - F.col("_n") < F.col("k")))
-    hit = hit.select(group, "_sec", (F.col("k") - (F.col("_cum") - F.col("_n"))).alias("_need"))
-    inside = events.select(group, time_col, sec).join(hit, [group, "_sec"])
-    order = Window.partitionBy(group).orderBy(time_col)
-    return (
-        inside.withColumn("_pos", F.row_number().over(order))
-        .where(F.col("_pos") == F.col("_need"))
-        .select(group, F.col(time_col).alias("completed_at"))
-    )
-
-
-def file_completion(first_copies: DataFrame, manifest: DataFrame) -> DataFrame:
+def file_completion(deliveries: DataFrame, manifest: DataFrame) -> DataFrame:
     """``(file_name, expected_lines, completed_at)`` for every manifest file.
 
-    ``first_copies`` holds one row per delivered line key with the time it
-    first arrived; a file completes when its distinct delivered lines reach
-    the announced count.
+    ``deliveries`` has a ``loaded_at`` for each copy of a line; the earliest
+    counts, however late another one comes.  A file completes at the first time
+    by which as many distinct lines have arrived as were announced.
     """
+    firsts = deliveries.groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("loaded_at"))
+    # lines that came at one time are one row, so a bulk load is no work here
+    arrived = firsts.groupBy("file_name", "loaded_at").agg(F.count("*").alias("lines"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("loaded_at"))
     announced = manifest.select("file_name", "expected_lines")
-    targets = announced.where(F.col("expected_lines").isNotNull()).select(
-        "file_name", F.col("expected_lines").alias("k")
-    )
-    done = kth_earliest(
-        first_copies.select("file_name", "loaded_at"), targets, "file_name", "loaded_at"
-    )
-    return announced.join(done, "file_name", "left").select(
-        "file_name", "expected_lines", "completed_at"
+    done = (
+        arrived.withColumn("so_far", so_far).join(announced, "file_name").where("so_far >= expected_lines")
+        .groupBy("file_name").agg(F.min("loaded_at").alias("completed_at"))
     )
+    return announced.join(done, "file_name", "left").select("file_name", "expected_lines", "completed_at")
 
 
 def file_completion_stream(stream: DataFrame, manifest: DataFrame, target_dir: str) -> DataFrame:
@@ -194,8 +169,8 @@ def file_completion_stream(stream: DataFrame, manifest: DataFrame, target_dir: s
         pending = manifest.where(F.col("expected_lines").isNotNull())
         if earlier is not None:
             pending = pending.join(earlier.select("file_name"), "file_name", "left_anti")
-        firsts = job.keys().join(pending.select("file_name"), "file_name", "left_semi")
-        fresh = file_completion(firsts, pending).where(F.col("completed_at").isNotNull())
+        arrived = job.keys().join(pending.select("file_name"), "file_name", "left_semi")
+        fresh = file_completion(arrived, pending).where(F.col("completed_at").isNotNull())
         write_batch(fresh, done_dir, batch_id)
 
     run_until_caught_up(stream, handle, job.checkpoint)
@@ -280,8 +255,8 @@ def rerank_stream(stream: DataFrame, target_dir: str, **options) -> DataFrame:
             return
         received = read_batches(spark, received_dir, received_schema).drop("batch_id")
         edges = extract_edges(received)
-        ranks = run_pagerank(edges.select("src", "dst"), RankOptions(**options)).ranks
-        publish_table(ranks, ranks_dir, prefix=f"b{batch_id:012d}")
+        ranks = rank_pages(edges.select("src", "dst"), RankOptions(**options)).ranks
+        publish_table(ranks, ranks_dir, batch_id)
 
     run_until_caught_up(stream, handle, job.checkpoint)
     result = read_published(spark, ranks_dir)

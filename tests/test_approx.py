@@ -23,7 +23,7 @@ def test_heavy_targets_bounds(spark):
     edges = _skewed_edges(spark)
     total = edges.count()
     exact = {r["dst"]: r["n"] / total for r in edges.groupBy("dst").agg(F.count("*").alias("n")).collect()}
-    got = {r["id"]: r["share_estimate"] for r in approx.approx_heavy_targets(edges, counters=200).collect()}
+    got = {r["id"]: r["share_estimate"] for r in approx.approx_heavy_targets(edges).collect()}
     for page, share in exact.items():
         if share >= 0.01:
             assert page in got

@@ -9,10 +9,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators.pagerank import RankOptions, run_pagerank
+from linkrank.operators.ranking import RankOptions, rank_pages
 from linkrank.plans import ingest, jobs
 from linkrank.sources.dumps import scan_text_dump, scan_text_dump_with_file
-from linkrank.sources.sinks import publish_table, read_published, read_single_csv, write_single_csv
+from linkrank.sources.sinks import publish_table, read_published, read_single_csv, write_single_csv, write_version
 
 from conftest import edge_df, ranks_of
 
@@ -44,6 +44,13 @@ def test_csv_round_trip_and_overwrite(spark, scratch):
     assert [(r["id"], r["rank"]) for r in back] == [("x,y", 2.5), ('say "hi"', 1.0 / 3.0), ("line\nbreak", 0.1)]
 
 
+def test_csv_keeps_odd_ids(spark, scratch):
+    ids = [" lead", "trail ", "tab\t", "cr\r", "", "a", " "]
+    write_single_csv(spark.createDataFrame([(i, 1.0) for i in ids], "id STRING, rank DOUBLE"), os.path.join(scratch, "ids"))
+    back = read_single_csv(spark, os.path.join(scratch, "ids"), "id STRING, rank DOUBLE").collect()
+    assert [r["id"] for r in back] == ids
+
+
 def test_rank_link_dump_writes_ordered_board(spark, scratch):
     target = os.path.join(scratch, "out")
     board = jobs.rank_link_dump(_dump(spark), target).collect()
@@ -62,13 +69,17 @@ def test_publish_table_switches_versions(spark, scratch):
     publish_table(spark.createDataFrame([("a", 1.0)], "id STRING, rank DOUBLE"), target)
     publish_table(spark.createDataFrame([("b", 2.0), ("c", 3.0)], "id STRING, rank DOUBLE"), target)
     assert sorted(r["id"] for r in read_published(spark, target).collect()) == ["b", "c"]
-    versions = [p for p in os.listdir(target) if p.startswith("v-")]
-    assert len(versions) == 2
+    # a writer that stopped midway left an unmarked version
+    broken = write_version(spark.range(1), target, 7)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert sorted(r["id"] for r in read_published(spark, target).collect()) == ["b", "c"]
+    publish_table(read_published(spark, target).where("id = 'c'"), target)
+    assert [r["id"] for r in read_published(spark, target).collect()] == ["c"]
 
 
 def test_restart_gives_same_ranks(spark, scratch):
     edges = edge_df(spark, "ab ab ac bc ca cc cd ea")
-    full = ranks_of(run_pagerank(edges, RankOptions()).ranks)
+    full = ranks_of(rank_pages(edges, RankOptions()).ranks)
     run_dir = os.path.join(scratch, "resumable")
     # Stop after round 4, then restart and finish.
     jobs.rank_with_restart(edges, run_dir, iterations=4)
@@ -90,6 +101,46 @@ def test_ingest_is_incremental_and_idempotent(spark, scratch):
     assert ingest.read_quarantine(spark, target).count() == 2
 
 
+def test_ingest_follows_redeliveries(spark, scratch):
+    """A later copy may repair a line or break it; a rejected row is kept once."""
+    target = os.path.join(scratch, "ingest")
+    rows = [(1, "f", 1, "", T), (2, "f", 2, "<a> <p> <b> .", T), (3, "f", None, "<x> <p> <y> .", T), (4, "g", 1, "<g> <p> <h> .", T)]
+
+    def load(rows):
+        edges = ingest.ingest_link_files(spark.createDataFrame(rows, LINES_SCHEMA), target).collect()
+        aside = ingest.read_quarantine(spark, target).collect()
+        assert ingest.read_quarantine(spark, target, ingest.REJECTED).count() == 1
+        return sorted((r["file_name"], r["line_no"]) for r in edges), [(r["file_name"], r["line_no"]) for r in aside]
+
+    assert load(rows) == ([("f", 2), ("g", 1)], [("f", 1)])
+    later = T + dt.timedelta(days=1)
+    rows += [(5, "f", 1, "<c> <p> <d> .", later), (6, "f", 2, "<a>", later)]
+    assert load(rows) == load(rows) == ([("f", 1), ("g", 1)], [("f", 2)])
+
+
+def test_checked_dump_refuses_whole_files(spark, scratch):
+    rows = [(1, "ok", 1, "<a> <p> <b> .", T), (2, "ok", 2, "", T), (3, "cut", 1, "<x> <p> <y> .", T), (4, "stray", 1, "<q> <p> <r> .", T)]
+    lines = spark.createDataFrame(rows, LINES_SCHEMA)
+    manifest = spark.createDataFrame([("ok", 2), ("cut", 2), ("absent", 1)], "file_name STRING, expected_lines BIGINT")
+    assert ranks_of(jobs.rank_checked_dump(lines, manifest, scratch)).keys() == {"a", "b"}
+    refused = {tuple(r) for r in read_published(spark, os.path.join(scratch, "refused")).collect()}
+    assert refused == {("cut", "truncated"), ("stray", "unannounced"), ("absent", "missing")}
+    assert read_published(spark, os.path.join(scratch, "quarantine")).count() == 1
+    loaded = ingest.ingest_link_files(lines, os.path.join(scratch, "ingest"), manifest)
+    assert {r["file_name"] for r in loaded.collect()} == {"ok"}
+
+
+def test_modes_compared_page_by_page(spark):
+    # without sinks, repeats or odd brackets both jobs rank alike; the repeat below sets them apart
+    def lines(*values):
+        return spark.createDataFrame([(i, "f", i, v, T) for i, v in enumerate(values)], LINES_SCHEMA)
+
+    circle = ["<a> <p> <b> .", "<b> <p> <a> .", "<a> <p> <c> .", "<c> <p> <a> ."]
+    assert [r["ratio"] for r in jobs.compare_dump_modes(lines(*circle)).collect()] == pytest.approx([1.0] * 3)
+    ratios = {r["id"]: r["ratio"] for r in jobs.compare_dump_modes(lines(*circle, circle[0])).collect()}
+    assert ratios["b"] < 1 < ratios["c"]
+
+
 def test_text_dump_scan(spark, scratch):
     plain = os.path.join(scratch, "d1.nt")
     with open(plain, "w", encoding="utf-8") as fh:

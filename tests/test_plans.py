@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from linkrank.operators import pagerank as P
+from linkrank.operators import ranking as P
 from linkrank.operators.lines import extract_edges_scrub
 from linkrank.session import new_run_dir
 from linkrank.sources import tables
@@ -21,21 +21,19 @@ def test_round_plan_stays_in_the_jvm_and_reuses_edge_partitioning(spark):
     try:
         edges = edge_df(spark, "ab ab ac bc ca cc cd ea")
         graph = P.PreparedGraph(edges, P.RankOptions(), new_run_dir(spark, "plan"))
-        state = graph.pages.select("id", F.lit(1.0).alias("rank"), "fanout")
-        plan = _plan(P._one_round(graph, state, F.lit(0.0), None, 0.85))
+        plan = _plan(P.one_round(graph, graph.first_state(), F.lit(0.0), 0.85))
         graph.release()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "PythonEval" not in plan and "ArrowEval" not in plan
-    # The cached edges feed the join directly: no exchange above their scan.
+    # The cached edges feed a join that can spill, neither shuffled nor sorted again.
     lines = plan.splitlines()
-    for i, line in enumerate(lines):
-        if "InMemoryTableScan" in line and "weight" in line:
-            assert "Exchange" not in lines[i - 1]
-    assert "ShuffledHashJoin" in plan
+    scan = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line and "weight" in line)
+    join = max(i for i in range(scan) if "SortMergeJoin" in lines[i])
+    assert not any("Exchange" in line or "Sort " in line for line in lines[join + 1 : scan])
 
 
-def test_dump_scan_prunes_columns(spark, data_dir):
+def test_dump_scan_reads_the_declared_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plan = _plan(extract_edges_scrub(tables.read_link_lines(spark, folder)).select("src"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]

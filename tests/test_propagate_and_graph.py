@@ -5,49 +5,62 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators import propagate as P
-from linkrank.operators.pagerank import LAGGED, RankOptions, run_pagerank
+from linkrank.operators.components import component_of_pages
+from linkrank.operators.ranking import LAGGED, RankOptions, rank_pages
 
 from conftest import edge_df, ranks_of
 
 EDGES = "ab ab ac bc ca cc cd ea"
 
 
+RANKS = [("a", 2.0), ("a", 1.0), ("b", None), ("c", 0.5), ("e", 3.0), ("z", 9.0)]
+
+
 def test_composed_round_equals_one_ranking_round(spark):
     edges = edge_df(spark, EDGES)
-    state = P.init_ranks(edges)
-    composed = ranks_of(P.conserving_round(edges, state))
-    looped = ranks_of(run_pagerank(edges, RankOptions(iterations=1)).ranks)
+    received = P.received_mass(P.edge_contributions(edges, P.init_ranks(edges)))
+    composed = ranks_of(P.damped_update(received))
+    looped = ranks_of(rank_pages(edges, RankOptions(iterations=1)).ranks)
     assert composed == pytest.approx(looped, rel=1e-12)
     assert sum(composed.values()) == pytest.approx(5, rel=1e-12)
 
 
 def test_contributions_sum_to_sender_rank(spark):
-    edges = edge_df(spark, EDGES)
-    state = spark.createDataFrame([("a", 2.0), ("b", 1.0), ("c", 0.5), ("d", 1.0), ("e", 3.0)], "id STRING, rank DOUBLE")
-    per_src = {r["src"]: r["s"] for r in P.edge_contributions(edges, state).groupBy("src").agg(F.sum("contrib").alias("s")).collect()}
+    edges, ranks = edge_df(spark, EDGES), spark.createDataFrame(RANKS, "id STRING, rank DOUBLE")
+    # the largest known rank counts, 1.0 if there is none; pages outside the graph don't matter
+    assert {tuple(r) for r in P.ranks_with_degree(edges, ranks).collect()} == {("a", 2.0, 3), ("b", 1.0, 1), ("c", 0.5, 3), ("e", 3.0, 1)}
+    contribs = P.edge_contributions(edges, ranks)
+    per_src = {r["src"]: r["s"] for r in contribs.groupBy("src").agg(F.sum("contrib").alias("s")).collect()}
     assert per_src == pytest.approx({"a": 2.0, "b": 1.0, "c": 0.5, "e": 3.0})
-    adj = P.adjacency_contributions(edges, state).collect()
-    assert len(adj) == 7
-    assert {(r["src"], r["dst"]): r["contrib"] for r in adj}[("a", "b")] == pytest.approx(1.0)
-    mass = P.dangling_mass(edges, P.edge_contributions(edges, state)).first()
+    by_pair = {(r["src"], r["dst"]): r["contrib"] for r in P.edge_contributions(G.distinct_edges(edges), ranks).collect()}
+    assert len(by_pair) == 7 and by_pair["a", "b"] == pytest.approx(1.0)
+    received = P.received_mass(contribs)
+    assert received.count() == 5 and received.where("id = 'e'").first()["received"] == 0.0
+    mass = P.dangling_mass(received).first()
     assert mass["n"] == 5 and mass["transmitted"] == pytest.approx(6.5)
     assert mass["dangling_mass"] == pytest.approx(-1.5)
-    received = ranks_of(P.received_mass(edges, P.edge_contributions(edges, state)).withColumnRenamed("received", "rank"))
-    assert received["e"] == 0.0
+
+
+def test_round_computes_contributions_once(spark):
+    edges = edge_df(spark, EDGES)
+    plan = P.damped_update(P.received_mass(P.edge_contributions(edges, P.init_ranks(edges))))
+    plan.collect()
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in text or "ReusedSubquery" in text
 
 
 def test_mass_deficit_after_a_lagged_round(spark):
     edges = edge_df(spark, "ab")
-    state = run_pagerank(edges, RankOptions(iterations=1, dangling=LAGGED)).ranks
-    row = P.mass_deficit(edges, state).first()
+    ranks = rank_pages(edges, RankOptions(iterations=1, dangling=LAGGED)).ranks
+    row = P.mass_deficit(edges, ranks).first()
     assert row["total_rank"] == pytest.approx(1.15)
     assert row["deficit"] == pytest.approx(0.85)
 
 
-def test_state_from_ranks_defaults_and_takes_largest(spark):
-    edges = edge_df(spark, "ab bc")
-    stored = spark.createDataFrame([("a", 2.0), ("a", 3.0), ("b", None), ("z", 9.0)], "id STRING, rank DOUBLE")
-    assert ranks_of(P.state_from_ranks(edges, stored)) == {"a": 3.0, "b": 1.0, "c": 1.0}
+def test_components_reach_along_chains(spark):
+    edges = edge_df(spark, "ba cb dc xy zz yx")
+    found = {r["id"]: r["component"] for r in component_of_pages(edges).collect()}
+    assert found == dict.fromkeys("abcd", "a") | {"x": "x", "y": "x", "z": "z"}
 
 
 def test_graph_structure(spark):

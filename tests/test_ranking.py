@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators.pagerank import CONSERVE, LAGGED, RankOptions, run_pagerank
+from linkrank.operators.ranking import CONSERVE, LAGGED, NotConverged, RankOptions, rank_pages
 
 from conftest import edge_df, ranks_of
 
@@ -45,30 +45,30 @@ def _cases():
 @pytest.mark.parametrize("edges,rounds,dangling,dedup,want", list(_cases()))
 def test_small_graphs(spark, edges, rounds, dangling, dedup, want):
     opts = RankOptions(iterations=rounds, dangling=dangling, dedup=dedup)
-    got = ranks_of(run_pagerank(edge_df(spark, edges), opts).ranks)
+    got = ranks_of(rank_pages(edge_df(spark, edges), opts).ranks)
     assert [got[k] for k in sorted(got)] == pytest.approx(want, abs=1e-9)
 
 
 def test_empty_graph_gives_empty_table(spark):
     empty = spark.createDataFrame([], "src STRING, dst STRING")
-    result = run_pagerank(empty, RankOptions())
+    result = rank_pages(empty, RankOptions())
     assert result.ranks.count() == 0
     assert result.ranks.columns == ["id", "rank"]
 
 
 def test_hub_split_gives_same_ranks(spark):
     edges = edge_df(spark, "ab ac ad ae af ag ba ca da hb hc ah ab")
-    plain = ranks_of(run_pagerank(edges, RankOptions()).ranks)
-    split = ranks_of(run_pagerank(edges, RankOptions(split_threshold=2)).ranks)
+    plain = ranks_of(rank_pages(edges, RankOptions()).ranks)
+    split = ranks_of(rank_pages(edges, RankOptions(split_threshold=2)).ranks)
     assert split == pytest.approx(plain, rel=1e-12)
 
 
 def test_grouped_ranking_equals_separate_runs(spark):
     rows = [("en", s, d) for s, d in ["ab", "bc", "cd"]] + [("fr", s, d) for s, d in ["ab", "ba", "ab", "bx"]]
     edges = spark.createDataFrame(rows, "lang STRING, src STRING, dst STRING")
-    grouped = run_pagerank(edges, RankOptions(group_cols=("lang",))).ranks.collect()
+    grouped = rank_pages(edges, RankOptions(group_cols=("lang",))).ranks.collect()
     for lang in ("en", "fr"):
-        alone = ranks_of(run_pagerank(edges.where(F.col("lang") == lang), RankOptions()).ranks)
+        alone = ranks_of(rank_pages(edges.where(F.col("lang") == lang), RankOptions()).ranks)
         mine = {r["id"]: r["rank"] for r in grouped if r["lang"] == lang}
         assert mine == pytest.approx(alone, rel=1e-12)
 
@@ -76,36 +76,36 @@ def test_grouped_ranking_equals_separate_runs(spark):
 def test_mass_identities(spark):
     edges = edge_df(spark, "ab ac bd ce cf fa gg gh")
     n = 8
-    conserve = ranks_of(run_pagerank(edges, RankOptions()).ranks)
+    conserve = ranks_of(rank_pages(edges, RankOptions()).ranks)
     assert sum(conserve.values()) == pytest.approx(n, rel=1e-12)
     assert min(conserve.values()) >= 0.15 - 1e-12
-    lagged = ranks_of(run_pagerank(edges, RankOptions(dangling=LAGGED)).ranks)
+    lagged = ranks_of(rank_pages(edges, RankOptions(dangling=LAGGED)).ranks)
     assert sum(lagged.values()) < n
 
 
 def test_invariant_under_order_partitions_and_doubling(spark):
     base = edge_df(spark, "ab bc ca cd de ea ac")
-    want = ranks_of(run_pagerank(base, RankOptions(dedup=True)).ranks)
+    want = ranks_of(rank_pages(base, RankOptions(dedup=True)).ranks)
     shuffled = base.union(base).repartition(5).orderBy(F.rand(7))
-    got = ranks_of(run_pagerank(shuffled, RankOptions(dedup=True, num_partitions=3)).ranks)
+    got = ranks_of(rank_pages(shuffled, RankOptions(dedup=True, num_partitions=3)).ranks)
     assert got == pytest.approx(want, rel=1e-12)
     # Doubling every row leaves multigraph ranks unchanged too: weights are shares.
-    multi = ranks_of(run_pagerank(base, RankOptions()).ranks)
-    doubled = ranks_of(run_pagerank(base.union(base), RankOptions()).ranks)
+    multi = ranks_of(rank_pages(base, RankOptions()).ranks)
+    doubled = ranks_of(rank_pages(base.union(base), RankOptions()).ranks)
     assert doubled == pytest.approx(multi, rel=1e-12)
 
 
 def test_relabelling_moves_ranks_with_pages(spark):
     base = edge_df(spark, "ab ab bc cd da ce")
     renamed = base.select(F.concat(F.lit("p:"), "src").alias("src"), F.concat(F.lit("p:"), "dst").alias("dst"))
-    a = ranks_of(run_pagerank(base, RankOptions()).ranks)
-    b = ranks_of(run_pagerank(renamed, RankOptions()).ranks)
+    a = ranks_of(rank_pages(base, RankOptions()).ranks)
+    b = ranks_of(rank_pages(renamed, RankOptions()).ranks)
     assert {k[2:]: v for k, v in b.items()} == pytest.approx(a, rel=1e-12)
 
 
 def test_convergence_reaches_fixed_point(spark):
     edges = edge_df(spark, "ab bc ca cd")
-    result = run_pagerank(edges, RankOptions(tolerance=1e-12))
+    result = rank_pages(edges, RankOptions(tolerance=1e-12))
     r = ranks_of(result.ranks)
     assert result.rounds > 10
     # Fixed point of the conserving update: r = 0.15 + 0.85 * (recv + D / N).
@@ -116,9 +116,14 @@ def test_convergence_reaches_fixed_point(spark):
         assert r[k] == pytest.approx(0.15 + 0.85 * (recv[k] + d_mass / n), rel=1e-9)
 
 
+def test_unreached_tolerance_is_an_error(spark):
+    with pytest.raises(NotConverged):
+        rank_pages(edge_df(spark, "ab bc ca cd"), RankOptions(tolerance=1e-12, max_iterations=5))
+
+
 def test_trace_has_five_leaders_per_round(spark):
     edges = edge_df(spark, "ab ac ad ae af bg ch")
-    result = run_pagerank(edges, RankOptions(dedup=True, dangling=LAGGED, trace_k=5))
+    result = rank_pages(edges, RankOptions(dedup=True, dangling=LAGGED, trace_k=5))
     rows = result.trace.collect()
     assert len(rows) == 50
     for t in range(1, 11):
@@ -149,7 +154,7 @@ def _conserve_rounds(pairs, rounds):
 def test_recorded_changes_match_plain_iteration(spark):
     graph = "ab bc ca cd de ee"
     pairs = [(e[0], e[1]) for e in graph.split()]
-    result = run_pagerank(edge_df(spark, graph), RankOptions(iterations=10, record_changes=True))
+    result = rank_pages(edge_df(spark, graph), RankOptions(iterations=10, record_changes=True))
     rows = sorted(result.changes.collect(), key=lambda r: r["iteration"])
     history = _conserve_rounds(pairs, 10)
     assert [r["iteration"] for r in rows] == list(range(1, 11))
@@ -162,7 +167,7 @@ def test_recorded_changes_match_plain_iteration(spark):
 
 
 def test_recorded_changes_end_at_tolerance(spark):
-    result = run_pagerank(edge_df(spark, "ab bc ca cd"), RankOptions(tolerance=1e-8, record_changes=True))
+    result = rank_pages(edge_df(spark, "ab bc ca cd"), RankOptions(tolerance=1e-8, record_changes=True))
     moves = [r["max_relative_change"] for r in sorted(result.changes.collect(), key=lambda r: r["iteration"])]
     assert len(moves) == result.rounds
     assert moves[-1] <= 1e-8 < max(moves[:-1])

@@ -58,13 +58,14 @@ def test_validate_snapshot(spark):
     assert old["min_rank"] == 0.1 and old["below_floor"] == 1
 
 
-def test_upsert_is_idempotent(spark):
-    h = _history(spark)
-    old = S.snapshot_ranks(h, "old").select("id", "rank")
-    new = S.snapshot_ranks(h, "new").select("id", "rank")
-    once = S.upsert_ranks(old, new, "new", "old")
-    got = {r["page"]: (r["rank"], r["snapshot"]) for r in once.collect()}
-    assert got == {"a": (4.0, "new"), "b": (1.0, "new"), "c": (3.0, "new"), "d": (0.1, "old"), "e": (7.0, "new")}
+def test_computed_ranks_tie_within_a_tolerance(spark):
+    rows = [("d", 5.0), ("c", 5.0 + 1e-12), ("b", 3.0 + 2e-12), ("z", 3.0 + 4e-12), ("a", 3.0), ("e", 2.0)]
+    ranks = spark.createDataFrame([(g, *r) for g in "xy" for r in rows], "g STRING, id STRING, rank DOUBLE")
+    for k, want in [(1, "c"), (3, "cda"), (4, "cdab"), (6, "cdabze")]:
+        alone = top_k_per_group(ranks.where("g = 'x'"), [], k, tie=1e-9).orderBy("position").collect()
+        assert "".join(r["id"] for r in alone) == want
+        grouped = top_k_per_group(ranks, ["g"], k, tie=1e-9).orderBy("g", "position").collect()
+        assert "".join(r["id"] for r in grouped) == 2 * want
 
 
 def test_validate_edges_and_manifest(spark):

@@ -83,12 +83,31 @@ def test_file_completion_and_hourly_volume(spark, scratch):
     assert sum(v[0] for v in hourly.values()) == 10
 
 
-def test_kth_earliest_matches_sort(spark):
-    times = [T + dt.timedelta(seconds=s // 3, microseconds=s) for s in range(50)]
-    events = spark.createDataFrame([("g", t) for t in times] + [("h", T)], "g STRING, t TIMESTAMP")
-    targets = spark.createDataFrame([("g", 17), ("h", 2)], "g STRING, k BIGINT")
-    got = {r["g"]: r["completed_at"] for r in S.kth_earliest(events, targets, "g", "t").collect()}
-    assert got == {"g": sorted(times)[16]}
+def test_file_completes_when_enough_distinct_lines_arrived(spark):
+    hour = dt.timedelta(hours=1)
+    # line 1 comes again a month later; lines 2 to 4 are one bulk load
+    rows = [("f", 1, T), ("f", 1, T + 700 * hour)] + [("f", n, T + hour) for n in (2, 3, 4)] + [("f", 5, T + 800 * hour)]
+    deliveries = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, loaded_at TIMESTAMP")
+
+    def completed(expected):
+        return S.file_completion(deliveries, spark.createDataFrame([("f", expected)], "file_name STRING, expected_lines BIGINT")).first()[2]
+
+    assert [completed(n) for n in (1, 2, 4, 5, 6, None)] == [T, T + hour, T + hour, T + 800 * hour, None, None]
+
+
+def test_ranks_follow_every_batch_and_a_restart(spark, scratch):
+    src, target, arrivals = os.path.join(scratch, "in"), os.path.join(scratch, "out"), _arrivals()
+    for upto in (1, 4):  # the second run goes on from the first one's checkpoint
+        _write_arrivals(spark, src, arrivals[:upto])
+        got = {r["id"]: r["rank"] for r in S.rerank_stream(_stream(spark, src), target).collect()}
+        links = {(r[1], r[2]): r[3].replace("<", "").replace(">", "").split(" ") for b in arrivals[:upto] for r in b}
+        pairs = [(v[0], v[2]) for v in links.values() if len(v) > 2 and v[0] and v[2]]
+        pages, out = {p for pair in pairs for p in pair}, [s for s, _ in pairs]
+        want = dict.fromkeys(pages, 1.0)
+        for _ in range(10):
+            spread = sum(r for p, r in want.items() if p not in out) / len(pages)
+            want = {p: 0.15 + 0.85 * (spread + sum(want[s] / out.count(s) for s, d in pairs if d == p)) for p in pages}
+        assert got == pytest.approx(want, rel=1e-9)
 
 
 def test_redelivery_report(spark):
