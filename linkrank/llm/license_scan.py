@@ -13,8 +13,6 @@ licence of the nearest directory above them that has one.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,8 +87,11 @@ def own_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.75
     leading = postings.withColumn("rest", rest).where(F.col("rest") >= threshold * threshold * F.col("t_norm2"))
     needles = [r["word"] for r in leading.select("word").distinct().collect()]  # some of the templates' words
 
+    word = r"[\p{L}\p{M}\p{N}]"
+    leads = rf"(?<!{word})(?:{'|'.join(sorted(needles))})(?!{word})" if needles else "(?!)"
+
     def may_match(text: Column) -> Column:
-        return reduce(lambda a, b: a | b, [F.contains(F.lower(text), F.lit(n)) for n in needles], F.lit(False))
+        return F.lower(text).rlike(leads)
 
     parts = F.concat(F.split("text", r"\R"), F.split("text", SENTENCE_END), F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array()))
     passages = files.where(may_match(F.col("text"))).select("path", F.explode(F.array_distinct(F.filter(parts, may_match))).alias("text"))
