@@ -4,10 +4,11 @@ Texts become templates: words are lower-cased and stripped of punctuation, and
 numbers, names and units give way to typed placeholders.  Windows of template
 words are hashed, and documents are hash-joined to the benchmark on them.
 
-A shared template may be chance ("<name> has <number> ...").  A match therefore
-counts only if the values in its slots correspond one to one over the whole
-passage: wherever the item repeats a value, the document repeats its own, and
-where the item's differ, so do the document's.
+A window with the item's own values is a copy.  One with other values may be
+chance ("<name> has <number> ...").  It therefore counts only if it has enough
+words outside slots, and if the values correspond one to one over the run of
+such windows: wherever the item repeats a value, the document repeats its own,
+and where the item's differ, so do the document's.
 
 A name is a capitalised word inside a sentence, a number any word with a digit,
 a unit one of ``UNITS`` after a number.
@@ -15,7 +16,7 @@ a unit one of ``UNITS`` after a number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words read as units when they follow a number.
@@ -64,51 +65,78 @@ def _windows(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
     return whole.withColumn("at", F.col("at") + 1)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, literals: int = 5) -> DataFrame:
-    """``(doc_id, item_id, first_word, n_words, changed)`` for each benchmark passage in a document.
-
-    ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``.  A
-    passage is ``window`` or more template words in a row, or a whole item that
-    is shorter; windows with fewer than ``literals`` words outside slots are no
-    evidence.  ``changed`` tells that some slot holds another value than the
-    item's.  Null and empty texts match nothing, a null id is a value like any
-    other, rows that repeat an id count as one, and extra columns are ignored.
-    """
+def _passages(docs: DataFrame, benchmark: DataFrame, window: int, literals: int) -> DataFrame:
+    """What ``contaminated`` returns."""
     items = benchmark.select("item_id", "text")
     n_words = F.size(F.split(marked_words(F.col("text")), " "))
     sizes = items.select(F.least(n_words, F.lit(window)).alias("size")).where(F.col("size") >= literals).distinct()
     lengths = sorted(r["size"] for r in sizes.collect()) or [window]  # at most `window` values
 
-    own = _windows(items, "item_id", lengths).where(
-        ((F.col("size") == window) | (F.size("template") == F.col("size")))
-        & (F.size(F.filter(F.slice("template", F.col("at"), F.col("size")), lambda w: ~w.startswith("<"))) >= literals)
+    own = _windows(items, "item_id", lengths).where((F.col("size") == window) | (F.size("template") == F.col("size")))
+    here = F.slice("words", F.col("at"), F.col("size"))
+    bare = F.size(F.filter(F.slice("template", F.col("at"), F.col("size")), lambda w: ~w.startswith("<")))
+    own = own.select(
+        "item_id", F.col("at").alias("item_at"), "size", "hash", here.alias("item_words"),
+        (bare < literals).alias("exact"),
     )
-    own = own.select("item_id", F.col("at").alias("item_at"), "size", "hash", F.slice("words", F.col("at"), F.col("size")).alias("item_words"))
+    # templates of little but slots fit many texts, so windows of these are joined by their words
+    key = F.when(F.col("exact"), F.xxhash64("item_words")).otherwise(F.col("hash"))
+    templates = own.select("hash", "size", "exact").distinct()
+    own = own.select("item_id", "item_at", "size", "item_words", "exact", key.alias("key"))
     found = _windows(docs.select("doc_id", "text"), "doc_id", lengths)
-    here = F.slice("words", F.col("at"), F.col("size")).alias("doc_words")
     if own.count() <= BROADCAST_ROWS:
-        matches = found.join(F.broadcast(own), ["hash", "size"])
+        own, templates = F.broadcast(own), F.broadcast(templates)
+        found = found.join(templates, ["hash", "size"]).select("doc_id", "size", "at", "hash", "exact", here.alias("doc_words"))
     else:
-        matches = found.select("doc_id", "size", "at", "hash", here).join(own, ["hash", "size"])
-        here = F.col("doc_words")
-    matches = matches.select("doc_id", "item_id", "at", "size", (F.col("at") - F.col("item_at")).alias("shift"), "item_words", here)
-
-    slots = F.filter(F.arrays_zip("item_words", "doc_words"), lambda s: s["item_words"].rlike(SLOT))
-    passages = (
-        matches.select("doc_id", "item_id", "shift", "at", "size", slots.alias("slots"))
-        .groupBy("doc_id", "item_id", "shift")
-        .agg(F.min("at").alias("first"), F.max(F.col("at") + F.col("size")).alias("end"),
-             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+        found = found.select("doc_id", "size", "at", "hash", here.alias("doc_words")).join(templates, ["hash", "size"])
+    key = F.when(F.col("exact"), F.xxhash64("doc_words")).otherwise(F.col("hash"))
+    matches = found.withColumn("key", key).join(own, ["key", "size", "exact"])
+    changed = F.col("item_words") != F.col("doc_words")
+    matches = matches.where(~(F.col("exact") & changed))
+
+    places = F.sequence(F.col("at"), F.col("at") + F.col("size") - 1).alias("place")
+    slots = F.filter(F.arrays_zip(places, "item_words", "doc_words"), lambda s: s["item_words"].rlike(SLOT))
+    matches = matches.select(
+        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), changed.alias("changed"),
+        F.col("at").alias("first"), (F.col("at") + F.col("size")).alias("end"), F.when(changed, slots).alias("slots"),
     )
-    pairs = F.size("slots")
-    one_to_one = (F.size(F.array_distinct("slots.item_words")) == pairs) & (F.size(F.array_distinct("slots.doc_words")) == pairs)
-    return passages.where(one_to_one).select(
-        "doc_id", "item_id", F.col("first").alias("first_word"), (F.col("end") - F.col("first")).alias("n_words"),
-        F.exists("slots", lambda s: s["item_words"] != s["doc_words"]).alias("changed"),
+    same = ["doc_id", "item_id", "shift"]
+    runs = _joined_up(matches, [*same, "changed"]).groupBy(*same, "changed", "run").agg(
+        F.min("first").alias("first"), F.max("end").alias("end"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
+    pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(s["item_words"], s["doc_words"])))
+    runs = runs.withColumn("pairs", pairs)
+    one_to_one = (F.size(F.array_distinct("pairs.item_words")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.doc_words")) == F.size("pairs"))
+    runs = runs.where(~F.col("changed") | one_to_one).select(*same, "changed", "first", "end")
+    return _joined_up(runs, same).groupBy(*same, "run").agg(
+        F.min("first").alias("first_word"), (F.max("end") - F.min("first")).alias("n_words"),
+        F.max("changed").alias("changed"),
+    ).select("doc_id", "item_id", "first_word", "n_words", "changed")
+
+
+def _joined_up(spans: DataFrame, key: list[str]) -> DataFrame:
+    """``spans`` (``first``, and ``end`` behind the last word) with a ``run`` that those which touch or overlap share."""
+    order = Window.partitionBy(*key).orderBy("first", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first") <= before, 0).otherwise(1)
+    return spans.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order)).drop("starts")
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, literals: int = 5) -> DataFrame:
+    """``(doc_id, item_id, first_word, n_words, changed)`` for each benchmark passage in a document.
+
+    ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``.  A
+    passage is ``window`` or more template words in a row, or a whole item that
+    is shorter but has at least ``literals`` words.  Windows in which a slot
+    holds another value than the item's need ``literals`` words outside slots;
+    ``changed`` tells that the passage has such windows.  Null and empty texts
+    match nothing, a null id is a value like any other, rows that repeat an id
+    count as one, and extra columns are ignored.
+    """
+    return _passages(docs, benchmark, window, literals)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, literals: int = 5) -> DataFrame:
     """The rows and columns of ``docs`` without any benchmark passage."""
-    found = contaminated(docs, benchmark, window, literals).select(F.col("doc_id").alias("_found_id")).distinct()
+    found = _passages(docs, benchmark, window, literals).select(F.col("doc_id").alias("_found_id")).distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_found_id"]), "left_anti")

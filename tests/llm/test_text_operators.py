@@ -62,17 +62,27 @@ def test_benchmark_questions_with_other_values(spark, documents):
     rows = [
         (1, f"{PROSE}. {item}? {PROSE}"),
         (2, item.replace("Anna", "Maria").replace("12", "40").replace(" 3 ", " 7 ")),
-        (3, item.replace("Anna", "Maria", 1).replace("12", "40").replace(" 3 ", " 40 ")),  # one value now fills two slots
+        (3, item.replace("Anna", "Maria", 1).replace("12", "40").replace(" 3 ", " 40 ")),  # nine words in a row are still the item's
         (4, PROSE), (5, None), (6, ""),
+        (7, item.replace("Anna", "Maria").replace("12", "40").replace(" 3 ", " 40 ")),  # one value now fills two slots
     ]
     docs = documents(rows, clash="item_id words hash size at")
     found = {r["doc_id"]: (r["item_id"], r["changed"]) for r in decontaminate.contaminated(docs, benchmark).collect()}
-    assert found == {1: (1, False), 2: (1, True)}
+    assert found == {1: (1, False), 2: (1, True), 3: (1, False)}
     left = decontaminate.drop_contaminated(docs, benchmark)
-    assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [3, 4, 5, 6]
+    assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [4, 5, 6, 7]
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copied_words_count_beside_conflicting_values(spark, documents):
+    fruit, short = f"Tom buys 3 apples and 5 pears. {PROSE}", "Convert 12 km 300 m to yards"
+    benchmark = spark.createDataFrame([(1, fruit), (2, short)], "item_id long, text string")
+    docs = documents([(1, fruit.replace("3", "4").replace("5", "4")), (2, f"{PROSE[:20]}: {short}"), (3, short.replace("12", "15"))])
+    found = {(r["doc_id"], r["item_id"], r["n_words"]) for r in decontaminate.contaminated(docs, benchmark).collect()}
+    assert {(d, i) for d, i, _ in found} == {(1, 1), (2, 2)} and (2, 2, 7) in found
+    assert [r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [3]
+
+
 def test_url_verdicts_reach_aliases(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block")], "host string, path string, verdict string")
     rows = [
