@@ -7,18 +7,24 @@ the threshold, and that shows early: in each template the heaviest words are
 lines and sentences with a leading word are turned into vectors.
 
 A file named like a licence file (``LICENSE``, ``COPYING.txt`` ...) is compared
-as a whole too, and speaks for its directory.  Files without a notice take the
+as a whole too, also with full licence texts, and speaks for its directory.
+Reserved rights count as a notice, so such a file inherits no open licence; many
+open licences hold that line as well, and then they decide.  Files without a notice take the
 licence of the nearest directory above them that has one.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.session import saved
 
-#: Usual wordings of licence notices: (SPDX identifier, notice).
+RESERVED = "LicenseRef-All-Rights-Reserved"
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+#: Usual wordings and standard headers of licences: (SPDX identifier, notice).
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
@@ -31,14 +37,31 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("GPL-2.0", "This program is free software; " + _GNU.format("General Public License", "2")),
+    ("GPL-3.0", "This program is free software: " + _GNU.format("General Public License", "3")),
+    ("AGPL-3.0", "This program is free software: " + _GNU.format("Affero General Public License", "3")),
+    ("LGPL-2.1", "This library is free software; " + _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", "This library is free software: " + _GNU.format("Lesser General Public License", "3")),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    (RESERVED, "All rights reserved."),
 ]
+#: Their notices also stand in other licences, so they hold only where no other is found; the last one least.
+LAST = ["BSD-2-Clause", RESERVED]
+#: Full texts, one file per SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+#: Templates of more words are full texts, which only whole licence files are compared with.
+NOTICE_WORDS = 80
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 SENTENCE_END = r"(?<=[.!?])\s+"
 
 
 def notices(spark: SparkSession) -> DataFrame:
     """The built-in templates as ``(license, text)``."""
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    texts = [(f.stem, f.read_text(encoding="utf-8")) for f in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(NOTICES + texts, "license string, text string")
 
 
 def words(text: Column) -> Column:
@@ -49,8 +72,8 @@ def words(text: Column) -> Column:
 def term_weights(files: DataFrame, templates: DataFrame) -> DataFrame:
     """``(word, idf)`` of every template word, counted over all ``files``; one row with a null word for any other."""
     vocabulary = templates.select(F.explode(words(F.col("text"))).alias("word")).distinct()
-    known = [r["word"] for r in vocabulary.collect()]  # the templates' words, a few hundred
-    present = F.array_intersect(words(F.col("text")), F.array(*[F.lit(w) for w in known]).cast("array<string>"))
+    known = [r["word"] for r in vocabulary.collect()]  # the templates' words, a few thousand at most
+    present = F.array_intersect(words(F.col("text")), F.split(F.lit(" ".join(known)), " "))
     seen = files.select(F.explode(F.concat(present, F.array(F.lit(None).cast("string")))).alias("word"))
     counts = seen.groupBy("word").count()
     total = counts.where("word is null").select(F.col("count").alias("total"))
@@ -74,14 +97,39 @@ def _vectors(passages: DataFrame, key: list[str], idf: DataFrame) -> DataFrame:
     return norms.select(*key, "norm2", F.inline("terms"))
 
 
-def own_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.75) -> DataFrame:
-    """``(path, license, score)`` of the files with a notice: their best match of at least ``threshold``."""
-    idf = saved(term_weights(files, templates), "license-scan")
-    numbered = templates.where("text is not null").select("license", "text").distinct().withColumn("template", F.xxhash64("license", "text"))
-    postings = saved(
-        _vectors(numbered, ["template", "license"], idf).withColumnsRenamed({"weight": "t_weight", "norm2": "t_norm2"}), "license-scan"
+def _postings(templates: DataFrame, idf: DataFrame) -> DataFrame:
+    """The templates' vectors, one row per word."""
+    numbered = templates.withColumn("template", F.xxhash64("license", "text"))
+    found = _vectors(numbered, ["template", "license"], idf).withColumnsRenamed({"weight": "t_weight", "norm2": "t_norm2"})
+    return saved(found, "license-scan")
+
+
+def _matches(passages: DataFrame, postings: DataFrame, idf: DataFrame, threshold: float) -> DataFrame:
+    """``(path, license, score)`` of each passage and template that are similar enough."""
+    return (
+        _vectors(passages, ["path", "passage"], idf).join(F.broadcast(postings), "word")
+        .groupBy("path", "passage", "norm2", "template", "license", "t_norm2")
+        .agg(F.sum(F.col("weight") * F.col("t_weight")).alias("dot"))
+        .withColumn("score", F.least(F.lit(1.0), F.col("dot") / F.sqrt(F.col("norm2") * F.col("t_norm2"))))
+        .where(F.col("score") >= threshold).select("path", "license", "score")
     )
 
+
+def own_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """``(path, license, score)`` of the files with a notice: their best match of at least ``threshold``.
+
+    A full text that a licence file matches as a whole comes before any notice in it.
+    """
+    templates = templates.where("text is not null").select("license", "text").distinct()
+    long = F.size(words(F.col("text"))) > NOTICE_WORDS
+    texts, templates = templates.where(long), templates.where(~long)
+    named = files.where(F.col("path").rlike(LICENSE_FILE) & F.col("text").isNotNull()).select("path", F.xxhash64("text").alias("passage"), "text")
+    named = saved(named, "license-scan")
+    text_idf = saved(term_weights(named, texts), "license-scan")
+    whole = _matches(named, _postings(texts, text_idf), text_idf, threshold)
+
+    idf = saved(term_weights(files, templates), "license-scan")
+    postings = _postings(templates, idf)
     heavier = Window.partitionBy("template").orderBy(F.desc("t_weight"), "word").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     rest = F.sum(F.col("t_weight") * F.col("t_weight")).over(heavier)
     leading = postings.withColumn("rest", rest).where(F.col("rest") >= threshold * threshold * F.col("t_norm2"))
@@ -96,14 +144,10 @@ def own_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.75
     parts = F.concat(F.split("text", r"\R"), F.split("text", SENTENCE_END), F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array()))
     passages = files.where(may_match(F.col("text"))).select("path", F.explode(F.array_distinct(F.filter(parts, may_match))).alias("text"))
     passages = passages.select("path", F.xxhash64("text").alias("passage"), "text")
-    scored = (
-        _vectors(passages, ["path", "passage"], idf).join(F.broadcast(postings), "word")
-        .groupBy("path", "passage", "norm2", "template", "license", "t_norm2")
-        .agg(F.sum(F.col("weight") * F.col("t_weight")).alias("dot"))
-        .withColumn("score", F.least(F.lit(1.0), F.col("dot") / F.sqrt(F.col("norm2") * F.col("t_norm2"))))
-        .where(F.col("score") >= threshold)
-    )
-    best = F.min(F.struct((-F.round("score", 9)).alias("order"), "license", "score"))
+    last = F.coalesce(F.array_position(F.array(*map(F.lit, LAST)), F.col("license")), F.lit(0)).cast("int")
+    scored = _matches(passages, postings, idf, threshold).withColumn("place", last)
+    scored = scored.unionByName(whole.withColumn("place", F.lit(-1)))
+    best = F.min(F.struct("place", (-F.round("score", 9)).alias("order"), "license", "score"))
     return scored.groupBy("path").agg(best.alias("best")).select("path", "best.license", "best.score")
 
 

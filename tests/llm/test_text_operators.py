@@ -129,3 +129,20 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert asked == {"a": (1, None), "b": (0, None), "c": (0, "missing argument query"), "d": circle, "e": circle, "f": (0, "arguments are not JSON")}
     assert len(rows) == 2 + 2 * 6
     assert '{"content":"Find it","role":"user"}' in {r["json"] for r in rows}
+def test_reserved_rights_and_full_license_texts(spark):
+    bsd, gpl = ((license_scan.TEXTS / f"{name}.txt").read_text() for name in ("BSD-3-Clause", "GPL-2.0"))
+    head = "Copyright (c) 2020, The Harbour Authors.\nAll rights reserved.\n\n"
+    rows = [
+        ("a/LICENSE", "Released under the MIT License."), ("a/own.txt", f"{PROSE}.\nAll rights reserved."), ("a/x.txt", PROSE),
+        ("b/LICENSE", head + bsd.replace("the copyright holder nor", "Harbour nor")), ("b/x.txt", PROSE), ("c/COPYING", gpl),
+        ("d/code.py", "# " + (head + bsd).replace("\n", "\n# ") + "\nprint(1)"),
+        ("e/LICENSE", head + (license_scan.TEXTS / "BSD-2-Clause.txt").read_text()),
+    ]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r["path"]: r["license"] for r in license_scan.scan_licenses(files, license_scan.notices(spark)).collect()}
+    assert found == {
+        "a/LICENSE": "MIT", "a/own.txt": license_scan.RESERVED, "a/x.txt": "MIT", "b/LICENSE": "BSD-3-Clause", "b/x.txt": "BSD-3-Clause",
+        "c/COPYING": "GPL-2.0", "d/code.py": "BSD-3-Clause", "e/LICENSE": "BSD-2-Clause",
+    }
+
+
