@@ -4,7 +4,8 @@ A rule names a host and the start of a path; it fits the host, its subdomains
 and every path that begins so, and the longest fitting rule decides.  A page
 that no rule fits takes the decision of its aliases: URLs are linked to where
 they redirect and to the address they call canonical, and each connected
-component shares its fate.  One explicit allow in a component outweighs any
+component shares its fate.  Spellings of one address meet in its shortened form,
+which only links them: rules judge addresses as they were written.  One explicit allow in a component outweighs any
 number of blocks; a component without a rule is allowed.
 """
 
@@ -47,22 +48,47 @@ def plain_url(url: Column) -> Column:
     return F.concat(F.lit("https://"), F.regexp_replace(host, r"^www\.", ""), path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
-def alias_links(pages: DataFrame) -> DataFrame:
-    """``(src, dst)`` from each URL to its conventional, canonical and refresh address.
+def full_url(to: Column, page: Column) -> Column:
+    """The address that the link ``to`` on ``page`` leads to; null if it is none of a page."""
+    scheme = F.regexp_extract(page, r"^[^:/?#]+:", 0)
+    site = F.regexp_extract(page, r"^[^:/?#]+://[^/?#]*", 0)
+    path = F.regexp_extract(page, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
+    folder = F.concat(site, F.coalesce(F.nullif(F.regexp_extract(path, "^.*/", 0), F.lit("")), F.lit("/")))
+    full = (
+        F.when(to == "", None)
+        .when(to.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(to.contains("://"), to))
+        .when(to.startswith("//"), F.concat(scheme, to))
+        .when(to.startswith("/"), F.concat(site, to))
+        .when(to.startswith("?"), F.concat(site, path, to))
+        .when(to.startswith("#"), page)
+        .otherwise(F.concat(folder, to))
+    )
+    return F.when(full.rlike(r"^[^?#]*/\.\.?(?:[/?#]|$)"), _without_dots(full)).otherwise(full)
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path taken."""
+    parts = r"^([^:/?#]+://[^/?#]*)/?([^?#]*)(.*)$"
+    steps = F.split(F.regexp_replace(F.regexp_extract(url, parts, 2), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+
+    def take(taken: Column, step: Column) -> Column:
+        up = F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(0)))
+        return F.when(step == ".", taken).when(step == "..", up).otherwise(F.concat(taken, F.array(step)))
+
+    path = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), take), "/")
+    return F.concat(F.regexp_extract(url, parts, 1), F.lit("/"), path, F.regexp_extract(url, parts, 3))
+
+
+def declared_links(pages: DataFrame) -> DataFrame:
+    """``(src, dst)`` from each page's URL to its canonical and refresh address, and to itself.
 
-    The latter two are read from the page's ``html``: ``<link rel="canonical">``
-    and ``<meta http-equiv="refresh">``.  Addresses that start with ``/`` are on
-    the page's own host; other relative ones are ignored.
+    The former two are read from the page's ``html``: ``<link rel="canonical">``
+    and ``<meta http-equiv="refresh">``.  Relative ones start from the page's URL.
     """
     canonical = F.regexp_extract("html", r"""(?is)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract("html", r"""(?is)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""", 1)
-    site = F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*", 0)
-    declared = F.array(canonical, refresh)
-    full = F.transform(declared, lambda a: F.when(a.startswith("/") & ~a.startswith("//"), F.concat(site, a)).when(a.contains("://"), a))
-    links = pages.where(F.instr("url", "://") > 0).select("url", F.explode(full).alias("to"))
-    plain = pages.where(F.instr("url", "://") > 0).select(F.col("url").alias("src"), plain_url(F.col("url")).alias("dst"))
-    links = links.where("to is not null")
-    return plain.unionByName(links.select(F.col("url").alias("src"), plain_url(F.col("to")).alias("dst")))
+    named = pages.select("url", F.explode(F.array(canonical, refresh, F.lit("#"))).alias("to")).where("to != ''")
+    return named.select(F.col("url").alias("src"), full_url(F.col("to"), F.col("url")).alias("dst"))
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -91,14 +117,15 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     Repeated rows are judged alike, extra columns are ignored, and an empty
     table gives no rows.
     """
-    links = alias_links(pages)
+    links = declared_links(pages)
     if redirects is not None:
-        links = links.unionByName(redirects.select("src", plain_url(F.col("dst")).alias("dst")))
-    links = saved(links.distinct(), "url-filter")
-    urls = links.select(F.explode(F.array("src", "dst")).alias("url")).distinct()
+        links = links.unionByName(redirects.select("src", "dst"))
+    links = saved(links.where((F.instr("src", "://") > 0) & (F.instr("dst", "://") > 0)).distinct(), "url-filter")
+    urls = saved(links.select(F.explode(F.array("src", "dst")).alias("url")).distinct(), "url-filter")
+    spellings = urls.select(F.col("url").alias("src"), plain_url(F.col("url")).alias("dst"))
     direct = saved(fitting_rules(urls, rules), "url-filter")
 
-    groups = connected_components(links).withColumnRenamed("id", "url")
+    groups = connected_components(links.unionByName(spellings)).withColumnRenamed("id", "url")
     shared = (
         groups.join(direct, "url").groupBy("component")
         .agg(F.min("verdict").alias("shared"))  # allow comes before block

@@ -108,6 +108,23 @@ def test_licenses_come_from_notices_and_folders(spark):
     assert found == {
         "a/LICENSE": ("MIT", "notice", "a/LICENSE"), "a/b/c/x.txt": ("MIT", "directory", "a/LICENSE"),
         "a/y.txt": ("Apache-2.0", "notice", "a/y.txt"), "other/z.txt": (None, None, None), "other/none.txt": (None, None, None),
+def test_url_rules_fit_the_targets_themselves(spark):
+    rules = spark.createDataFrame(
+        [("x.com", "/de/", "block"), ("org", "/", "allow"), ("example.org", "/es/", "block"), ("www.y.com", "/", "block"), ("bad.com", "/", "block")],
+        "host string, path string, verdict string",
+    )
+    targets = {
+        1: "https://x.com/de/", 2: "https://example.org/es/", 3: "http://www.y.com/a", 4: "//x.com/de/b", 5: "../de/c?x=1#top",
+        6: "http://b.net/y", 7: "mailto:x@bad.com", 8: "//x.com/fr/../de/d",
+    }
+    rows = [(i, f"http://x.com/fr/{i}" if i == 5 else f"http://m{i}.net/p", f'<link rel="canonical" href="{to}">') for i, to in targets.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    hops = [("http://b.net/y", "http://www.c.net/z/"), ("http://c.net/z", "http://bad.com/"), (None, "http://bad.com/"), ("no address", "http://bad.com/")]
+    redirects = spark.createDataFrame(hops, "src string, dst string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge(pages, rules, redirects).collect()}
+    assert found == {i: "allow" if i == 7 else "block" for i in targets}
+
+
     }
 
 
