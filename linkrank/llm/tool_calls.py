@@ -9,6 +9,9 @@ A call uses an earlier result by naming it, as in ``{"page": "$call_7"}``.  What
 an earlier turn returned is there already, so only calls of one turn need
 ordering, in rounds: each settles the calls whose needs are met.  The number of
 rounds is the longest chain within a turn, and only unsettled calls take part.
+
+Identifiers may start again in every turn.  A result then belongs to the latest
+call of its name, and a call that names one means that of its own turn, if any.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import json
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.session import saved
@@ -74,39 +77,46 @@ def checked_call(call_id: str | None, tool: str | None, arguments: str | None, s
 
 
 def linked_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """``calls`` with their ``result`` and with ``answered``, one row per ``(conv_id, call_id)``.
+    """Distinct calls (``part`` 1) and the distinct results that belong to one (``part`` 2).
 
-    Of repeated calls the first by turn holds, then the smallest; likewise of results.
+    Both have ``conv_id, at, call_id``, where ``at`` wraps the call's turn, so that
+    a null turn equals another; ``n_calls`` and ``n_results`` count what shares these.
+    A result belongs to the latest call of its name up to its own turn, else to the first.
     """
-    first = calls.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "tool", "arguments")).alias("call"))
-    answers = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
-    return first.join(answers, ["conv_id", "call_id"], "left").select(
-        "conv_id", "call_id", "call.*", F.col("answer.content").alias("result"), F.col("answer").isNotNull().alias("answered")
-    )
-
-
-def ordered_calls(calls: DataFrame) -> DataFrame:
-    """``calls`` with ``level`` and ``unmet``.
-
-    ``level`` is 0 for calls that use no result of their own turn, else one above
-    the highest they use; it is null for calls in a circle or behind one.
-    ``unmet`` tells that a call uses a result of a later turn or of no call.
+    nothing, at = F.lit(None).cast("string"), F.struct("turn").alias("at")
+    asked = calls.select("conv_id", "call_id", at, F.lit(1).alias("part"), "tool", "arguments", nothing.alias("content"))
+    given = results.select("conv_id", "call_id", at, F.lit(2).alias("part"), nothing.alias("tool"), nothing.alias("arguments"), "content")
+    same = Window.partitionBy("conv_id", "call_id")
+    call_at = F.when(F.col("part") == 1, F.col("at"))
+    owner = F.coalesce(F.last(call_at, ignorenulls=True).over(same.orderBy("at", "part")), F.min(call_at).over(same))
+    rows = asked.unionByName(given).withColumn("owner", owner).where("owner is not null").drop("at").withColumnRenamed("owner", "at").distinct()
+    group = Window.partitionBy("conv_id", "call_id", "at")
+    return rows.withColumns({f"n_{name}": F.count(F.when(F.col("part") == part, 1)).over(group) for name, part in (("calls", 1), ("results", 2))})
+
+
+def call_levels(calls: DataFrame) -> DataFrame:
+    """``(conv_id, at, call_id, waits, level, unmet)`` of the calls that use results.
+
+    ``level`` is one above the highest level of its own turn that a call
+    ``waits`` for, and null for calls in a circle or behind one.  ``unmet``
+    tells that a call uses a result of a later turn or of no call.
     """
-    key = ["conv_id", "call_id"]
+    key = ["conv_id", "at", "call_id"]
     named = F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))
-    places = calls.select("conv_id", F.col("call_id").alias("needed"), F.col("turn").alias("needed_turn"))
-    needs = saved(
-        calls.select(*key, "turn", F.explode(named).alias("needed")).join(places, ["conv_id", "needed"], "left"), "tool-calls"
-    )
-    unmet = needs.where("needed_turn is null or needed_turn > turn").select(*key).distinct().withColumn("unmet", F.lit(True))
-    waiting = needs.where("needed_turn = turn").select(*key, "needed")
+    places = calls.select("conv_id", "at", F.col("call_id").alias("needed")).distinct()
+    first = places.groupBy("conv_id", "needed").agg(F.min("at").alias("first_at"))
+    needs = calls.select(*key, F.explode(named).alias("needed")).distinct()
+    needs = needs.join(first, ["conv_id", "needed"], "left").join(places.withColumn("here", F.lit(True)), ["conv_id", "at", "needed"], "left")
+    earlier = F.coalesce(F.col("first_at") < F.col("at"), F.lit(False))
+    own_turn = F.col("here").isNotNull() & ~((F.col("needed") == F.col("call_id")) & earlier)  # its own name means an earlier call
+    needs = saved(needs.select(*key, "needed", own_turn.alias("own_turn"), (~own_turn & ~earlier).alias("unmet")), "tool-calls")
+    waiting = needs.where("own_turn").select(*key, "needed")
     levels = waiting.select(*key, F.lit(0).alias("level")).limit(0)
     callers, level = saved(waiting.select(*key).distinct(), "tool-calls"), 1
-    everyone = callers
     while not callers.isEmpty():
         blocked = saved(
             waiting.join(callers, key, "left_semi")
-            .join(callers.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi")
+            .join(callers.select("conv_id", "at", F.col("call_id").alias("needed")), ["conv_id", "at", "needed"], "left_semi")
             .select(*key).distinct(),
             "tool-calls",
         )
@@ -114,12 +124,8 @@ def ordered_calls(calls: DataFrame) -> DataFrame:
         if settled.isEmpty():  # only circles are left
             break
         levels, callers, level = levels.unionByName(settled), blocked, level + 1
-    levels = everyone.join(levels, key, "left").withColumn("waits", F.lit(True))
-    return (
-        calls.join(levels, key, "left").join(unmet, key, "left")
-        .withColumn("level", F.when(F.col("waits"), F.col("level")).otherwise(0))
-        .withColumn("unmet", F.coalesce("unmet", F.lit(False))).drop("waits")
-    )
+    users = needs.groupBy(*key).agg(F.max("own_turn").alias("waits"), F.max("unmet").alias("unmet"))
+    return users.join(levels, key, "left")
 
 
 def chat_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -130,8 +136,10 @@ def chat_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, sch
     and ``schemas`` (``tool, schema``, a JSON schema of the arguments).
 
     A conversation reads in the order of ``turn, level, call_id, part``: part 0 is
-    the turn's own text, 1 a call and 2 its result.  ``problem`` names the first
-    thing wrong with a call: its arguments, what it needs, or a missing result.
+    the turn's own text, 1 a call and 2 its result.  Calls that agree in turn,
+    identifier, tool and arguments are one.  ``problem`` names the first thing
+    wrong with a call: an identifier that other calls of the turn have too or that
+    has several results, its arguments, what it needs, or a missing result.
     Results of no known call are left out.  Null texts become empty, rows with a
     null ``conv_id`` or ``call_id`` where one is needed are ignored, repeated
     messages are one, extra columns are ignored, empty tables give no rows.
@@ -150,20 +158,25 @@ def chat_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, sch
         )
 
     known = calls.where("conv_id is not null and call_id is not null")
-    linked = ordered_calls(saved(linked_calls(known, results), "tool-calls"))
+    linked = saved(linked_calls(known, results), "tool-calls")
+    levels = call_levels(linked.where("part = 1"))
+    level = F.when(F.col("waits"), F.col("level")).otherwise(0)
+    linked = linked.join(levels, ["conv_id", "at", "call_id"], "left").withColumns({"level": level, "turn": F.col("at.turn")})
     rules = schemas.where("tool is not null").groupBy("tool").agg(F.min("schema").alias("schema"))
-    checked = linked.join(rules, "tool", "left").withColumn("made", call_message("call_id", "tool", "arguments", "schema"))
+    checked = linked.where("part = 1").join(rules, "tool", "left").withColumn("made", call_message("call_id", "tool", "arguments", "schema"))
     problem = F.coalesce(
+        F.when(F.col("n_calls") > 1, "identifier names several calls"),
+        F.when(F.col("n_results") > 1, "identifier has several results"),
         "made.problem",
         F.when(F.col("level").isNull(), "calls use each other's results"),
         F.when(F.col("unmet"), "uses a result that isn't there yet"),
-        F.when(~F.col("answered"), "no result"),
+        F.when(F.col("n_results") == 0, "no result"),
     )
     nothing = F.lit(None).cast("string")
     order = ["conv_id", "turn", "level", "call_id"]
     asked = checked.select(*order, F.lit(1).alias("part"), "made.json", problem.alias("problem"))
-    answered = linked.where("answered").select(
-        *order, F.lit(2).alias("part"), plain_message(F.lit("tool"), "result", "call_id").alias("json"), nothing.alias("problem")
+    answered = linked.where("part = 2").select(
+        *order, F.lit(2).alias("part"), plain_message(F.lit("tool"), "content", "call_id").alias("json"), nothing.alias("problem")
     )
     said = messages.where("conv_id is not null").select("conv_id", "turn", "role", "text").distinct().select(
         "conv_id", "turn", F.lit(-1).alias("level"), nothing.alias("call_id"), F.lit(0).alias("part"),

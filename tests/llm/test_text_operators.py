@@ -1,3 +1,4 @@
+import json
 import os
 
 import numpy as np
@@ -163,3 +164,20 @@ def test_reserved_rights_and_full_license_texts(spark):
     }
 
 
+def test_identifiers_that_start_again_keep_every_call(spark):
+    # made up: both turns name their call "call_0"; the third turn gives one name to two calls
+    messages = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    calls = spark.createDataFrame([
+        (1, 1, "call_0", "open", '{"page": "x"}'), (1, 1, "call_0", "open", '{"page": "x"}'), (1, 3, "call_0", "open", '{"page": "$call_0"}'),
+        (1, 5, "call_0", "open", '{"page": "y"}'), (1, 5, "call_0", "open", '{"page": "z"}'), (1, None, "n", "open", '{"page": "x"}'),
+    ], "conv_id long, turn int, call_id string, tool string, arguments string")
+    results = spark.createDataFrame(
+        [(1, 2, "call_0", "first"), (1, 3, "call_0", "second"), (1, 5, "call_0", "y"), (1, 5, "call_0", "z"), (1, None, "n", "none")],
+        "conv_id long, turn int, call_id string, content string",
+    )
+    schemas = spark.createDataFrame([("open", '{"properties": {"page": {"type": "string"}}}')], "tool string, schema string")
+    rows = tool_calls.chat_messages(messages, calls, results, schemas).collect()
+    unclear = "identifier names several calls"
+    assert sorted(((r["turn"] or 0), r["problem"]) for r in rows if r["part"] == 1) == [(0, None), (1, None), (3, None), (5, unclear), (5, unclear)]
+    said = sorted(((r["turn"] or 0), json.loads(r["json"])["content"]) for r in rows if r["part"] == 2)
+    assert said == [(0, "none"), (1, "first"), (3, "second"), (5, "y"), (5, "z")]
