@@ -10,6 +10,9 @@ words outside slots, and if the values correspond one to one over the run of
 such windows: wherever the item repeats a value, the document repeats its own,
 and where the item's differ, so do the document's.
 
+Stock phrases ("She was born in <name> on <number> <name>") pass that test too.
+A document is dropped for changed passages only if they are long, or most of an item.
+
 A name is a capitalised word inside a sentence, a number any word with a digit,
 a unit one of ``UNITS`` after a number.
 """
@@ -32,6 +35,9 @@ SLOT = rf"^[{NAME}{UNIT}]|\p{{Nd}}"
 #: Rows of benchmark windows up to which they are sent to every task (some 40 bytes each).
 BROADCAST_ROWS = 1_000_000
 
+#: Windows after which a changed passage is too long for a stock phrase.
+LONG = 3
+
 
 def marked_words(text: Column) -> Column:
     """The text's words, bare and in lower case, names and units led by their mark."""
@@ -66,7 +72,7 @@ def _windows(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
 
 
 def _passages(docs: DataFrame, benchmark: DataFrame, window: int, literals: int) -> DataFrame:
-    """What ``contaminated`` returns."""
+    """What ``contaminated`` returns, and whether each passage is ``certain`` to come from the item."""
     items = benchmark.select("item_id", "text")
     n_words = F.size(F.split(marked_words(F.col("text")), " "))
     sizes = items.select(F.least(n_words, F.lit(window)).alias("size")).where(F.col("size") >= literals).distinct()
@@ -77,12 +83,12 @@ def _passages(docs: DataFrame, benchmark: DataFrame, window: int, literals: int)
     bare = F.size(F.filter(F.slice("template", F.col("at"), F.col("size")), lambda w: ~w.startswith("<")))
     own = own.select(
         "item_id", F.col("at").alias("item_at"), "size", "hash", here.alias("item_words"),
-        (bare < literals).alias("exact"),
+        (bare < literals).alias("exact"), F.size("template").alias("item_length"),
     )
     # templates of little but slots fit many texts, so windows of these are joined by their words
     key = F.when(F.col("exact"), F.xxhash64("item_words")).otherwise(F.col("hash"))
     templates = own.select("hash", "size", "exact").distinct()
-    own = own.select("item_id", "item_at", "size", "item_words", "exact", key.alias("key"))
+    own = own.select("item_id", "item_at", "size", "item_words", "exact", "item_length", key.alias("key"))
     found = _windows(docs.select("doc_id", "text"), "doc_id", lengths)
     if own.count() <= BROADCAST_ROWS:
         own, templates = F.broadcast(own), F.broadcast(templates)
@@ -97,21 +103,24 @@ def _passages(docs: DataFrame, benchmark: DataFrame, window: int, literals: int)
     places = F.sequence(F.col("at"), F.col("at") + F.col("size") - 1).alias("place")
     slots = F.filter(F.arrays_zip(places, "item_words", "doc_words"), lambda s: s["item_words"].rlike(SLOT))
     matches = matches.select(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), changed.alias("changed"),
+        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_length", changed.alias("changed"),
         F.col("at").alias("first"), (F.col("at") + F.col("size")).alias("end"), F.when(changed, slots).alias("slots"),
     )
-    same = ["doc_id", "item_id", "shift"]
+    same = ["doc_id", "item_id", "shift", "item_length"]
     runs = _joined_up(matches, [*same, "changed"]).groupBy(*same, "changed", "run").agg(
         F.min("first").alias("first"), F.max("end").alias("end"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
     pairs = F.array_distinct(F.transform("slots", lambda s: F.struct(s["item_words"], s["doc_words"])))
     runs = runs.withColumn("pairs", pairs)
     one_to_one = (F.size(F.array_distinct("pairs.item_words")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.doc_words")) == F.size("pairs"))
-    runs = runs.where(~F.col("changed") | one_to_one).select(*same, "changed", "first", "end")
+    length = F.col("end") - F.col("first")
+    outside = length - F.size(F.array_distinct("slots.place"))
+    telling = (outside >= window) & ((length >= LONG * window) | (2 * length >= F.col("item_length")))
+    runs = runs.where(~F.col("changed") | one_to_one).select(*same, "changed", "first", "end", (~F.col("changed") | telling).alias("certain"))
     return _joined_up(runs, same).groupBy(*same, "run").agg(
         F.min("first").alias("first_word"), (F.max("end") - F.min("first")).alias("n_words"),
-        F.max("changed").alias("changed"),
-    ).select("doc_id", "item_id", "first_word", "n_words", "changed")
+        F.max("changed").alias("changed"), F.max("certain").alias("certain"),
+    ).select("doc_id", "item_id", "first_word", "n_words", "changed", "certain")
 
 
 def _joined_up(spans: DataFrame, key: list[str]) -> DataFrame:
@@ -133,10 +142,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, literal
     match nothing, a null id is a value like any other, rows that repeat an id
     count as one, and extra columns are ignored.
     """
-    return _passages(docs, benchmark, window, literals)
+    return _passages(docs, benchmark, window, literals).drop("certain")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, literals: int = 5) -> DataFrame:
-    """The rows and columns of ``docs`` without any benchmark passage."""
-    found = _passages(docs, benchmark, window, literals).select(F.col("doc_id").alias("_found_id")).distinct()
+    """The rows and columns of ``docs`` without benchmark passages.
+
+    Passages with the item's own values always count.  Changed ones count if
+    they have ``window`` words outside slots and are ``LONG`` windows long or
+    half of their item; shorter ones may be stock phrases.
+    """
+    found = _passages(docs, benchmark, window, literals).where("certain").select(F.col("doc_id").alias("_found_id")).distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_found_id"]), "left_anti")

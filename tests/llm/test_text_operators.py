@@ -84,6 +84,15 @@ def test_copied_words_count_beside_conflicting_values(spark, documents):
     assert [r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [3]
 
 
+def test_stock_phrases_with_other_values_drop_nothing(spark, documents):
+    phrase = "She was born in Paris on 4 May"
+    benchmark = spark.createDataFrame([(1, phrase), (2, f"{phrase} and {PROSE}")], "item_id long, text string")
+    other = phrase.replace("Paris", "Madrid").replace("4 May", "7 June")
+    docs = documents([(1, f"{other}. Her father built boats."), (2, f"Nobody knew her. {other}, far from here."), (3, f"{phrase}.")])
+    assert sorted(r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [1, 2]
+    assert {r["doc_id"] for r in decontaminate.contaminated(docs, benchmark).collect()} == {1, 2, 3}
+
+
 def test_url_verdicts_reach_aliases(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block")], "host string, path string, verdict string")
     rows = [
@@ -99,16 +108,6 @@ def test_url_verdicts_reach_aliases(spark):
     assert url_filter.judge(pages.limit(0), rules).count() == 0
 
 
-def test_licenses_come_from_notices_and_folders(spark):
-    rows = [
-        ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", PROSE), ("a/y.txt", f"{PROSE}.\nLicensed under the Apache License, Version 2.0."),
-        ("other/z.txt", PROSE), ("other/none.txt", None), (None, PROSE), ("a/b/c/x.txt", PROSE),
-    ]
-    files = spark.createDataFrame(rows, "path string, text string").withColumn("license", F.lit("own")).withColumn("word", F.lit("own"))
-    found = {r["path"]: (r["license"], r["basis"], r["declared_in"]) for r in license_scan.scan_licenses(files, license_scan.notices(spark)).collect()}
-    assert found == {
-        "a/LICENSE": ("MIT", "notice", "a/LICENSE"), "a/b/c/x.txt": ("MIT", "directory", "a/LICENSE"),
-        "a/y.txt": ("Apache-2.0", "notice", "a/y.txt"), "other/z.txt": (None, None, None), "other/none.txt": (None, None, None),
 def test_url_rules_fit_the_targets_themselves(spark):
     rules = spark.createDataFrame(
         [("x.com", "/de/", "block"), ("org", "/", "allow"), ("example.org", "/es/", "block"), ("www.y.com", "/", "block"), ("bad.com", "/", "block")],
@@ -126,6 +125,33 @@ def test_url_rules_fit_the_targets_themselves(spark):
     assert found == {i: "allow" if i == 7 else "block" for i in targets}
 
 
+def test_licenses_come_from_notices_and_folders(spark):
+    rows = [
+        ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", PROSE), ("a/y.txt", f"{PROSE}.\nLicensed under the Apache License, Version 2.0."),
+        ("other/z.txt", PROSE), ("other/none.txt", None), (None, PROSE), ("a/b/c/x.txt", PROSE),
+    ]
+    files = spark.createDataFrame(rows, "path string, text string").withColumn("license", F.lit("own")).withColumn("word", F.lit("own"))
+    found = {r["path"]: (r["license"], r["basis"], r["declared_in"]) for r in license_scan.scan_licenses(files, license_scan.notices(spark)).collect()}
+    assert found == {
+        "a/LICENSE": ("MIT", "notice", "a/LICENSE"), "a/b/c/x.txt": ("MIT", "directory", "a/LICENSE"),
+        "a/y.txt": ("Apache-2.0", "notice", "a/y.txt"), "other/z.txt": (None, None, None), "other/none.txt": (None, None, None),
+    }
+
+
+def test_reserved_rights_and_full_license_texts(spark):
+    bsd, gpl = ((license_scan.TEXTS / f"{name}.txt").read_text() for name in ("BSD-3-Clause", "GPL-2.0"))
+    head = "Copyright (c) 2020, The Harbour Authors.\nAll rights reserved.\n\n"
+    rows = [
+        ("a/LICENSE", "Released under the MIT License."), ("a/own.txt", f"{PROSE}.\nAll rights reserved."), ("a/x.txt", PROSE),
+        ("b/LICENSE", head + bsd.replace("the copyright holder nor", "Harbour nor")), ("b/x.txt", PROSE), ("c/COPYING", gpl),
+        ("d/code.py", "# " + (head + bsd).replace("\n", "\n# ") + "\nprint(1)"),
+        ("e/LICENSE", head + (license_scan.TEXTS / "BSD-2-Clause.txt").read_text()),
+    ]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r["path"]: r["license"] for r in license_scan.scan_licenses(files, license_scan.notices(spark)).collect()}
+    assert found == {
+        "a/LICENSE": "MIT", "a/own.txt": license_scan.RESERVED, "a/x.txt": "MIT", "b/LICENSE": "BSD-3-Clause", "b/x.txt": "BSD-3-Clause",
+        "c/COPYING": "GPL-2.0", "d/code.py": "BSD-3-Clause", "e/LICENSE": "BSD-2-Clause",
     }
 
 
@@ -147,21 +173,6 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert asked == {"a": (1, None), "b": (0, None), "c": (0, "missing argument query"), "d": circle, "e": circle, "f": (0, "arguments are not JSON")}
     assert len(rows) == 2 + 2 * 6
     assert '{"content":"Find it","role":"user"}' in {r["json"] for r in rows}
-def test_reserved_rights_and_full_license_texts(spark):
-    bsd, gpl = ((license_scan.TEXTS / f"{name}.txt").read_text() for name in ("BSD-3-Clause", "GPL-2.0"))
-    head = "Copyright (c) 2020, The Harbour Authors.\nAll rights reserved.\n\n"
-    rows = [
-        ("a/LICENSE", "Released under the MIT License."), ("a/own.txt", f"{PROSE}.\nAll rights reserved."), ("a/x.txt", PROSE),
-        ("b/LICENSE", head + bsd.replace("the copyright holder nor", "Harbour nor")), ("b/x.txt", PROSE), ("c/COPYING", gpl),
-        ("d/code.py", "# " + (head + bsd).replace("\n", "\n# ") + "\nprint(1)"),
-        ("e/LICENSE", head + (license_scan.TEXTS / "BSD-2-Clause.txt").read_text()),
-    ]
-    files = spark.createDataFrame(rows, "path string, text string")
-    found = {r["path"]: r["license"] for r in license_scan.scan_licenses(files, license_scan.notices(spark)).collect()}
-    assert found == {
-        "a/LICENSE": "MIT", "a/own.txt": license_scan.RESERVED, "a/x.txt": "MIT", "b/LICENSE": "BSD-3-Clause", "b/x.txt": "BSD-3-Clause",
-        "c/COPYING": "GPL-2.0", "d/code.py": "BSD-3-Clause", "e/LICENSE": "BSD-2-Clause",
-    }
 
 
 def test_identifiers_that_start_again_keep_every_call(spark):
