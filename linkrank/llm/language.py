@@ -186,6 +186,12 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The rows and columns of ``docs`` whose text is in some language of its labels."""
-    named = identify(docs, train_on(docs))
+    """The rows and columns of ``docs`` whose text is in some language.
+
+    Without any label there are no languages to tell apart, and every text with a letter stays.
+    """
+    network = train_on(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify(docs, network)
     return named.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -13,3 +15,11 @@ def test_stages_take_effect(spark, documents, scratch):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, scratch)
     assert {r["doc_id"] for r in packed.collect()} == {2, 4}
+
+
+def test_documents_without_labels_stay(spark, documents, scratch):
+    docs = documents([(1, "plain text about a walk"), (2, "1 2 3"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert [r["doc_id"] for r in packed] == [1]
