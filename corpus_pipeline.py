@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer_file(), capacity=2048)
+    return packing.pack_documents(docs, tokenizer_file(), capacity=2048, with_ids=True)
 
 
 STAGES = [
