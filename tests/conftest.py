@@ -30,13 +30,3 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def edge_df(spark, text):
-    """Edges from a compact spec: 'ab bc' is a->b, b->c."""
-    rows = [(pair[0], pair[1]) for pair in text.split()]
-    return spark.createDataFrame(rows, "src STRING, dst STRING")
-
-
-def ranks_of(df):
-    return {r["id"]: r["rank"] for r in df.collect()}

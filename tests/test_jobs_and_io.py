@@ -14,7 +14,7 @@ from linkrank.plans import ingest, jobs
 from linkrank.sources.dumps import scan_text_dump, scan_text_dump_with_file
 from linkrank.sources.sinks import publish_table, read_published, read_single_csv, write_single_csv, write_version
 
-from conftest import edge_df, ranks_of
+from small_graphs import edge_df, ranks_of
 
 T = dt.datetime(2026, 3, 1)
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING, loaded_at TIMESTAMP"

@@ -9,7 +9,7 @@ from linkrank.operators.lines import extract_edges_scrub
 from linkrank.session import new_run_dir
 from linkrank.sources import tables
 
-from conftest import edge_df
+from small_graphs import edge_df
 
 
 def _plan(df):

@@ -8,7 +8,7 @@ from linkrank.operators import propagate as P
 from linkrank.operators.components import component_of_pages
 from linkrank.operators.ranking import LAGGED, RankOptions, rank_pages
 
-from conftest import edge_df, ranks_of
+from small_graphs import edge_df, ranks_of
 
 EDGES = "ab ab ac bc ca cc cd ea"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.ranking import CONSERVE, LAGGED, NotConverged, RankOptions, rank_pages
 
-from conftest import edge_df, ranks_of
+from small_graphs import edge_df, ranks_of
 
 # (edges, rounds, dangling, dedup or None for either, ranks in id order);
 # values from exact fractions, rounded to nine decimals.
