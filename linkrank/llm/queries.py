@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import decontaminate, exact_dedup, language, packing, repeated_text, shards, simhash, url_filter
+from linkrank.llm import (
+    decontaminate, exact_dedup, fill_in_middle, language, packing, repeated_text, secret_scan, shards, simhash, url_filter,
+)
 
 #: Vocabulary file, below the folder named by TOKENIZER_DIR.
 TOKENIZER = "byte_bpe_50k.json"
@@ -91,3 +93,30 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     found = url_filter.judge(read(spark, folder, "pages"), rules)
     host, path = url_filter.host_and_path(F.col("url"))
     return found.select("page_id", host.alias("host"), path.alias("path"), "rule", "verdict")
+
+
+def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document: how many of each known form, and where all of them are."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def documents_with_moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document as rearranged for filling in its middle, and as restored from that."""
+    found = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    return found.select(
+        "doc_id", F.col("tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
