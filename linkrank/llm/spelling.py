@@ -5,20 +5,22 @@ the other.  To find such pairs without comparing all words, a word is seen as
 the multiset of its letters, a binary vector with a place for the first, second,
 ... occurrence of each letter.  Near words differ in at most two places.
 
-PartEnum gives such vectors signatures: the places are split into first-level
-groups and these into second-level parts.  Of two near words, one group has at
-most its share of the differences, so some choice of its parts is equal in
-both.  Every such choice, with the word's values there, is one signature, and
-near words share at least one.
-
-One changed letter also leaves the first three or the last three letters alone,
-so each signature comes once with either.  That keeps common combinations of
-letters from gathering a large part of the vocabulary.
+PartEnum gives such vectors signatures: the places are split into parts, and
+every choice of enough parts, with the word's values there, is one signature.
+Near words differ in so few parts that some choice is equal in both.
+
+Signatures say more when less can differ.  So words are compared in two ways:
+with those of the same length, from which they differ in two places, and with
+those one letter longer, from which they differ in one.  And as one changed
+letter leaves one half of a word alone, each signature comes once with either
+half.  That keeps common combinations of letters from gathering a large part of
+the vocabulary.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import combinations
 
 import pandas as pd
@@ -30,10 +32,8 @@ from linkrank.llm.exact_dedup import LOWER, UPPER
 from linkrank.session import saved
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
-#: Places in which the vectors of near words can differ.
-DISTANCE = 2
-#: Letters at either end that go with a signature.
-END = 3
+#: How a word takes part in a comparison.
+SAME, SHORTER, LONGER = 0, 1, 2
 
 
 def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
@@ -42,37 +42,39 @@ def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
     return docs.select(F.explode(found).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
-def signatures(word: str, groups: int = 1, parts: int = 4) -> list[int]:
-    """Hashes of the word's PartEnum signatures, each with the first and with the last letters."""
-    values: list[list[str]] = [[] for _ in range(groups * parts)]
+def signatures(word: str, longer: int, distance: int, parts: int) -> list[int]:
+    """Hashes that a word shares with one of ``distance`` other places, if the longer of both has ``longer`` letters."""
+    values: list[list[str]] = [[] for _ in range(parts)]
     letters = sorted(word)
     for i, letter in enumerate(letters):
         place = f"{letter}{i - letters.index(letter)}"
-        values[xxhash.xxh32_intdigest(place) % len(values)].append(place)
-    chosen = parts - DISTANCE // groups
+        values[xxhash.xxh32_intdigest(place) % parts].append(place)
+    half = longer // 2
     found = []
-    for group in range(groups):
-        for choice in combinations(range(group * parts, (group + 1) * parts), chosen):
-            held = "|".join("".join(values[part]) for part in choice)
-            for end in (f"{word[:END]}-", f"-{word[-END:]}"):
-                found.append(xxhash.xxh64_intdigest(f"{choice}{held}{end}") - (1 << 63))
+    for choice in combinations(range(parts), parts - distance):
+        held = "|".join("".join(values[part]) for part in choice)
+        for kept in (f"{word[:half]}-", f"-{word[half - longer:]}"):
+            found.append(xxhash.xxh64_intdigest(f"{longer}{distance}{choice}{held} {kept}") - (1 << 63))
     return found
 
 
-def near_pairs(words: DataFrame) -> DataFrame:
-    """``(a, b)``, each once with ``a < b``, of the distinct ``word`` values that are near.
-
-    Words need at least twice ``END`` letters.
-    """
+def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for word in batch["word"]:
+            n = len(word)
+            rows += [(word, SAME, s) for s in signatures(word, n, 2, 4)]
+            rows += [(word, SHORTER, s) for s in signatures(word, n + 1, 1, 2)]
+            rows += [(word, LONGER, s) for s in signatures(word, n, 1, 2)]
+        yield pd.DataFrame(rows, columns=["word", "role", "signature"])
 
-    @F.pandas_udf("array<long>")
-    def signed(values: pd.Series) -> pd.Series:
-        return values.map(signatures)
 
-    keyed = saved(words.select("word", F.explode(signed("word")).alias("signature")), "spelling")
-    left, right = keyed.withColumnRenamed("word", "a"), keyed.withColumnRenamed("word", "b")
-    near = F.expr("a < b and levenshtein(a, b, 1) = 1")
-    return left.join(right, (left["signature"] == right["signature"]) & near).select("a", "b").distinct()
+def near_pairs(words: DataFrame) -> DataFrame:
+    """``(a, b)``, each once and in one order, of the distinct ``word`` values that are near."""
+    keyed = saved(words.select("word").mapInPandas(_signed, "word string, role int, signature long"), "spelling")
+    near = f"((l.role = {SAME} and r.role = {SAME} and l.word < r.word) or (l.role = {SHORTER} and r.role = {LONGER})) and levenshtein(l.word, r.word, 1) = 1"
+    pairs = keyed.alias("l").join(keyed.alias("r"), F.expr(f"l.signature = r.signature and {near}"))
+    return pairs.select(F.col("l.word").alias("a"), F.col("r.word").alias("b")).distinct()
 
 
 def spelling_variants(docs: DataFrame, min_length: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:
@@ -85,8 +87,6 @@ def spelling_variants(docs: DataFrame, min_length: int = 7, min_count: int = 2,
     repeated rows count each time, extra columns are ignored, and a table
     without words gives no rows.
     """
-    if min_length < 2 * END:
-        raise ValueError(f"words need {2 * END} letters or more")
     words = saved(word_counts(docs, min_length, min_count), "spelling")
     sides = near_pairs(words).selectExpr("inline(array(struct(a as word, b as near), struct(b as word, a as near)))")
     best = sides.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near").groupBy("word").agg(

@@ -3,8 +3,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
-
 from linkrank.llm import spelling
 
 
@@ -45,16 +43,12 @@ def test_variants_equal_comparing_all_words(documents):
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("groups, parts", [(1, 4), (1, 5), (2, 3), (3, 2)])
-def test_near_words_share_a_signature(groups, parts):
+@pytest.mark.parametrize("spare", [1, 2, 3])
+def test_near_words_share_a_signature(spare):
     rng = random.Random(6)
     for _ in range(3000):
-        a = "".join(rng.choices("abcdeé", k=rng.randrange(7, 12)))
+        a = "".join(rng.choices("abcdeé", k=rng.randrange(1, 12)))
         i, letter = rng.randrange(len(a)), rng.choice("xaé")
-        for b in (a[:i] + letter + a[i:], a[:i] + letter + a[i + 1 :]):
-            assert set(spelling.signatures(a, groups, parts)) & set(spelling.signatures(b, groups, parts))
-
-
-def test_short_words_are_refused(documents):
-    with pytest.raises(ValueError):
-        spelling.spelling_variants(documents([(1, "text")]), min_length=5).select(F.lit(1))
+        for b, distance in ((a[:i] + letter + a[i:], 1), (a[:i] + letter + a[i + 1 :], 2)):
+            shared = [set(spelling.signatures(w, len(b), distance, distance + spare)) for w in (a, b)]
+            assert shared[0] & shared[1]
