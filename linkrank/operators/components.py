@@ -1,25 +1,46 @@
 """Connected components of an undirected graph, by repeated contraction.
 
-Each round maps every vertex to the smallest id among itself and its
-neighbours, rewrites the edges to those ids and drops what has become a
-self-loop or a repeat.  The edge set shrinks by a constant factor a round, so
-a chain of any length needs a logarithmic number of rounds.  The vertex maps
-are then composed from the last round back to the first.
+Each round points every vertex to the smallest id among itself and its
+neighbours, follows these pointers to their ends, and rewrites the edges to the
+ends they lead to; what has become a self-loop or a repeat is dropped.  Every end
+gathers at least one other vertex, so each round halves the vertices at least.
+Pointers are followed by doubling: a chain whose ids are in order, such as
+numbered pages that link to the next, is one pointer path and takes a logarithmic
+number of steps too.  The vertex maps are then composed from the last round back
+to the first.
 
-Every round is a grouped minimum (combined before the shuffle, so a hub costs
-one row per task) and two equi-joins, and is written to the session's
-checkpoint folder, which cuts the lineage.  Nothing but row counts reaches the
-driver.
+Every step is a grouped minimum (combined before the shuffle, so a hub costs one
+row per task) or an equi-join, and is written to the session's checkpoint folder,
+which cuts the lineage.  Nothing but row counts reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.session import saved
 
 
+def _saved_and_counted(df: DataFrame, what: Column) -> tuple[DataFrame, int]:
+    """``df`` written and read back, and for how many of its rows ``what`` holds."""
+    seen = Observation()
+    written = saved(df.observe(seen, F.count_if(what).alias("n")), "components")
+    return written, seen.get.get("n", 0)
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """``(id, next)`` with every ``next`` led on to the end of its path."""
+    moved = 1
+    while moved:
+        ahead = pointers.select(F.col("id").alias("next"), F.col("next").alias("after"))
+        pointers, moved = _saved_and_counted(
+            pointers.join(ahead, "next").select("id", F.col("after").alias("next"), (F.col("after") != F.col("next")).alias("moved")),
+            F.col("moved"),
+        )
+    return pointers.select("id", "next")
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(id, component)`` for every vertex of a proper edge.
 
@@ -28,14 +49,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     has no other edge is absent; an edgeless graph gives no rows.
     """
     a, b = F.col(src), F.col(dst)
-    edges = saved(
+    edges, left = _saved_and_counted(
         edges.where(a.isNotNull() & b.isNotNull() & (a != b))
         .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
         .distinct(),
-        "components",
+        F.lit(True),
     )
     levels: list[DataFrame] = []
-    while not edges.isEmpty():
+    while left:
         ends = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
         nearest = saved(
             ends.groupBy(F.col("e.a").alias("id"))
@@ -43,14 +64,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .select("id", F.least("id", "low").alias("next")),
             "components",
         )
-        levels.append(nearest)
-        to_a = nearest.select(F.col("id").alias("a"), F.col("next").alias("na"))
-        to_b = nearest.select(F.col("id").alias("b"), F.col("next").alias("nb"))
-        edges = saved(
+        levels.append(_followed(nearest))
+        to_a = levels[-1].select(F.col("id").alias("a"), F.col("next").alias("na"))
+        to_b = levels[-1].select(F.col("id").alias("b"), F.col("next").alias("nb"))
+        edges, left = _saved_and_counted(
             edges.join(to_a, "a").join(to_b, "b").where("na != nb")
             .select(F.least("na", "nb").alias("a"), F.greatest("na", "nb").alias("b"))
             .distinct(),
-            "components",
+            F.lit(True),
         )
     if not levels:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -1,11 +1,13 @@
 """One ranking round step by step, and the graph-structure operators."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators import propagate as P
-from linkrank.operators.components import component_of_pages
+from linkrank.operators import components
 from linkrank.operators.ranking import LAGGED, RankOptions, rank_pages
 
 from small_graphs import edge_df, ranks_of
@@ -59,7 +61,7 @@ def test_mass_deficit_after_a_lagged_round(spark):
 
 def test_components_reach_along_chains(spark):
     edges = edge_df(spark, "ba cb dc xy zz yx")
-    found = {r["id"]: r["component"] for r in component_of_pages(edges).collect()}
+    found = {r["id"]: r["component"] for r in components.component_of_pages(edges).collect()}
     assert found == dict.fromkeys("abcd", "a") | {"x": "x", "y": "x", "z": "z"}
 
 
@@ -84,3 +86,30 @@ def test_empty_graph_summary_and_count(spark):
     assert G.graph_summary(empty).first().asDict() == {
         "edges": 0, "distinct_edges": 0, "n": 0, "sinks": 0, "no_in_links": 0,
         "self_loop_rows": 0, "max_in_degree": 0}
+
+
+def test_components_equal_plain_search_in_few_steps(spark, monkeypatch):
+    # a chain in the order of its ids, a star, random links, a loop, a lone page and links without an end
+    rng = random.Random(7)
+    pairs = [(i, i + 1) for i in range(1000)] + [(3000, 2000 + i) for i in range(300)]
+    pairs += [(rng.randrange(4000, 5000), rng.randrange(4000, 5000)) for _ in range(700)]
+    pairs += [(7000, 7001), (7001, 7000), (8000, 8000)]
+    names = [(f"{a:05}", f"{b:05}") for a, b in pairs]
+    top = {x: x for pair in names for x in pair}
+
+    def find(x):
+        while top[x] != x:
+            x = top[x]
+        return x
+
+    for a, b in names:
+        low, high = sorted((find(a), find(b)))
+        top[high] = low
+    written = []
+    plain = components.saved
+    monkeypatch.setattr(components, "saved", lambda df, job: written.append(job) or plain(df, job))
+    edges = spark.createDataFrame(names, "src string, dst string")
+    found = {r["id"]: r["component"] for r in components.component_of_pages(edges).collect()}
+    assert found == {x: find(x) for x in top}
+    assert len(written) <= 40
+    assert components.connected_components(edges.limit(0)).count() == 0
