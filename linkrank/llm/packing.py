@@ -38,7 +38,10 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 REMEMBERED = 900_000
 END_OF_DOCUMENT = 0
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+#: Tokens that a worker hands over together.
+HANDED = 1_000_000
+
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, row long, ids array<int>"
 
 
 @cache
@@ -73,20 +76,27 @@ def _encoder(path: str):
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32, ids)`` of every document.
+    """``(doc_id, piece, start, length, ids_crc32, row, ids)`` of every document.
 
     A document is its text's ids and a closing 0.  One longer than ``capacity``
-    is cut into full pieces, of which only the first may be shorter.  ``ids`` is
-    null unless ``with_ids``.
+    is cut into full pieces, of which only the first may be shorter.  ``row`` is a
+    number of its own for each piece; ``ids`` is null unless ``with_ids``.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import os
 
+        from pyspark import TaskContext
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = _encoder(tokenizer)
+        row, tokens, rows = TaskContext.get().partitionId() << 40, 0, []
+
+        def handed() -> pd.DataFrame:
+            columns = ["doc_id", "piece", "start", "length", "ids_crc32", "row", "ids"]
+            return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encode(text or "") + END_OF_DOCUMENT.to_bytes(4, "little")
                 n = len(ids) // 4
@@ -94,9 +104,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids
                 edges = [0, *range(first, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     part = ids[4 * a : 4 * b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), np.frombuffer(part, "<i4") if with_ids else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-            yield out.astype({"doc_id": "Int64"})
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), row, np.frombuffer(part, "<i4") if with_ids else None))
+                    row += 1
+                tokens += n
+                if tokens >= HANDED:
+                    yield handed()
+                    tokens, rows = 0, []
+        yield handed()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
 
@@ -197,11 +211,25 @@ def plan(counts: dict[int, int], capacity: int, groups: int = 256, small: int |
     return intervals
 
 
+def sequences_of(intervals: list[tuple[int, int, int, int, int]]) -> int:
+    """How many sequences a plan fills."""
+    return max((sequence + n for _, _, n, sequence, _ in intervals), default=0)
+
+
+def shortest_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """The best of several plans, which differ in the lengths that wait for step 4.
+
+    In the last one all do, so it is never worse than best-fit decreasing.
+    """
+    return min((plan(counts, capacity, small=s) for s in (capacity // 16, capacity // 4, capacity)), key=sequences_of)
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place in that sequence.
 
-    Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``.
-    Sequences are filled from 0 without gaps; none exceeds ``capacity``.
+    Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, and
+    shuffles all columns.  Sequences are filled from 0 without gaps; none
+    exceeds ``capacity``.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     before, starts = 0, {}
@@ -209,7 +237,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         starts[length], before = before, before + counts[length]
     rows = [
         (length, starts[length] + first, starts[length] + first + n, sequence - starts[length] - first, offset)
-        for length, first, n, sequence, offset in plan(counts, capacity)
+        for length, first, n, sequence, offset in shortest_plan(counts, capacity)
     ]
     intervals = pieces.sparkSession.createDataFrame(rows, "length long, low long, high long, shift long, offset long")
     numbered = running_totals(
@@ -231,4 +259,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_i
     Rows that repeat a ``doc_id`` are packed each for itself.
     """
     pieces = token_pieces(docs, tokenizer, capacity, with_ids)
-    return pack(saved(pieces if with_ids else pieces.drop("ids"), "packing"), capacity)
+    if not with_ids:
+        return pack(saved(pieces.drop("row", "ids"), "packing"), capacity)
+    pieces = saved(pieces, "packing")
+    # the ids move once, to their places, and stay out of the ordering
+    places = saved(pack(pieces.select("row", "length", "doc_id", "piece"), capacity).select("row", "sequence_id", "offset"), "packing")
+    return pieces.join(places, "row").select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
