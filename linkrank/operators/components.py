@@ -16,17 +16,10 @@ which cuts the lineage.  Nothing but row counts reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import saved
-
-
-def _saved_and_counted(df: DataFrame, what: Column) -> tuple[DataFrame, int]:
-    """``df`` written and read back, and for how many of its rows ``what`` holds."""
-    seen = Observation()
-    written = saved(df.observe(seen, F.count_if(what).alias("n")), "components")
-    return written, seen.get.get("n", 0)
+from linkrank.session import saved, saved_and_counted
 
 
 def _followed(pointers: DataFrame) -> DataFrame:
@@ -34,9 +27,9 @@ def _followed(pointers: DataFrame) -> DataFrame:
     moved = 1
     while moved:
         ahead = pointers.select(F.col("id").alias("next"), F.col("next").alias("after"))
-        pointers, moved = _saved_and_counted(
+        pointers, moved = saved_and_counted(
             pointers.join(ahead, "next").select("id", F.col("after").alias("next"), (F.col("after") != F.col("next")).alias("moved")),
-            F.col("moved"),
+            "components", F.col("moved"),
         )
     return pointers.select("id", "next")
 
@@ -49,11 +42,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     has no other edge is absent; an edgeless graph gives no rows.
     """
     a, b = F.col(src), F.col(dst)
-    edges, left = _saved_and_counted(
+    edges, left = saved_and_counted(
         edges.where(a.isNotNull() & b.isNotNull() & (a != b))
         .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
         .distinct(),
-        F.lit(True),
+        "components",
     )
     levels: list[DataFrame] = []
     while left:
@@ -67,11 +60,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         levels.append(_followed(nearest))
         to_a = levels[-1].select(F.col("id").alias("a"), F.col("next").alias("na"))
         to_b = levels[-1].select(F.col("id").alias("b"), F.col("next").alias("nb"))
-        edges, left = _saved_and_counted(
+        edges, left = saved_and_counted(
             edges.join(to_a, "a").join(to_b, "b").where("na != nb")
             .select(F.least("na", "nb").alias("a"), F.greatest("na", "nb").alias("b"))
             .distinct(),
-            F.lit(True),
+            "components",
         )
     if not levels:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

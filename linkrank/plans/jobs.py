@@ -18,11 +18,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.tokens import token
+from linkrank.operators.aliases import plain_form, resolve_redirects
 from linkrank.operators.lines import SCRUB, STRIP, drop_empty_endpoints, extract_edges, quarantine_bad_lines, text_dump_edges
 from linkrank.operators.ranking import CONSERVE, LAGGED, RankOptions, rank_pages
 from linkrank.operators.snapshots import snapshot_ranks
 from linkrank.operators.topk import RANK_TIE, top_k_per_group
 from linkrank.operators.validate import admitted_lines, refused_files, validate_dump_manifest
+from linkrank.session import saved
 from linkrank.sources.dumps import scan_text_dump
 from linkrank.sources.sinks import child_folders, publish_table, read_published, write_single_csv
 
@@ -32,6 +35,30 @@ def dump_edges(lines: DataFrame, cleaning: str = SCRUB, keep: tuple[str, ...] =
     return extract_edges(lines, cleaning, dedupe=True, keep=keep)
 
 
+#: Predicate of a line that redirects its first page to its second.
+REDIRECTS_TO = "<http://kb.example/ontology/redirectsTo>"
+
+
+def named_edges(lines: DataFrame, redirect: str = REDIRECTS_TO) -> DataFrame:
+    """``(src, dst, redirects)`` of the latest copy of every dump line, ids in plain form."""
+    edges = dump_edges(lines.withColumn("redirects", F.coalesce(token("value", 2) == redirect, F.lit(False))), keep=("redirects",))
+    return edges.select(plain_form(F.col("src")).alias("src"), plain_form(F.col("dst")).alias("dst"), "redirects")
+
+
+def rank_resolved_dump(lines: DataFrame, table_dir: str, redirect: str = REDIRECTS_TO) -> DataFrame:
+    """Rank real pages, ``(id, rank)``: links to another spelling or an old name of a page count for it.
+
+    The full rank vector is published at ``table_dir``.
+    """
+    edges = saved(named_edges(lines, redirect), "named-edges")
+    final = saved(resolve_redirects(edges.where("redirects")).select("id", "final_id"), "redirects")
+    links = edges.where("not redirects").select("src", "dst")
+    for end in ("src", "dst"):
+        links = links.join(final.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("final_id", end)).drop("final_id")
+    publish_table(rank_edges(links), table_dir)
+    return read_published(lines.sparkSession, table_dir)
+
+
 def rank_edges(edges: DataFrame, dedup: bool = False, dangling: str = CONSERVE,
                iterations: int = 10, damping: float = 0.85, **options) -> DataFrame:
     """``(id, rank)`` of every page of an edge table."""

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import approx, components, graph, lines, propagate, snapshots, validate
+from linkrank.operators import aliases, approx, components, distance, graph, lines, propagate, related, snapshots, validate
 from linkrank.operators.ranking import CONSERVE, LAGGED, PreparedGraph, RankOptions, rank_pages, rank_prepared
 from linkrank.operators.topk import RANK_TIE, top_k_per_group
 from linkrank.plans import ingest, jobs
@@ -329,6 +329,40 @@ def connected_components(spark, folder):
     return pages.join(sizes, "component").select("id", "component", "size")
 
 
+def page_spellings(spark, folder):
+    """Pages whose links are split over several spellings of one id."""
+    return aliases.page_spellings(_dump_edges(spark, folder))
+
+
+def resolve_redirects(spark, folder):
+    """Where the redirects of each redirecting page finally lead."""
+    edges = jobs.named_edges(tables.read_link_lines(spark, folder))
+    return aliases.resolve_redirects(edges.where("redirects"))
+
+
+def rank_resolved_dump(spark, folder):
+    """Ranks of real pages, their spellings and redirects merged."""
+    return jobs.rank_resolved_dump(tables.read_link_lines(spark, folder), _out(spark, "rank_resolved_dump"))
+
+
+def clicks_to_center(spark, folder):
+    """How many links lead from each page to the highest-ranked one."""
+    edges = saved(_dump_edges(spark, folder).select("src", "dst"), "clicks")
+    center = top_k_per_group(jobs.rank_edges(edges), [], 1, tie=RANK_TIE)
+    return distance.clicks_to(edges, center)
+
+
+def related_pages(spark, folder):
+    """The ten pages most closely related to each of the ten leaders."""
+    edges = saved(_dump_edges(spark, folder).select("src", "dst"), "related")
+    return related.related_pages(edges, top_k_per_group(jobs.rank_edges(edges), [], 10, tie=RANK_TIE))
+
+
+def leader_backers(spark, folder):
+    """The five pages that give each of the ten leaders most of its rank."""
+    return related.leader_backers(_dump_edges(spark, folder))
+
+
 def compare_dump_modes(spark, folder):
     return jobs.compare_dump_modes(tables.read_link_lines(spark, folder))
 

@@ -14,7 +14,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.linkrank.outputDir"
@@ -58,6 +59,13 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_and_counted(df: DataFrame, job: str, what: Column | None = None) -> tuple[DataFrame, int]:
+    """``saved`` together with how many rows there are, or for how many ``what`` holds, in one pass."""
+    seen = Observation()
+    written = saved(df.observe(seen, F.count_if(F.lit(True) if what is None else what).alias("n")), job)
+    return written, seen.get.get("n", 0)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs when the caller names no explicit target.
 

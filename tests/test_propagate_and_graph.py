@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import graph as G
 from linkrank.operators import propagate as P
 from linkrank.operators import components
+from linkrank import session
 from linkrank.operators.ranking import LAGGED, RankOptions, rank_pages
 
 from small_graphs import edge_df, ranks_of
@@ -106,8 +107,9 @@ def test_components_equal_plain_search_in_few_steps(spark, monkeypatch):
         low, high = sorted((find(a), find(b)))
         top[high] = low
     written = []
-    plain = components.saved
-    monkeypatch.setattr(components, "saved", lambda df, job: written.append(job) or plain(df, job))
+    plain = session.saved
+    for module in (session, components):
+        monkeypatch.setattr(module, "saved", lambda df, job: written.append(job) or plain(df, job))
     edges = spark.createDataFrame(names, "src string, dst string")
     found = {r["id"]: r["component"] for r in components.component_of_pages(edges).collect()}
     assert found == {x: find(x) for x in top}
