@@ -132,8 +132,12 @@ class PreparedGraph:
         self.edges.count()
         self.pages.count()
 
-    def first_state(self) -> DataFrame:
-        return self.pages.select(*self.group_cols, "id", F.lit(1.0).alias("rank"), "fanout")
+    def first_state(self, start: DataFrame | None = None) -> DataFrame:
+        """Rank 1 for every page, or the rank that ``start`` has for it."""
+        if start is None:
+            return self.pages.select(*self.group_cols, "id", F.lit(1.0).alias("rank"), "fanout")
+        keys = [*self.group_cols, "id"]
+        return self.pages.join(start.select(*keys, "rank"), keys, "left").select(*keys, F.coalesce("rank", F.lit(1.0)).alias("rank"), "fanout")
 
     def release(self) -> None:
         self.edges.unpersist()
@@ -179,12 +183,13 @@ def _round_change(prev: DataFrame, cur: DataFrame, g: list[str]) -> tuple[float,
     return tuple(x or 0.0 for x in row)
 
 
-def rank_prepared(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool = False) -> RankResult:
+def rank_prepared(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool = False,
+                  start: DataFrame | None = None) -> RankResult:
     """Rank the pages of a prepared graph; see :func:`rank_pages`."""
     spark, g = graph.spark, graph.group_cols
     rounds_dir, trace_dir = os.path.join(run_dir, "rounds"), os.path.join(run_dir, "trace")
     saved = latest_version(spark, rounds_dir) if resume else None
-    t, folder = saved or (0, write_version(graph.first_state(), rounds_dir, 0))
+    t, folder = saved or (0, write_version(graph.first_state(start), rounds_dir, 0))
     state = spark.read.parquet(folder)
     made = [] if saved else [folder]
     totals = None if g else state.agg(*_totals()).first().asDict()
@@ -224,19 +229,21 @@ def rank_prepared(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume:
     return RankResult(state.select(*g, "id", "rank"), t, trace, recorded)
 
 
-def rank_pages(edges: DataFrame, opts: RankOptions | None = None, run_dir: str | None = None, resume: bool = False) -> RankResult:
+def rank_pages(edges: DataFrame, opts: RankOptions | None = None, run_dir: str | None = None, resume: bool = False,
+               start: DataFrame | None = None) -> RankResult:
     """Rank every page of ``edges`` (``(*group_cols, src, dst)``).
 
     ``run_dir`` is the folder for the run's tables (a fresh one under the
     checkpoint folder by default).  With ``resume=True`` and a ``run_dir``
     that holds saved rounds, the run continues after the last completed
     round instead of starting over, so every round is applied exactly once.
-    A run to a tolerance that it doesn't reach raises :class:`NotConverged`.
+    A run to a tolerance that it doesn't reach raises :class:`NotConverged`; with
+    ``start``, the ranks ``(*group_cols, id, rank)`` of a similar graph, it takes fewer rounds.
     """
     opts = opts or RankOptions()
     run_dir = run_dir or new_run_dir(edges.sparkSession, "ranking")
     graph = PreparedGraph(edges.select(*opts.group_cols, "src", "dst"), opts, run_dir)
     try:
-        return rank_prepared(graph, opts, run_dir, resume)
+        return rank_prepared(graph, opts, run_dir, resume, start)
     finally:
         graph.release()

@@ -118,6 +118,31 @@ def rank_link_dump_full(lines: DataFrame, table_dir: str, cleaning: str = SCRUB,
     return read_published(spark, table_dir)
 
 
+def newest_file(lines: DataFrame) -> DataFrame:
+    """``(file_name)`` of the file that began to arrive last; of several, the last by name."""
+    arrived = lines.groupBy("file_name").agg(F.min("loaded_at").alias("since"))
+    return arrived.agg(F.max(F.struct("since", "file_name")).alias("last")).select("last.file_name")
+
+
+def update_ranks(lines: DataFrame, table_dir: str, tolerance: float = 1e-7) -> DataFrame:
+    """Bring the converged ranks at ``table_dir`` up to date with the newest dump file: ``(id, rank_before, rank)``.
+
+    The table holds the ranks of all other files; where there is none yet, they
+    are ranked first.  The new run starts from these ranks, so it takes only the
+    rounds that the new links call for, and replaces the table in one step.
+    """
+    spark, opts = lines.sparkSession, RankOptions(tolerance=tolerance)
+    newest = [r["file_name"] for r in newest_file(lines).collect()]  # one row
+    edges = saved(dump_edges(lines).select("file_name", "src", "dst"), "update-ranks")
+    before = read_published(spark, table_dir)
+    if before is None:
+        publish_table(rank_pages(edges.where(~F.col("file_name").isin(newest)), opts).ranks, table_dir)
+        before = read_published(spark, table_dir)
+    publish_table(rank_pages(edges, opts, start=before).ranks, table_dir)
+    after = read_published(spark, table_dir)
+    return after.join(before.select("id", F.col("rank").alias("rank_before")), "id", "left").select("id", "rank_before", "rank")
+
+
 def rank_edge_table(edges: DataFrame, output_path: str, k: int = 10, **options) -> DataFrame:
     """Clean an upstream edge list, rank it, write the top k as ``id,rank`` CSV."""
     ranks = rank_edges(drop_empty_endpoints(edges), **options)

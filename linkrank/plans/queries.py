@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import aliases, approx, components, distance, graph, lines, propagate, related, snapshots, validate
+from linkrank.operators import aliases, approx, components, density, distance, graph, lines, propagate, related, snapshots, validate
 from linkrank.operators.ranking import CONSERVE, LAGGED, PreparedGraph, RankOptions, rank_pages, rank_prepared
 from linkrank.operators.topk import RANK_TIE, top_k_per_group
 from linkrank.plans import ingest, jobs
@@ -363,6 +363,21 @@ def leader_backers(spark, folder):
     return related.leader_backers(_dump_edges(spark, folder))
 
 
+def link_triangles(spark, folder):
+    """How closely the pages around each page link to one another."""
+    return density.link_triangles(saved(_dump_edges(spark, folder).select("src", "dst"), "triangles"))
+
+
+def core_numbers(spark, folder):
+    """How deep each page lies in the densely linked core of the graph."""
+    return density.core_numbers(saved(_dump_edges(spark, folder).select("src", "dst"), "cores"))
+
+
+def update_ranks(spark, folder):
+    """Converged ranks before and after the newest dump file."""
+    return jobs.update_ranks(tables.read_link_lines(spark, folder), _out(spark, "update_ranks"))
+
+
 def compare_dump_modes(spark, folder):
     return jobs.compare_dump_modes(tables.read_link_lines(spark, folder))
 
