@@ -17,6 +17,8 @@ call of its name, and a call that names one means that of its own turn, if any.
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Collection
 from typing import Any
 
 import pandas as pd
@@ -26,42 +28,55 @@ from pyspark.sql import functions as F
 from linkrank.session import saved
 
 REFERENCE = r'"\$([^"\\]+)"'
-#: JSON types by their schema names; a reference stands for a value of any type.
+HALF_PAIR = re.compile("[\ud800-\udfff]")
+#: JSON types by their schema names.
 TYPES: dict[str, tuple[type, ...]] = {
     "string": (str,), "integer": (int,), "number": (int, float), "boolean": (bool,), "array": (list,), "object": (dict,),
+    "null": (type(None),),
 }
 
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys, no blanks and plain Unicode."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """JSON with sorted keys, no blanks and plain Unicode; halves of surrogate pairs, as in cut-off output, stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return HALF_PAIR.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
-def argument_problem(arguments: Any, schema: dict | None) -> str | None:
-    """The first way in which parsed ``arguments`` break ``schema``, or None."""
+def _fits(value: Any, kind: str | list[str] | None) -> bool:
+    """Whether a value has the type, or one of the types, that a schema names."""
+    if isinstance(kind, list):
+        return any(_fits(value, k) for k in kind)
+    return isinstance(value, TYPES.get(kind, (object,))) and (kind in ("boolean", None) or not isinstance(value, bool))
+
+
+def argument_problem(arguments: Any, schema: dict | None, references: Collection[str] = ()) -> str | None:
+    """The first way in which parsed ``arguments`` break ``schema``, or None.
+
+    ``$`` and one of ``references`` stands for a value of any kind.
+    """
     if schema is None:
         return "unknown tool"
     if not isinstance(arguments, dict):
         return "arguments are not an object"
-    properties = schema.get("properties", {})
+    properties, further = schema.get("properties", {}), schema.get("additionalProperties", True)
     for name in schema.get("required", []):
         if name not in arguments:
             return f"missing argument {name}"
     for name in sorted(arguments):
-        value = arguments[name]
-        if name not in properties:
+        value, rule = arguments[name], properties.get(name, further)
+        if rule is False:
             return f"unexpected argument {name}"
-        kind = properties[name].get("type")
-        reference = isinstance(value, str) and value.startswith("$")
-        fits = isinstance(value, TYPES.get(kind, (object,))) and (kind in ("boolean", None) or not isinstance(value, bool))
-        if not (reference or fits):
-            return f"argument {name} is not of type {kind}"
-        if not reference and value not in properties[name].get("enum", [value]):
+        if rule is True or isinstance(value, str) and value.startswith("$") and value[1:] in references:
+            continue
+        if not _fits(value, rule.get("type")):
+            return f"argument {name} is not of type {rule['type']}"
+        if value not in rule.get("enum", [value]):
             return f"argument {name} is not an allowed value"
     return None
 
 
-def checked_call(call_id: str | None, tool: str | None, arguments: str | None, schema: str | None) -> tuple[str, str | None]:
+def checked_call(call_id: str | None, tool: str | None, arguments: str | None, schema: str | None,
+                 references: Collection[str] | None = None) -> tuple[str, str | None]:
     """The call as a canonical assistant message, and what is wrong with its arguments.
 
     Arguments that aren't JSON stay in the message as the string they are.
@@ -69,9 +84,13 @@ def checked_call(call_id: str | None, tool: str | None, arguments: str | None, s
     try:
         parsed = json.loads(arguments or "")
         text = canonical(parsed)
-        problem = argument_problem(parsed, json.loads(schema) if schema else None)
     except (ValueError, RecursionError):
         text, problem = arguments, "arguments are not JSON"
+    else:
+        try:
+            problem = argument_problem(parsed, json.loads(schema) if schema else None, () if references is None else set(references))
+        except (ValueError, TypeError, AttributeError, KeyError, RecursionError):
+            problem = "the tool's schema is broken"
     call = {"id": call_id, "type": "function", "function": {"name": tool, "arguments": text}}
     return canonical({"role": "assistant", "content": None, "tool_calls": [call]}), problem
 
@@ -83,30 +102,33 @@ def linked_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
     a null turn equals another; ``n_calls`` and ``n_results`` count what shares these.
     A result belongs to the latest call of its name up to its own turn, else to the first.
     """
-    nothing, at = F.lit(None).cast("string"), F.struct("turn").alias("at")
-    asked = calls.select("conv_id", "call_id", at, F.lit(1).alias("part"), "tool", "arguments", nothing.alias("content"))
-    given = results.select("conv_id", "call_id", at, F.lit(2).alias("part"), nothing.alias("tool"), nothing.alias("arguments"), "content")
-    same = Window.partitionBy("conv_id", "call_id")
-    call_at = F.when(F.col("part") == 1, F.col("at"))
-    owner = F.coalesce(F.last(call_at, ignorenulls=True).over(same.orderBy("at", "part")), F.min(call_at).over(same))
-    rows = asked.unionByName(given).withColumn("owner", owner).where("owner is not null").drop("at").withColumnRenamed("owner", "at").distinct()
+    nothing, at, key = F.lit(None).cast("string"), F.struct("turn").alias("at"), ["conv_id", "call_id"]
+    asked = calls.select(*key, at, F.lit(1).alias("part"), "tool", "arguments", nothing.alias("content")).distinct()
+    turns = asked.groupBy(*key).agg(F.collect_set("at").alias("asked_at"))  # a conversation's turns at most
+    owner = F.coalesce(F.array_max(F.filter("asked_at", lambda t: t <= F.struct("turn"))), F.array_min("asked_at"))
+    given = results.join(turns, key).select(
+        *key, owner.alias("at"), F.lit(2).alias("part"), nothing.alias("tool"), nothing.alias("arguments"), "content"
+    )
+    rows = asked.unionByName(given.distinct())
     group = Window.partitionBy("conv_id", "call_id", "at")
     return rows.withColumns({f"n_{name}": F.count(F.when(F.col("part") == part, 1)).over(group) for name, part in (("calls", 1), ("results", 2))})
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``(conv_id, at, call_id, waits, level, unmet)`` of the calls that use results.
+    """``(conv_id, at, call_id, waits, unmet, references, level)`` of the calls that use results.
 
     ``level`` is one above the highest level of its own turn that a call
     ``waits`` for, and null for calls in a circle or behind one.  ``unmet``
-    tells that a call uses a result of a later turn or of no call.
+    tells that a call uses a result of a later turn, and ``references``
+    lists the calls it names.
     """
     key = ["conv_id", "at", "call_id"]
     named = F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))
     places = calls.select("conv_id", "at", F.col("call_id").alias("needed")).distinct()
     first = places.groupBy("conv_id", "needed").agg(F.min("at").alias("first_at"))
     needs = calls.select(*key, F.explode(named).alias("needed")).distinct()
-    needs = needs.join(first, ["conv_id", "needed"], "left").join(places.withColumn("here", F.lit(True)), ["conv_id", "at", "needed"], "left")
+    # what no call of the conversation is named, such as "$100", is plain text
+    needs = needs.join(first, ["conv_id", "needed"]).join(places.withColumn("here", F.lit(True)), ["conv_id", "at", "needed"], "left")
     earlier = F.coalesce(F.col("first_at") < F.col("at"), F.lit(False))
     own_turn = F.col("here").isNotNull() & ~((F.col("needed") == F.col("call_id")) & earlier)  # its own name means an earlier call
     needs = saved(needs.select(*key, "needed", own_turn.alias("own_turn"), (~own_turn & ~earlier).alias("unmet")), "tool-calls")
@@ -124,7 +146,7 @@ def call_levels(calls: DataFrame) -> DataFrame:
         if settled.isEmpty():  # only circles are left
             break
         levels, callers, level = levels.unionByName(settled), blocked, level + 1
-    users = needs.groupBy(*key).agg(F.max("own_turn").alias("waits"), F.max("unmet").alias("unmet"))
+    users = needs.groupBy(*key).agg(F.max("own_turn").alias("waits"), F.max("unmet").alias("unmet"), F.collect_set("needed").alias("references"))
     return users.join(levels, key, "left")
 
 
@@ -146,8 +168,8 @@ def chat_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, sch
     """
 
     @F.pandas_udf("json string, problem string")
-    def call_message(ids: pd.Series, tools: pd.Series, arguments: pd.Series, schema: pd.Series) -> pd.DataFrame:
-        rows = [checked_call(*r) for r in zip(ids, tools, arguments, schema)]
+    def call_message(ids: pd.Series, tools: pd.Series, arguments: pd.Series, schema: pd.Series, references: pd.Series) -> pd.DataFrame:
+        rows = [checked_call(*r) for r in zip(ids, tools, arguments, schema, references)]
         return pd.DataFrame(rows, columns=["json", "problem"], dtype=object)
 
     @F.pandas_udf("string")
@@ -158,12 +180,13 @@ def chat_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, sch
         )
 
     known = calls.where("conv_id is not null and call_id is not null")
-    linked = saved(linked_calls(known, results), "tool-calls")
+    answers = results.where("conv_id is not null and call_id is not null")
+    linked = saved(linked_calls(known, answers), "tool-calls")
     levels = call_levels(linked.where("part = 1"))
     level = F.when(F.col("waits"), F.col("level")).otherwise(0)
     linked = linked.join(levels, ["conv_id", "at", "call_id"], "left").withColumns({"level": level, "turn": F.col("at.turn")})
     rules = schemas.where("tool is not null").groupBy("tool").agg(F.min("schema").alias("schema"))
-    checked = linked.where("part = 1").join(rules, "tool", "left").withColumn("made", call_message("call_id", "tool", "arguments", "schema"))
+    checked = linked.where("part = 1").join(rules, "tool", "left").withColumn("made", call_message("call_id", "tool", "arguments", "schema", "references"))
     problem = F.coalesce(
         F.when(F.col("n_calls") > 1, "identifier names several calls"),
         F.when(F.col("n_results") > 1, "identifier has several results"),
