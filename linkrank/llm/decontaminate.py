@@ -41,8 +41,8 @@ LONG = 3
 
 def marked_words(text: Column) -> Column:
     """The text's words, bare and in lower case, names and units led by their mark."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
-    marked = F.regexp_replace(marked, rf"(?<=\p{{Nd}} )(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", UNIT)
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;]\s{1,4})", NAME)
+    marked = F.regexp_replace(marked, rf"(?<=\p{{Nd}}\s)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", UNIT)
     bare = F.regexp_replace(marked, rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}]+", " ")
     return F.lower(F.trim(bare))
 
@@ -78,13 +78,15 @@ def _passages(docs: DataFrame, benchmark: DataFrame, window: int, literals: int)
     sizes = items.select(F.least(n_words, F.lit(window)).alias("size")).where(F.col("size") >= literals).distinct()
     lengths = sorted(r["size"] for r in sizes.collect()) or [window]  # at most `window` values
 
-    own = _windows(items, "item_id", lengths).where((F.col("size") == window) | (F.size("template") == F.col("size")))
+    # an item's first word may be a name too, which shows once the item stands inside a sentence
+    quoted = items.select("item_id", F.explode(F.array("text", F.concat(F.lit(", "), "text"))).alias("text"))
+    own = _windows(quoted, "item_id", lengths).where((F.col("size") == window) | (F.size("template") == F.col("size")))
     here = F.slice("words", F.col("at"), F.col("size"))
     bare = F.size(F.filter(F.slice("template", F.col("at"), F.col("size")), lambda w: ~w.startswith("<")))
     own = own.select(
         "item_id", F.col("at").alias("item_at"), "size", "hash", here.alias("item_words"),
         (bare < literals).alias("exact"), F.size("template").alias("item_length"),
-    )
+    ).distinct()
     # templates of little but slots fit many texts, so windows of these are joined by their words
     key = F.when(F.col("exact"), F.xxhash64("item_words")).otherwise(F.col("hash"))
     templates = own.select("hash", "size", "exact").distinct()

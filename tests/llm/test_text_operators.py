@@ -84,6 +84,16 @@ def test_copied_words_count_beside_conflicting_values(spark, documents):
     assert [r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [3]
 
 
+def test_items_are_found_inside_sentences_and_over_line_breaks(spark, documents):
+    short = "Anna sells 12 eggs every morning here"
+    wrapped = "A farmer keeps 12 kg of corn for Anna and sells 30 kg to Tom in May so how much corn does Maria have left by June"
+    benchmark = spark.createDataFrame([(1, short), (2, wrapped)], "item_id long, text string")
+    lines = wrapped.replace("for Anna", "for\nAnna").replace("30 kg", "30\nkg").replace(" Maria", "\n  Maria").replace(" June", "\r\nJune")
+    docs = documents([(1, f"we know that {short}"), (2, f"{PROSE}. {short}"), (3, lines), (4, f"{PROSE} {short.replace('eggs', 'pears')}")])
+    found = {(r["doc_id"], r["item_id"], r["n_words"], r["changed"]) for r in decontaminate.contaminated(docs, benchmark).collect()}
+    assert found == {(1, 1, 7, False), (2, 1, 7, False), (3, 2, len(wrapped.split()), False)}
+
+
 def test_stock_phrases_with_other_values_drop_nothing(spark, documents):
     phrase = "She was born in Paris on 4 May"
     benchmark = spark.createDataFrame([(1, phrase), (2, f"{phrase} and {PROSE}")], "item_id long, text string")
@@ -192,3 +202,33 @@ def test_identifiers_that_start_again_keep_every_call(spark):
     assert sorted(((r["turn"] or 0), r["problem"]) for r in rows if r["part"] == 1) == [(0, None), (1, None), (3, None), (5, unclear), (5, unclear)]
     said = sorted(((r["turn"] or 0), json.loads(r["json"])["content"]) for r in rows if r["part"] == 2)
     assert said == [(0, "none"), (1, "first"), (3, "second"), (5, "y"), (5, "z")]
+
+
+def test_odd_schemas_and_arguments_are_reported_not_raised():
+    def problem(arguments, schema, references=()):
+        return tool_calls.checked_call("1", "t", arguments, schema, references)[1]
+
+    several = '{"properties":{"a":{"type":["string","null"]}}}'
+    assert problem('{"a":null}', several) is None and problem('{"a":"x"}', several) is None
+    assert problem('{"a":1}', several) == "argument a is not of type ['string', 'null']"
+    assert problem('{"b":1}', several) is None
+    assert problem('{"b":1}', '{"additionalProperties":false}') == "unexpected argument b"
+    assert problem('{"b":1}', '{"additionalProperties":{"type":"string"}}') == "argument b is not of type string"
+    assert problem('{"a":1}', '{"properties":{"a":true}}') is None
+    for broken in ("[]", "{", '{"properties":3}', '{"properties":{"a":7}}', '{"required":5}', '{"properties":{"a":{"type":{}}}}'):
+        assert problem('{"a":1}', broken) == ("the tool's schema is broken")
+    price = '{"properties":{"n":{"type":"integer"}}}'
+    assert problem('{"n":"$100"}', price) == "argument n is not of type integer" and problem('{"n":"$100"}', price, ["100"]) is None
+
+
+def test_text_that_only_looks_like_a_reference(spark):
+    schemas = spark.createDataFrame([("buy", '{"properties":{"price":{"type":"string"}}}')], "tool string, schema string")
+    rows = [("c", 1, "x", "buy", '{"price":"$100"}'), ("c", 1, "y", "buy", '{"price":"$x"}'), ("c", 1, "z", "buy", '{"price":"\\ud83d"}')]
+    calls = spark.createDataFrame(rows, "conv_id string, turn int, call_id string, tool string, arguments string")
+    answers = [("c", 1, i, "ok") for i in ("x", "y", "z", None)]
+    results = spark.createDataFrame(answers, "conv_id string, turn int, call_id string, content string")
+    messages = spark.createDataFrame([], "conv_id string, turn int, role string, text string")
+    found = tool_calls.chat_messages(messages, calls, results, schemas).collect()
+    assert {(r["call_id"], r["level"], r["part"], r["problem"]) for r in found} == {(i, int(i == "y"), part, None) for i in "xyz" for part in (1, 2)}
+    cut_off = next(r["json"] for r in found if r["call_id"] == "z" and r["part"] == 1)
+    assert json.loads(json.loads(cut_off)["tool_calls"][0]["function"]["arguments"]) == {"price": "\ud83d"}
