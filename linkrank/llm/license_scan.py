@@ -4,7 +4,9 @@ Notices are compared with licence templates by the cosine of their TF-IDF
 vectors; how rare a word is comes from all scanned files.  Most text can't reach
 the threshold, and that shows early: in each template the heaviest words are
 *leading* ones, chosen so that the others alone stay below the threshold.  Only
-lines and sentences with a leading word are turned into vectors.
+lines, sentences and names that follow "licensed under" and the like, with a
+leading word in them, are turned into vectors.  A machine-readable SPDX tag says
+exactly what holds, so it is taken as written, before any notice.
 
 A file named like a licence file (``LICENSE``, ``COPYING.txt`` ...) is compared
 as a whole too, also with full licence texts, and speaks for its directory.
@@ -48,6 +50,24 @@ NOTICES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     (RESERVED, "All rights reserved."),
 ]
+#: Licences as short notices name them: "licensed under the ...".
+NAMES = [
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("ISC", "ISC License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+] + [
+    (f"{short}-{version}.0", form.format(short=short, long=long, version=version))
+    for short, long, versions in [("GPL", "General", "23"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")]
+    for version in versions
+    for form in ["GNU {long} Public License v{version}.0", "GNU {long} Public License version {version}", "{short}-{version}.0", "{short}v{version}", "GNU {short} v{version}"]
+]
 #: Their notices also stand in other licences, so they hold only where no other is found; the last one least.
 LAST = ["BSD-2-Clause", RESERVED]
 #: Full texts, one file per SPDX identifier.
@@ -56,12 +76,18 @@ TEXTS = Path(__file__).with_name("license_texts")
 NOTICE_WORDS = 80
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 SENTENCE_END = r"(?<=[.!?])\s+"
+#: What follows "licensed under the terms of the", up to the end of the name.
+GRANT = (
+    r"(?i)\b(?:licen[sc]ed|released|distributed|published|available|provided|offered)\s+under\s+(?:the\s+)?"
+    r"(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+|an?\s+)?([^;:()]{2,80}?)(?=\s+[-\u2013\u2014]|\s+see\b|,\s+(?!v)|[;:()]|\.(?:\s|$)|$)"
+)
+SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+()-]*[A-Za-z0-9+)](?:[ \t]+(?:AND|OR|WITH)[ \t]+[A-Za-z0-9.+()-]*[A-Za-z0-9+)])*)"
 
 
 def notices(spark: SparkSession) -> DataFrame:
     """The built-in templates as ``(license, text)``."""
     texts = [(f.stem, f.read_text(encoding="utf-8")) for f in sorted(TEXTS.glob("*.txt"))]
-    return spark.createDataFrame(NOTICES + texts, "license string, text string")
+    return spark.createDataFrame(NOTICES + NAMES + texts, "license string, text string")
 
 
 def words(text: Column) -> Column:
@@ -105,20 +131,24 @@ def _postings(templates: DataFrame, idf: DataFrame) -> DataFrame:
 
 
 def _matches(passages: DataFrame, postings: DataFrame, idf: DataFrame, threshold: float) -> DataFrame:
-    """``(path, license, score)`` of each passage and template that are similar enough."""
-    return (
+    """``(path, license, score)``: each passage's closest template, if it is similar enough."""
+    found = (
         _vectors(passages, ["path", "passage"], idf).join(F.broadcast(postings), "word")
         .groupBy("path", "passage", "norm2", "template", "license", "t_norm2")
         .agg(F.sum(F.col("weight") * F.col("t_weight")).alias("dot"))
         .withColumn("score", F.least(F.lit(1.0), F.col("dot") / F.sqrt(F.col("norm2") * F.col("t_norm2"))))
-        .where(F.col("score") >= threshold).select("path", "license", "score")
+        .where(F.col("score") >= threshold)
     )
+    closest = F.min(F.struct((-F.round("score", 9)).alias("order"), "license", "score"))
+    return found.groupBy("path", "passage").agg(closest.alias("best")).select("path", "best.license", "best.score")
 
 
 def own_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.75) -> DataFrame:
     """``(path, license, score)`` of the files with a notice: their best match of at least ``threshold``.
 
-    A full text that a licence file matches as a whole comes before any notice in it.
+    A full text that a licence file matches as a whole comes before any notice in
+    it, and an SPDX tag, with a score of 1, before both.  Of the templates that one
+    passage resembles only the closest counts.
     """
     templates = templates.where("text is not null").select("license", "text").distinct()
     long = F.size(words(F.col("text"))) > NOTICE_WORDS
@@ -141,12 +171,16 @@ def own_licenses(files: DataFrame, templates: DataFrame, threshold: float = 0.75
     def may_match(text: Column) -> Column:
         return F.lower(text).rlike(leads)
 
-    parts = F.concat(F.split("text", r"\R"), F.split("text", SENTENCE_END), F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array()))
+    names = F.regexp_extract_all("text", F.lit(GRANT), F.lit(1))
+    parts = F.concat(F.split("text", r"\R"), F.split("text", SENTENCE_END), names, F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array()))
     passages = files.where(may_match(F.col("text"))).select("path", F.explode(F.array_distinct(F.filter(parts, may_match))).alias("text"))
     passages = passages.select("path", F.xxhash64("text").alias("passage"), "text")
     last = F.coalesce(F.array_position(F.array(*map(F.lit, LAST)), F.col("license")), F.lit(0)).cast("int")
     scored = _matches(passages, postings, idf, threshold).withColumn("place", last)
-    scored = scored.unionByName(whole.withColumn("place", F.lit(-1)))
+    tag = F.regexp_extract("text", SPDX_TAG, 1)
+    tagged = files.where(F.contains("text", F.lit("SPDX-License-Identifier:")) & (tag != ""))
+    tagged = tagged.select("path", tag.alias("license"), F.lit(1.0).alias("score"), F.lit(-2).alias("place"))
+    scored = scored.unionByName(whole.withColumn("place", F.lit(-1))).unionByName(tagged)
     best = F.min(F.struct("place", (-F.round("score", 9)).alias("order"), "license", "score"))
     return scored.groupBy("path").agg(best.alias("best")).select("path", "best.license", "best.score")
 

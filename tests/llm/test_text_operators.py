@@ -165,6 +165,27 @@ def test_reserved_rights_and_full_license_texts(spark):
     }
 
 
+def test_short_license_notices_and_tags(spark):
+    notices = {
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: (MIT OR GPL-2.0+)\nAll rights reserved.": "(MIT OR GPL-2.0+)",
+        "Licensed under the MIT license.": "MIT", "This project is licensed under the MIT License - see the LICENSE.md file for details.": "MIT",
+        "Distributed under the terms of the Apache License 2.0.": "Apache-2.0", "Available under the BSD 2-Clause License.": "BSD-2-Clause",
+        "Released under the GPLv3.": "GPL-3.0", "It is distributed under the GNU Lesser General Public License v3.0, like its parts.": "LGPL-3.0",
+        "Licensed under the Harbour License.": None, "The table is available under the window.": None, "SPDX-License-Identifier:": None,
+    }
+    rows = [(f"{i}/x.txt", f"{PROSE}.\n{text}\n{PROSE}.") for i, text in enumerate(notices)] + [(f"other/{i}", f"{PROSE} {i}") for i in range(1000)]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r["path"]: r["license"] for r in license_scan.scan_licenses(files, license_scan.notices(spark)).collect()}
+    assert {text: found[f"{i}/x.txt"] for i, text in enumerate(notices)} == notices
+    assert {v for k, v in found.items() if k.startswith("other/")} == {None}
+
+
+def test_licenses_of_an_empty_table_and_a_very_long_text(spark):
+    files = spark.createDataFrame([("long.txt", f"{PROSE} " * 20_000 + "\nLicensed under the MIT license.")], "path string, text string")
+    assert [r["license"] for r in license_scan.scan_licenses(files, license_scan.notices(spark)).collect()] == ["MIT"]
+    assert license_scan.scan_licenses(files.limit(0), license_scan.notices(spark)).count() == 0
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # made up: one conversation whose second call needs the first one's result
     messages = spark.createDataFrame([(1, 0, "user", "Find it"), (1, 1, "assistant", None), (None, 0, "user", "x")], "conv_id long, turn int, role string, text string")
