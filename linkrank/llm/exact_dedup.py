@@ -1,14 +1,15 @@
-"""Exact duplicates by a tree merge of digest runs.
-
-Every task first turns its documents into a run: one row per text digest with
-the identifier that stays, the number of copies and two checks.  Runs are then
-exchanged in rounds.  In a round, the holders of ``fan_in`` runs swap parts, so
-that each afterwards holds one merged run for its share of the digests.  After
-``log(tasks) / log(fan_in)`` rounds a digest lies in one place.  Copies
-collapse inside a run before anything moves, so a text that fills a third of
-the corpus costs one row per task, never a large group.
-
-A digest alone doesn't prove equality: at every level each row also carries the
+"""Exact duplicates by a tree merge of sorted digest runs.
+
+Every task first turns its documents into a run: one entry per text digest, in
+the order of the digests, with the identifier that stays, the number of copies
+and two checks.  A run is stored in blocks, each an array for one small range of
+digests.  Runs are then exchanged in rounds.  In a round, the holders of ``fan_in``
+runs swap blocks, so that each afterwards holds one merged run for its share of
+the ranges.  After ``log(tasks) / log(fan_in)`` rounds a range lies in one place.
+Copies collapse before runs move, so a text that fills a third of the corpus
+costs one entry per task, never a large group.
+
+A digest alone doesn't prove equality: at every level each entry also carries the
 range of text lengths and of an independent 64-bit hash; if either range is
 wider than one value, two texts share a digest and the job stops.
 """
@@ -16,8 +17,9 @@ wider than one value, two texts share a digest and the job stops.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.session import saved
@@ -36,36 +38,74 @@ def digests(docs: DataFrame) -> DataFrame:
     )
 
 
-def merge_runs(rows: DataFrame, keep: str = "max", fan_in: int = 8, tasks: int | None = None) -> DataFrame:
+def _merged(runs: Column, most_equal: int, pick: Callable[[Column], Column]) -> Column:
+    """One sorted run of the sorted ``runs``, each of which holds a digest at most once.
+
+    Sorting an array that consists of sorted stretches merges them in linear
+    time.  Equal digests are then neighbours, ``most_equal`` at most.
+    """
+
+    def united(run: Column, entry: Column, i: Column) -> Column:
+        same = F.filter(F.slice(run, i + 1, F.lit(most_equal)), lambda e: e["digest"] == entry["digest"])
+
+        def column(name: str) -> Column:
+            return F.transform(same, lambda e: e[name])
+
+        return F.struct(
+            entry["digest"].alias("digest"), pick(column("keep_id")).alias("keep_id"),
+            F.aggregate(column("copies"), F.lit(0).cast("long"), lambda a, b: a + b).alias("copies"),
+            F.array_min(column("least")).alias("least"), F.array_max(column("most")).alias("most"),
+            F.array_min(column("low")).alias("low"), F.array_max(column("high")).alias("high"),
+        )
+
+    def collapsed(run: Column) -> Column:
+        def differs(i: Column, j: Column) -> Column:
+            return ~F.get(run, i)["digest"].eqNullSafe(F.get(run, j)["digest"])
+
+        firsts = F.transform(run, lambda e, i: F.when(differs(i, i - 1), F.when(differs(i, i + 1), e).otherwise(united(run, e, i))))
+        return F.filter(firsts, lambda e: e.isNotNull())
+
+    # a one-element array gives the merged run a name, so that it is computed once
+    return F.transform(F.array(F.array_sort(F.flatten(runs))), collapsed)[0]
+
+
+def merge_runs(rows: DataFrame, keep: str = "max", fan_in: int = 8, tasks: int | None = None, block: int = 2000) -> DataFrame:
     """``(digest, keep_id, copies)``, one row per distinct digest of ``digests``' rows.
 
-    ``keep`` is ``"min"`` or ``"max"``: which identifier stays.
+    ``keep`` is ``"min"`` or ``"max"``: which identifier stays.  A finished block
+    holds about ``block`` entries, whatever the number of rows.
     """
-    pick = {"min": F.min, "max": F.max}[keep]
+    across, within = {"min": (F.min, F.array_min), "max": (F.max, F.array_max)}[keep]
     tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rounds = max(1, math.ceil(math.log(max(2, tasks), fan_in)))
     holders = fan_in**rounds
-    owner = F.pmod(F.xxhash64("digest"), F.lit(holders))
-    runs = rows.select(
+    blocks = holders * math.ceil(rows.count() / (block * holders) or 1)
+    # digests are uniform: their first 48 bits, scaled, number equal ranges
+    prefix = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("double")
+    held = rows.select(
         F.pmod(F.spark_partition_id(), F.lit(holders)).cast("long").alias("holder"),
-        "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies"),
-        F.col("n_bytes").alias("least"), F.col("n_bytes").alias("most"),
-        F.col("check").alias("low"), F.col("check").alias("high"),
+        F.floor(prefix / 2**48 * blocks).alias("block"), "digest", "doc_id", "n_bytes", "check",
+    )
+    entries = held.repartition(tasks, "holder", "block").groupBy("holder", "block", "digest").agg(
+        across("doc_id").alias("keep_id"), F.count("*").alias("copies"),
+        F.min("n_bytes").alias("least"), F.max("n_bytes").alias("most"), F.min("check").alias("low"), F.max("check").alias("high"),
     )
+    entry = F.struct("digest", "keep_id", "copies", "least", "most", "low", "high")
+    runs = entries.groupBy("holder", "block").agg(F.array_sort(F.collect_list(entry)).alias("run"))
+    owner = F.pmod("block", F.lit(holders))
     for done in range(1, rounds + 1):
-        # the first `done` digits of the holder's number now come from the digest, the rest from where the run was
+        # the first `done` digits of the holder's number now come from the block, the rest from where the run was
         step = fan_in ** (rounds - done)
         runs = (
-            runs.withColumn("holder", owner - owner % step + F.col("holder") % step)
-            .groupBy("holder", "digest")
-            .agg(pick("keep_id").alias("keep_id"), F.sum("copies").alias("copies"),
-                 F.min("least").alias("least"), F.max("most").alias("most"),
-                 F.min("low").alias("low"), F.max("high").alias("high"))
-            .sortWithinPartitions("holder", "digest")
+            runs.select((owner - owner % step + F.col("holder") % step).alias("holder"), "block", "run")
+            .repartition(tasks, "holder", "block").groupBy("holder", "block")
+            .agg(F.collect_list("run").alias("runs"))
+            .select("holder", "block", _merged(F.col("runs"), fan_in, within).alias("run"))
         )
+    found = runs.select(F.inline("run"))
     same = (F.col("least") == F.col("most")) & (F.col("low") == F.col("high"))
     checked = F.when(same, F.col("copies")).otherwise(F.raise_error(F.lit("two different texts share one digest")).cast("long"))
-    return runs.select("digest", "keep_id", checked.alias("copies"))
+    return found.select("digest", "keep_id", checked.alias("copies"))
 
 
 def exact_duplicates(docs: DataFrame, keep: str = "max") -> DataFrame:

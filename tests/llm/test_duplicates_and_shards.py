@@ -28,9 +28,10 @@ def test_tree_merge_with_many_runs(documents):
     rng = random.Random(4)
     rows = [(i, rng.choice("abcdefgh")) for i in range(300)]
     digests = exact_dedup.digests(documents(rows, partitions=20))
-    found = exact_dedup.merge_runs(digests, keep="min", fan_in=2, tasks=16).collect()
     texts = [t for _, t in rows]
-    assert sorted((r["keep_id"], r["copies"]) for r in found) == sorted((texts.index(t), texts.count(t)) for t in set(texts))
+    for fan_in, block in [(2, 2000), (2, 1), (4, 3)]:
+        found = exact_dedup.merge_runs(digests, keep="min", fan_in=fan_in, tasks=16, block=block).collect()
+        assert sorted((r["keep_id"], r["copies"]) for r in found) == sorted((texts.index(t), texts.count(t)) for t in set(texts))
 
 
 def plain_fingerprint(text):
