@@ -115,6 +115,19 @@ def extract_edges(lines: DataFrame, mode: str = SCRUB, dedupe: bool = True,
     return parsed.where("_ok").select(*LINE_KEY, "src", "dst", *keep)
 
 
+def edges_over_time(lines: DataFrame, period: Column) -> DataFrame:
+    """``(since, until, src, dst)``: the default edges with the periods in which they hold.
+
+    A copy of a line holds from the ``period`` in which it was loaded until just
+    before that of the next copy; ``until`` is null for the latest one.
+    """
+    src, dst, ok = _endpoint_columns(SCRUB)
+    parsed = lines.select(*LINE_KEY, "loaded_at", "line_id", period.alias("since"), src.alias("src"), dst.alias("dst"), ok.alias("_ok"))
+    copies = Window.partitionBy(*LINE_KEY).orderBy("loaded_at", "line_id")
+    held = parsed.withColumn("until", F.lead("since").over(copies))
+    return held.where("_ok and (until is null or since < until)").select("since", "until", "src", "dst")
+
+
 def text_dump_edges(lines: DataFrame, mode: str = SCRUB) -> DataFrame:
     """Edges ``(src, dst)`` of raw dump text lines (a ``value`` column).
 

@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import token
 from linkrank.operators.aliases import plain_form, resolve_redirects
-from linkrank.operators.lines import SCRUB, STRIP, drop_empty_endpoints, extract_edges, quarantine_bad_lines, text_dump_edges
+from linkrank.operators.lines import (
+    SCRUB, STRIP, dedupe_redelivered_lines, drop_empty_endpoints, edges_over_time, extract_edges, quarantine_bad_lines, text_dump_edges,
+)
+from linkrank.operators.numbering import number_edges, number_pages
 from linkrank.operators.ranking import CONSERVE, LAGGED, RankOptions, rank_pages
 from linkrank.operators.snapshots import snapshot_ranks
+from linkrank.operators.statements import read_statements, statements
 from linkrank.operators.topk import RANK_TIE, top_k_per_group
 from linkrank.operators.validate import admitted_lines, refused_files, validate_dump_manifest
 from linkrank.session import saved
@@ -263,3 +267,46 @@ def rank_checked_dump(lines: DataFrame, manifest: DataFrame, target_dir: str) ->
     publish_table(quarantine_bad_lines(admitted), os.path.join(target_dir, "quarantine"))
     publish_table(rank_edges(dump_edges(admitted)), os.path.join(target_dir, "ranks"))
     return read_published(spark, os.path.join(target_dir, "ranks"))
+
+
+#: Monday, in UTC, of the week in which a line was loaded; 1970-01-05 was a Monday.
+WEEK = "date_add(date'1970-01-05', cast(floor((unix_seconds(loaded_at) - 345600) / 604800) as int) * 7)"
+
+
+def backfill_rank_history(lines: DataFrame, table_dir: str, **options) -> DataFrame:
+    """``(week, id, rank)``: the ranks at the end of each week in which lines were loaded.
+
+    All weeks are ranked in one loop, each over the lines as they stood then.  The
+    history at ``table_dir`` is replaced as a whole, so a second run repeats nothing.
+    """
+    week = F.expr(WEEK)
+    weeks = sorted(r["week"] for r in lines.where("loaded_at is not null").select(week.alias("week")).distinct().collect())  # one row a week
+    known = F.array(*map(F.lit, weeks)).cast("array<date>")
+    holds = F.filter(known, lambda w: (w >= F.col("since")) & (F.col("until").isNull() | (w < F.col("until"))))
+    edges = edges_over_time(lines, week).select(F.explode(holds).alias("week"), "src", "dst")
+    publish_table(rank_pages(edges, RankOptions(group_cols=("week",), **options)).ranks.select("week", "id", "rank"), table_dir)
+    return read_published(lines.sparkSession, table_dir)
+
+
+def number_link_graph(lines: DataFrame, target_dir: str) -> DataFrame:
+    """``(src_no, dst_no, links)``: the link graph with numbers for page ids.
+
+    Under ``target_dir`` it publishes these ``edges`` and the ``pages`` ``(id, page_no)``.
+    """
+    spark = lines.sparkSession
+    edges = saved(dump_edges(lines).select("src", "dst"), "page-numbers")
+    publish_table(number_pages(edges), os.path.join(target_dir, "pages"))
+    publish_table(number_edges(edges, read_published(spark, os.path.join(target_dir, "pages"))), os.path.join(target_dir, "edges"))
+    return read_published(spark, os.path.join(target_dir, "edges"))
+
+
+def load_statements(lines: DataFrame, target_dir: str) -> DataFrame:
+    """Every statement of the dump with all its parts.
+
+    Under ``target_dir`` it publishes ``statements`` and ``quarantine``, the lines
+    that are neither a statement, blank nor a comment.
+    """
+    read = saved(read_statements(dedupe_redelivered_lines(lines)), "statements")
+    publish_table(statements(read), os.path.join(target_dir, "statements"))
+    publish_table(read.where("not valid").drop("statement", "valid"), os.path.join(target_dir, "quarantine"))
+    return read_published(lines.sparkSession, os.path.join(target_dir, "statements"))

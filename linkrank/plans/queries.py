@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import aliases, approx, components, density, distance, graph, lines, propagate, related, snapshots, validate
+from linkrank.operators import aliases, approx, components, density, distance, graph, hubs, lines, mirrors, propagate, related, snapshots, validate
 from linkrank.operators.ranking import CONSERVE, LAGGED, PreparedGraph, RankOptions, rank_pages, rank_prepared
 from linkrank.operators.topk import RANK_TIE, top_k_per_group
 from linkrank.plans import ingest, jobs
@@ -373,6 +373,36 @@ def core_numbers(spark, folder):
     return density.core_numbers(saved(_dump_edges(spark, folder).select("src", "dst"), "cores"))
 
 
+def hubs_and_authorities(spark, folder):
+    """Each page's scores as a good list and as a page that good lists point to."""
+    return hubs.hubs_and_authorities(_dump_edges(spark, folder))
+
+
+def mirror_pages(spark, folder):
+    """Groups of pages with nearly the same outgoing links."""
+    return mirrors.mirror_pages(_dump_edges(spark, folder))
+
+
+def clicks_between_pages(spark, folder):
+    """About how many pairs of pages lie within 0, 1, 2 ... clicks."""
+    return distance.clicks_between_pages(saved(_dump_edges(spark, folder).select("src", "dst"), "separation"))
+
+
+def number_link_graph(spark, folder):
+    """The link graph with dense numbers for page ids."""
+    return jobs.number_link_graph(tables.read_link_lines(spark, folder), _out(spark, "number_link_graph"))
+
+
+def load_statements(spark, folder):
+    """The dump's statements with predicates, literals, languages and graphs."""
+    return jobs.load_statements(tables.read_link_lines(spark, folder), _out(spark, "load_statements"))
+
+
+def backfill_rank_history(spark, folder):
+    """Ranks of all pages at the end of each week."""
+    return jobs.backfill_rank_history(tables.read_link_lines(spark, folder), _out(spark, "backfill_rank_history"))
+
+
 def update_ranks(spark, folder):
     """Converged ranks before and after the newest dump file."""
     return jobs.update_ranks(tables.read_link_lines(spark, folder), _out(spark, "update_ranks"))
