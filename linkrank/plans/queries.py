@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import aliases, approx, components, density, distance, graph, hubs, lines, mirrors, propagate, related, snapshots, validate
+from linkrank.operators import aliases, approx, communities, components, cycles, density, distance, graph, hubs, lines, mirrors, propagate, related, snapshots, validate
 from linkrank.operators.ranking import CONSERVE, LAGGED, PreparedGraph, RankOptions, rank_pages, rank_prepared
 from linkrank.operators.topk import RANK_TIE, top_k_per_group
 from linkrank.plans import ingest, jobs
@@ -329,6 +329,16 @@ def connected_components(spark, folder):
     return pages.join(sizes, "component").select("id", "component", "size")
 
 
+def link_cycles(spark, folder):
+    """Groups of pages within which a reader can click from any page to any other and back."""
+    return cycles.link_cycles(saved(_dump_edges(spark, folder).select("src", "dst"), "cycles"))
+
+
+def page_communities(spark, folder):
+    """Sets of pages that link far more among themselves than to the rest."""
+    return communities.page_communities(saved(_dump_edges(spark, folder).select("src", "dst"), "communities"))
+
+
 def page_spellings(spark, folder):
     """Pages whose links are split over several spellings of one id."""
     return aliases.page_spellings(_dump_edges(spark, folder))
