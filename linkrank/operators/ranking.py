@@ -20,37 +20,46 @@ distinct targets of u when repeats are collapsed (``dedup=True``).
 
 Plan:
 
-1. The edges are reduced once to distinct pairs with their row counts and
-   written to the checkpoint folder.  Weighted pairs ``(src, salt, dst, weight)``
+1. The edges are written once to the checkpoint folder.  From there on a 64-bit
+   hash stands for each page, checked to differ between pages, so ids move only
+   when the ranks are handed over.  Distinct pairs ``(src, salt, dst, weight)``
    are cached, partitioned and sorted by ``(src, salt)``, so no round shuffles or
-   sorts the edges.  A source with more than ``split_threshold`` targets has
+   sorts the edges.  A source with more than ``split_threshold`` links has
    several salts and lies in several tasks.
 2. Each round joins the linking pages' ranks to the cached pairs and sums what
    every page receives, per task first: a hot target costs one row per task.
 3. The new state is written under the checkpoint folder, which cuts the lineage;
    a lost executor costs at most one round.
 
+A run to a tolerance leaps now and then.  Pages that link only among themselves
+get the rest of the graph's rank at the slowest pace there is: what they lack
+shrinks by ``d`` a round.  After ``h`` such rounds ``(r_t - d^h r_{t-h}) / (1 - d^h)``
+is where that leads.  Plain rounds follow each leap, and only they decide
+whether the ranks have settled.
+
 Several independent graphs (for example one per language edition) are
 ranked in one pass by giving ``group_cols``; N and D are then per group.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.topk import RANK_TIE, top_k_per_group
-from linkrank.session import new_run_dir
+from linkrank.session import new_run_dir, saved
 from linkrank.sources.sinks import delete_path, folder_bytes, latest_version, path_exists, write_version
 
 CONSERVE = "conserve"
 LAGGED = "lagged"
-#: Written bytes of pairs that one task joins in a round.
+#: Written bytes of edges that one task joins in a round.
 PARTITION_BYTES = 128 << 20
 
 
@@ -63,7 +72,7 @@ class RankOptions:
     dedup: bool = False
     dangling: str = CONSERVE
     group_cols: tuple[str, ...] = ()
-    # A source with more distinct targets than this is spread over several tasks.
+    # A source with more links than this is spread over several tasks.
     split_threshold: int = 200_000
     num_partitions: int | None = None
     # Run until no rank moves by more than this (relative) instead of ``iterations`` rounds.
@@ -96,52 +105,88 @@ class RankResult:
     changes: DataFrame | None = None
 
 
+def page_key(page: Column, attempt: int) -> Column:
+    """A 64-bit number for a page id, another one in each ``attempt``; null for null."""
+    return F.when(page.isNotNull(), F.xxhash64(F.lit(attempt), page))
+
+
 class PreparedGraph:
-    """Weighted, partitioned, cached form of an edge table (step 1 above)."""
+    """Weighted, partitioned, cached form of an edge table (step 1 above).
+
+    * ``edges``: ``(*group_cols, src, salt, dst, weight)``, ``weight`` edge rows for each pair;
+    * ``pages``: ``(*group_cols, id, out, fanout)`` with the outgoing weight and the number of salts;
+    * ``names``: ``(id, name)``, the page id that each key stands for.
+    """
 
     def __init__(self, edges: DataFrame, opts: RankOptions, run_dir: str):
         spark = edges.sparkSession
         g = self.group_cols = list(opts.group_cols)
         self.spark = spark
         # The input, possibly a long parse-and-dedupe plan, is read once.
-        self.path = os.path.join(run_dir, f"pairs-{uuid.uuid4().hex}")
-        edges.groupBy(*g, "src", "dst").agg(F.count("*").alias("copies")).write.parquet(self.path)
-        pairs = spark.read.parquet(self.path)
+        self.path = os.path.join(run_dir, f"edges-{uuid.uuid4().hex}")
+        edges.select(*g, "src", "dst").write.parquet(self.path)
+        rows = spark.read.parquet(self.path)
         parts = opts.num_partitions or max(
             int(spark.conf.get("spark.sql.shuffle.partitions")), folder_bytes(spark, self.path) // PARTITION_BYTES
         )
-        if opts.dedup:
-            pairs = pairs.withColumn("copies", F.lit(1).cast("bigint"))
-        degree = pairs.groupBy(*g, "src").agg(
-            F.sum("copies").alias("out_rows"), F.ceil(F.count("*") / F.lit(opts.split_threshold)).cast("int").alias("fanout")
-        )
-        weighted = pairs.join(degree, [*g, "src"]).select(
-            *g, "src", F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int").alias("salt"), "dst",
-            (F.col("copies") / F.col("out_rows")).alias("weight"),
-        )
-        pages = pairs.select(*g, F.explode(F.array("src", "dst")).alias("id")).distinct().join(
-            degree.select(*g, F.col("src").alias("id"), "fanout"), [*g, "id"], "left"
-        ).select(*g, "id", F.coalesce("fanout", F.lit(0)).alias("fanout"))
 
         def kept(df: DataFrame, *keys: str) -> DataFrame:
-            return df.repartition(parts, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
-
-        self.edges = kept(weighted, *g, "src", "salt")
-        self.pages = kept(pages, *g, "id")
-        # only once they are filled does Spark know that they need no shuffle or sort
+            df = df.repartition(parts, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+            df.count()  # only once it is filled does Spark know that it needs no shuffle or sort
+            return df
+
+        names = rows.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+        for self.attempt in count():
+            self.names = kept(names.select(self.key("name").alias("id"), "name"), "id")
+            if self.names.groupBy("id").count().where("count > 1").isEmpty():
+                break
+            self.names.unpersist()  # two pages share a key
+
+        keyed = rows.select(*g, self.key("src").alias("src"), self.key("dst").alias("dst")).where("src is not null")
+        hubs = keyed.groupBy(*g, "src").agg(F.ceil(F.count("*") / F.lit(opts.split_threshold)).cast("int").alias("fanout")).where("fanout > 1")
+        # at most one hub for every `split_threshold` edges
+        salted = keyed.join(F.broadcast(hubs), [*g, "src"], "left").select(
+            *g, "src", F.pmod(F.xxhash64("dst"), F.coalesce("fanout", F.lit(1))).cast("int").alias("salt"), "dst"
+        )
+        weight = F.lit(1).cast("bigint") if opts.dedup else F.count("*")
+        pairs = salted.repartition(parts, *g, "src", "salt").groupBy(*g, "src", "salt", "dst").agg(weight.alias("weight"))
+        self.edges = pairs.sortWithinPartitions(*g, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         self.edges.count()
-        self.pages.count()
+        degree = self.edges.groupBy(*g, F.col("src").alias("id")).agg(F.sum("weight").alias("out"), (F.max("salt") + 1).alias("fanout"))
+        ids = self.names.select("id")
+        if g:
+            ids = rows.select(*g, F.explode(F.array(self.key("src"), self.key("dst"))).alias("id")).distinct()
+        pages = ids.join(degree, [*g, "id"], "left").select(*g, "id", "out", F.coalesce("fanout", F.lit(0)).alias("fanout"))
+        self.pages = kept(saved(pages, "ranking"), *g, "id")
+
+    def key(self, column: str) -> Column:
+        """The key of the page whose id is in ``column``."""
+        return page_key(F.col(column), self.attempt)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with page ids in place of the keys in ``id``."""
+        return rows.join(self.names, rows["id"].eqNullSafe(self.names["id"])).select(
+            *[self.names["name"].alias("id") if c == "id" else rows[c] for c in rows.columns]
+        )
 
     def first_state(self, start: DataFrame | None = None) -> DataFrame:
         """Rank 1 for every page, or the rank that ``start`` has for it."""
+        g = self.group_cols
         if start is None:
-            return self.pages.select(*self.group_cols, "id", F.lit(1.0).alias("rank"), "fanout")
-        keys = [*self.group_cols, "id"]
-        return self.pages.join(start.select(*keys, "rank"), keys, "left").select(*keys, F.coalesce("rank", F.lit(1.0)).alias("rank"), "fanout")
+            return self.pages.select(*g, "id", F.lit(1.0).alias("rank"), "out", "fanout")
+        known = start.select(*g, self.key("id").alias("id"), "rank")
+        return self.pages.join(known, [*g, "id"], "left").select(*g, "id", F.coalesce("rank", F.lit(1.0)).alias("rank"), "out", "fanout")
+
+    def senders(self, pages: DataFrame, value: str, *more: str) -> DataFrame:
+        """``(src, salt, sent)`` of linking ``pages``: what of ``value`` each of their edge rows carries."""
+        return pages.where("fanout > 0").select(
+            *self.group_cols, *more, F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
+            (F.col(value) / F.col("out")).alias("sent"),
+        )
 
     def release(self) -> None:
-        self.edges.unpersist()
-        self.pages.unpersist()
+        for table in (self.edges, self.pages, self.names):
+            table.unpersist()
         delete_path(self.spark, self.path)
 
 
@@ -150,6 +195,12 @@ def _totals() -> list[Column]:
     return [F.count("*").alias("n"), F.sum("rank").alias("total"), F.sum(sent).alias("sent")]
 
 
+def _moves() -> list[Column]:
+    """Sum of absolute moves and largest move relative to the new rank."""
+    moved = F.abs(F.col("rank") - F.col("before"))
+    return [F.sum(moved).alias("moved"), F.max(moved / F.abs("rank")).alias("largest")]
+
+
 def _even_share(totals, opts: RankOptions, first_round: bool):
     """``D / N`` from the totals of the state before the round, as columns or as numbers."""
     if opts.dangling == LAGGED and first_round:
@@ -160,27 +211,29 @@ def _even_share(totals, opts: RankOptions, first_round: bool):
 def one_round(graph: PreparedGraph, state: DataFrame, share: Column | DataFrame, damping: float) -> DataFrame:
     """The state after a round; ``share`` is ``D / N``, for groups a table with a ``share`` each."""
     g = graph.group_cols
-    senders = state.where("fanout > 0").select(
-        *g, F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"), "rank"
-    )
     received = (
-        graph.edges.join(senders, [*g, "src", "salt"])
-        .groupBy(*g, F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("weight")).alias("received"))
+        graph.edges.join(graph.senders(state, "rank"), [*g, "src", "salt"])
+        .groupBy(*g, F.col("dst").alias("id")).agg(F.sum(F.col("sent") * F.col("weight")).alias("received"))
     )
     joined = graph.pages.join(received, [*g, "id"], "left")
     if isinstance(share, DataFrame):
         joined, share = joined.join(share, g), F.col("share")
     rank = F.lit(1.0 - damping) + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + share)
-    return joined.select(*g, "id", rank.alias("rank"), "fanout")
+    return joined.select(*g, "id", rank.alias("rank"), "out", "fanout")
+
+
+def _leap_length(damping: float) -> int:
+    """Rounds between leaps: whole turns of link cycles of 1, 2, 3, 4, 6 and 12 pages.
+
+    ``damping`` to that power is below 1/7, so a leap never leads further away than the rounds since the last one came closer.
+    """
+    return 12 * math.ceil(math.log(7) / -math.log(damping) / 12) if 0 < damping < 1 else 0
 
 
-def _round_change(prev: DataFrame, cur: DataFrame, g: list[str]) -> tuple[float, float, float]:
-    """Total rank, sum of absolute moves and largest move relative to the new rank."""
-    moved = F.abs(F.col("c.rank") - F.col("p.rank"))
-    row = prev.alias("p").join(cur.alias("c"), [*g, "id"]).agg(
-        F.sum("c.rank"), F.sum(moved), F.max(moved / F.abs(F.col("c.rank")))
-    ).first()
-    return tuple(x or 0.0 for x in row)
+def _leap(old: DataFrame, new: DataFrame, keys: list[str], left: float) -> DataFrame:
+    """Where ranks lead that went from ``old`` to ``new`` and have ``left`` of their way before them."""
+    rank = (F.col("rank") - left * F.col("old")) / (1 - left)
+    return new.join(old.select(*keys, F.col("rank").alias("old")), keys).select(*keys, rank.alias("rank"), "out", "fanout")
 
 
 def rank_prepared(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool = False,
@@ -188,35 +241,51 @@ def rank_prepared(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume:
     """Rank the pages of a prepared graph; see :func:`rank_pages`."""
     spark, g = graph.spark, graph.group_cols
     rounds_dir, trace_dir = os.path.join(run_dir, "rounds"), os.path.join(run_dir, "trace")
-    saved = latest_version(spark, rounds_dir) if resume else None
-    t, folder = saved or (0, write_version(graph.first_state(start), rounds_dir, 0))
+    last = latest_version(spark, rounds_dir) if resume else None
+    t, folder = last or (0, write_version(graph.first_state(start), rounds_dir, 0))
     state = spark.read.parquet(folder)
-    made = [] if saved else [folder]
+    made = [] if last else [folder]
     totals = None if g else state.agg(*_totals()).first().asDict()
     limit = opts.max_iterations if opts.tolerance is not None else opts.iterations
     changes: list[tuple] = []
     converged = state.isEmpty()
+    watched = opts.tolerance is not None or opts.record_changes
+    # recorded changes are those of plain rounds
+    leap = _leap_length(opts.damping) if opts.tolerance is not None and opts.dangling == CONSERVE and not (g or opts.record_changes) else 0
+    base = None  # round, folder and totals from which the next leap starts
     while t < limit and not converged:
         if g:
             sums = state.groupBy(*g).agg(*_totals())
-            step = one_round(graph, state, sums.select(*g, _even_share(sums, opts, t == 0).alias("share")), opts.damping)
-            folder = write_version(step, rounds_dir, t + 1)
+            share = sums.select(*g, _even_share(sums, opts, t == 0).alias("share"))
         else:
-            # The next round's totals are observed while this one is written: one job a round.
-            share, seen = _even_share(totals, opts, t == 0), Observation()
-            step = one_round(graph, state, share if isinstance(share, Column) else F.lit(share), opts.damping)
-            folder = write_version(step.observe(seen, *_totals()), rounds_dir, t + 1)
-            totals = seen.get
-        t, before, state = t + 1, state, spark.read.parquet(folder)
+            share = _even_share(totals, opts, t == 0)
+            share = share if isinstance(share, Column) else F.lit(share)
+        step, seen = one_round(graph, state, share, opts.damping), Observation()
+        if watched:
+            step = step.join(state.select(*g, "id", F.col("rank").alias("before")), [*g, "id"], "left")
+        # The next round's totals and the moves are observed while this one is written: one job a round.
+        folder = write_version(step.observe(seen, *_totals(), *(_moves() if watched else [])).drop("before"), rounds_dir, t + 1)
+        t, totals, state = t + 1, seen.get, spark.read.schema(state.schema).parquet(folder)
         if opts.trace_k:
-            board = top_k_per_group(state.select(*g, "id", "rank"), g, opts.trace_k, tie=RANK_TIE)
+            board = top_k_per_group(graph.named(state.select(*g, "id", "rank")), g, opts.trace_k, tie=RANK_TIE)
             board.select(F.lit(t).alias("iteration"), *g, "position", "id", "rank").write.mode("append").parquet(trace_dir)
-        if opts.tolerance is not None or opts.record_changes:
-            changes.append((t, *_round_change(before, state, g)))
+        if watched:
+            changes.append((t, *(totals[c] or 0.0 for c in ("total", "moved", "largest"))))
             converged = opts.tolerance is not None and changes[-1][3] <= opts.tolerance
         for old in made:
-            delete_path(spark, old)
-        made = [folder]
+            if base is None or old != base[1]:
+                delete_path(spark, old)
+        made = [folder, *([base[1]] if base else [])]
+        if leap and base is None:
+            base = t, folder, totals
+        elif leap and t == base[0] + leap and not converged:
+            slow, left = changes[-1][2] > 0.9 * opts.damping * changes[-2][2], opts.damping**leap
+            if slow:
+                state = _leap(spark.read.parquet(base[1]), state, ["id"], left)
+                totals = {c: (totals[c] - left * base[2][c]) / (1 - left) for c in ("n", "total", "sent")}
+            base = None if slow else (t, folder, totals)
+    if base and base[1] != folder:
+        delete_path(spark, base[1])
     if opts.tolerance is not None and not converged:
         raise NotConverged(f"ranks still move by more than {opts.tolerance} after {t} rounds")
     trace = None
@@ -226,7 +295,7 @@ def rank_prepared(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume:
     recorded = None
     if opts.record_changes:
         recorded = spark.createDataFrame(changes, "iteration INT, total_rank DOUBLE, l1_change DOUBLE, max_relative_change DOUBLE")
-    return RankResult(state.select(*g, "id", "rank"), t, trace, recorded)
+    return RankResult(saved(graph.named(state.select(*g, "id", "rank")), "ranks"), t, trace, recorded)
 
 
 def rank_pages(edges: DataFrame, opts: RankOptions | None = None, run_dir: str | None = None, resume: bool = False,

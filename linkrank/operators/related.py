@@ -19,24 +19,25 @@ def related_pages(edges: DataFrame, seeds: DataFrame, k: int = 10, rounds: int =
     they have reached.
     """
     graph = PreparedGraph(edges.select("src", "dst"), RankOptions(), new_run_dir(edges.sparkSession, "related"))
-    starts = saved(seeds.select(F.col("id").alias("seed")).distinct(), "related")
+    starts = saved(seeds.select(graph.key("id").alias("seed")).distinct(), "related")
     scores = starts.select("seed", F.col("seed").alias("id"), F.lit(1.0).alias("score"))
     try:
         for _ in range(rounds):
-            senders = graph.pages.where("fanout > 0").join(scores, "id").select(
-                "seed", F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"), "score"
-            )
+            senders = graph.senders(graph.pages.join(scores, "id"), "score", "seed")
             received = saved(
                 graph.edges.join(senders, ["src", "salt"]).groupBy("seed", F.col("dst").alias("id"))
-                .agg((damping * F.sum(F.col("score") * F.col("weight"))).alias("score")),
+                .agg((damping * F.sum(F.col("sent") * F.col("weight"))).alias("score")),
                 "related",
             )
             kept = starts.join(received.groupBy("seed").agg(F.sum("score").alias("kept")), "seed", "left")
             missing = kept.select("seed", F.col("seed").alias("id"), (1 - F.coalesce("kept", F.lit(0.0))).alias("score"))
             scores = received.unionByName(missing)  # the seed may have two rows, which add up
+        named = graph.named(scores.where("id != seed and score > 0")).join(
+            F.broadcast(graph.named(starts.select("seed", F.col("seed").alias("id"))).withColumnRenamed("id", "page")), "seed"
+        )
+        near = saved(named.select(F.col("page").alias("seed"), "id", "score"), "related")
     finally:
         graph.release()
-    near = saved(scores.where("id != seed and score > 0"), "related")
     return top_k_per_group(near, ["seed"], k, "score", tie=RANK_TIE).select("seed", "position", "id", "score")
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators import ranking
 from linkrank.operators.ranking import CONSERVE, LAGGED, NotConverged, RankOptions, rank_pages
 
 from small_graphs import edge_df, ranks_of
@@ -171,3 +172,19 @@ def test_recorded_changes_end_at_tolerance(spark):
     moves = [r["max_relative_change"] for r in sorted(result.changes.collect(), key=lambda r: r["iteration"])]
     assert len(moves) == result.rounds
     assert moves[-1] <= 1e-8 < max(moves[:-1])
+
+
+def test_closed_groups_of_pages_converge_in_few_rounds(spark):
+    # pages that link only among themselves settle by the damping alone: 150 plain rounds
+    graph = "ab ba cd de ec ff ga gc hf hg ih"
+    history = _conserve_rounds([(e[0], e[1]) for e in graph.split()], 250)
+    result = rank_pages(edge_df(spark, graph), RankOptions(tolerance=1e-10))
+    assert result.rounds < 60
+    assert ranks_of(result.ranks) == pytest.approx(history[-1], rel=1e-9)
+
+
+def test_pages_whose_keys_collide_stay_apart(spark, monkeypatch):
+    edges = edge_df(spark, "ab ac bc ca cd")
+    want, real = ranks_of(rank_pages(edges, RankOptions()).ranks), ranking.page_key
+    monkeypatch.setattr(ranking, "page_key", lambda page, attempt: real(page, attempt) if attempt else F.length(page).cast("long"))
+    assert ranks_of(rank_pages(edges, RankOptions()).ranks) == pytest.approx(want, rel=1e-12)
