@@ -6,8 +6,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkrank.operators import density
+from linkrank.operators import density, numbering
 from linkrank.plans import jobs
 
 from small_graphs import edge_df
@@ -84,3 +85,10 @@ def test_updated_ranks_equal_ranking_anew(spark, scratch, links):
     assert sum(r["rank"] for r in found) == pytest.approx(len(after), rel=1e-9)
     alone = jobs.update_ranks(lines.where("file_name = 'new'"), f"{scratch}/alone", tolerance=0.1).collect()
     assert alone and all(r["rank_before"] is None for r in alone)
+
+
+def test_cores_of_pages_whose_keys_collide(spark, monkeypatch):
+    real = numbering.page_key
+    monkeypatch.setattr(numbering, "page_key", lambda page, attempt: real(page, attempt) if attempt else F.length(page).cast("long"))
+    got = {r["id"]: r["core"] for r in density.core_numbers(edge_df(spark, "ab bc ca ad ee")).collect()}
+    assert got == {"a": 2, "b": 2, "c": 2, "d": 1, "e": 0}
