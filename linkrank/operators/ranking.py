@@ -61,7 +61,7 @@ from linkrank.sources.sinks import delete_path, folder_bytes, latest_version, pa
 CONSERVE = "conserve"
 LAGGED = "lagged"
 #: Written bytes of edges that one task joins in a round.
-PARTITION_BYTES = 128 << 20
+PARTITION_BYTES = 64 << 20
 
 
 @dataclass
@@ -120,11 +120,12 @@ class PreparedGraph:
         self.spark = spark
         # The input, possibly a long parse-and-dedupe plan, is read once.
         self.path = os.path.join(run_dir, f"edges-{uuid.uuid4().hex}")
-        edges.select(*g, "src", "dst").write.parquet(self.path)
+        edges.select(*g, "src", "dst").write.option("compression", "zstd").parquet(self.path)
         rows = spark.read.parquet(self.path)
-        parts = opts.num_partitions or max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")), folder_bytes(spark, self.path) // PARTITION_BYTES
-        )
+        size = folder_bytes(spark, self.path) // PARTITION_BYTES
+        parts = opts.num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), size)
+        # Every task sends a row for each page that its edges lead to, so the edges lie in no more tasks than run at once or than they fill.
+        edge_parts = opts.num_partitions or max(spark.sparkContext.defaultParallelism, size)
 
         def kept(df: DataFrame, *keys: str) -> DataFrame:
             df = df.repartition(parts, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
@@ -145,7 +146,7 @@ class PreparedGraph:
             *g, "src", F.pmod(F.xxhash64("dst"), F.coalesce("fanout", F.lit(1))).cast("int").alias("salt"), "dst"
         )
         weight = F.lit(1).cast("bigint") if opts.dedup else F.count("*")
-        pairs = salted.repartition(parts, *g, "src", "salt").groupBy(*g, "src", "salt", "dst").agg(weight.alias("weight"))
+        pairs = salted.repartition(edge_parts, *g, "src", "salt").groupBy(*g, "src", "salt", "dst").agg(weight.alias("weight"))
         self.edges = pairs.sortWithinPartitions(*g, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         self.edges.count()
         degree = self.edges.groupBy(*g, F.col("src").alias("id")).agg(F.sum("weight").alias("out"), (F.max("salt") + 1).alias("fanout"))

@@ -33,6 +33,19 @@ def test_round_plan_stays_in_the_jvm_and_reuses_edge_partitioning(spark):
     assert not any("Exchange" in line or "Sort " in line for line in lines[join + 1 : scan])
 
 
+def test_edges_lie_in_no_more_tasks_than_run_at_once(spark):
+    graph = P.PreparedGraph(edge_df(spark, "ab bc ca"), P.RankOptions(), new_run_dir(spark, "plan"))
+    tasks = graph.edges.select(F.spark_partition_id()).rdd.getNumPartitions()
+    graph.release()
+    assert tasks == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_copies_of_a_line_are_sorted_only_after_the_shuffle(spark, data_dir):
+    plan = _plan(extract_edges_scrub(tables.read_link_lines(spark, os.path.join(data_dir, "sf0.001")))).splitlines()
+    shuffle = next(i for i, line in enumerate(plan) if "Exchange" in line)
+    assert any("Sort" in line for line in plan[:shuffle]) and not any("Sort" in line for line in plan[shuffle:])
+
+
 def test_dump_scan_reads_the_declared_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plan = _plan(extract_edges_scrub(tables.read_link_lines(spark, folder)).select("src"))
