@@ -133,6 +133,18 @@ def test_related_pages_equal_separate_rankings(spark):
         assert [r[2] for r in own] == pytest.approx([s for _, s in want])
 
 
+def test_seeds_share_the_row_of_a_page(spark, monkeypatch):
+    rows, save = [], related.saved
+    monkeypatch.setattr(related, "saved", lambda df, job: rows.append((made := save(df, job)).count()) or made)
+    monkeypatch.setattr(related, "SIDE_BY_SIDE", 2)
+    links = ["ab", "bc", "ca", "ac"]
+    found = related.related_pages(edge_df(spark, " ".join(links)), spark.createDataFrame([(s,) for s in "abc"], "id string"), rounds=4).collect()
+    for seed in "abc":
+        own = {r["id"]: r["score"] for r in found if r["seed"] == seed}
+        assert own == pytest.approx(dict(spread([tuple(e) for e in links], seed, 4)))
+    assert max(rows[1:-1]) <= 2 * 3  # three pages, and two rows for three seeds
+
+
 def test_backers_give_what_the_last_round_sent(spark):
     links = random_links(13)
     edges = spark.createDataFrame(links, "src string, dst string")
