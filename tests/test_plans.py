@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import ranking as P
 from linkrank.operators.lines import extract_edges_scrub
-from linkrank.session import new_run_dir
+from linkrank.session import new_run_dir, saved
 from linkrank.sources import tables
 
 from small_graphs import edge_df
@@ -40,12 +40,17 @@ def test_edges_lie_in_no_more_tasks_than_run_at_once(spark):
     assert tasks == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_copies_of_a_line_are_sorted_only_after_the_shuffle(spark, data_dir):
-    plan = _plan(extract_edges_scrub(tables.read_link_lines(spark, os.path.join(data_dir, "sf0.001")))).splitlines()
+def test_copies_of_a_line_are_sorted_only_after_the_shuffle(spark):
+    columns = "file_name STRING, line_no BIGINT, value STRING, loaded_at TIMESTAMP, line_id BIGINT"
+    plan = _plan(extract_edges_scrub(spark.createDataFrame([("f", 1, "a p b", None, 1)], columns))).splitlines()
     shuffle = next(i for i, line in enumerate(plan) if "Exchange" in line)
     assert any("Sort" in line for line in plan[:shuffle]) and not any("Sort" in line for line in plan[shuffle:])
 
 
+def test_saved_tables_are_compressed_with_zstd(spark):
+    assert all(f.endswith(".zstd.parquet") for f in saved(spark.range(3), "plan").inputFiles())
+
+
 def test_dump_scan_reads_the_declared_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plan = _plan(extract_edges_scrub(tables.read_link_lines(spark, folder)).select("src"))
