@@ -82,3 +82,19 @@ def test_odd_rows(documents, spark):
     clash = documents(rows).withColumns({c: F.lit(1) for c in ("anchor", "body", "doc", "at", "version", "kept", "runs")})
     assert found(clash, 100) == brute(rows, 100)
     assert found(documents([(1, "a")]).limit(0), 100) == []
+
+
+@pytest.mark.parametrize("ids", [range(6), [1, 1, 2, 2, None, None]])
+def test_whole_texts_are_shuffled_once(spark, documents, ids):
+    passage = "the same long passage in all of them"
+    docs = documents([(i, f"{n} {passage} {n}") for n, i in enumerate(ids)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_text.remove_repeats(docs, length=30)
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    texts = next(i for i, line in enumerate(plan) if "Scan ExistingRDD" in line and "text" in line)
+    join = max(i for i in range(texts) if "Join" in plan[i])
+    assert not any("Exchange" in line for line in plan[join:texts])
+    assert sorted(len(r["removed"]) for r in found.collect()) == [0, 1, 1, 1, 1, 1]
