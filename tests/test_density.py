@@ -92,3 +92,10 @@ def test_cores_of_pages_whose_keys_collide(spark, monkeypatch):
     monkeypatch.setattr(numbering, "page_key", lambda page, attempt: real(page, attempt) if attempt else F.length(page).cast("long"))
     got = {r["id"]: r["core"] for r in density.core_numbers(edge_df(spark, "ab bc ca ad ee")).collect()}
     assert got == {"a": 2, "b": 2, "c": 2, "d": 1, "e": 0}
+
+
+def test_triangles_are_sought_among_keys(spark, monkeypatch):
+    kept, plain = [], density.saved
+    monkeypatch.setattr(density, "saved", lambda df, job: kept.append(df.schema.simpleString()) or plain(df, job))
+    assert {r["id"]: r["triangles"] for r in density.link_triangles(edge_df(spark, "ab bc ca ad")).collect()} == {"a": 1, "b": 1, "c": 1, "d": 0}
+    assert kept and not any("string" in columns for columns in kept)
