@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.numbering import with_keys, with_names
 from linkrank.session import saved, saved_and_counted
 
 
@@ -80,7 +81,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 
 def component_of_pages(edges: DataFrame) -> DataFrame:
-    """``(id, component)`` for every end of an edge, also of one that only links to itself."""
-    edges = saved(edges.select("src", "dst").distinct(), "components")
-    pages = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return pages.join(connected_components(edges), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    """``(id, component)`` for every end of an edge, also of one that only links to itself.
+
+    Keys stand for the pages until each component is known by its smallest id.
+    """
+    keyed, names = with_keys(saved(edges.select("src", "dst"), "components"))
+    sets = names.select("id").join(connected_components(keyed), "id", "left").select("id", F.coalesce("component", "id").alias("set"))
+    pages = saved(with_names(sets, names), "components")
+    return pages.join(pages.groupBy("set").agg(F.min("id").alias("component")), "set", "left").select("id", "component")

@@ -115,3 +115,10 @@ def test_components_equal_plain_search_in_few_steps(spark, monkeypatch):
     assert found == {x: find(x) for x in top}
     assert len(written) <= 40
     assert components.connected_components(edges.limit(0)).count() == 0
+
+
+def test_components_are_sought_among_keys(spark, monkeypatch):
+    given, plain = [], components.connected_components
+    monkeypatch.setattr(components, "connected_components", lambda edges: given.append(edges.dtypes) or plain(edges))
+    found = {r["id"]: r["component"] for r in components.component_of_pages(edge_df(spark, "ba cb zz")).collect()}
+    assert found == {"a": "a", "b": "a", "c": "a", "z": "z"} and given == [[("src", "bigint"), ("dst", "bigint")]]
