@@ -55,7 +55,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.numbering import page_key, with_names
 from linkrank.operators.topk import RANK_TIE, top_k_per_group
-from linkrank.session import new_run_dir, saved
+from linkrank.session import new_run_dir, saved, setting
 from linkrank.sources.sinks import delete_path, folder_bytes, latest_version, path_exists, write_version
 
 CONSERVE = "conserve"
@@ -122,10 +122,9 @@ class PreparedGraph:
         self.path = os.path.join(run_dir, f"edges-{uuid.uuid4().hex}")
         edges.select(*g, "src", "dst").write.option("compression", "zstd").parquet(self.path)
         rows = spark.read.parquet(self.path)
-        size = folder_bytes(spark, self.path) // PARTITION_BYTES
-        parts = opts.num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), size)
-        # Every task sends a row for each page that its edges lead to, so the edges lie in no more tasks than run at once or than they fill.
-        edge_parts = opts.num_partitions or max(spark.sparkContext.defaultParallelism, size)
+        # Every task sends a row for each page that its edges lead to, and each round starts all tasks anew,
+        # so edges and pages lie in no more tasks than run at once or than the edges fill.
+        parts = self.parts = opts.num_partitions or max(spark.sparkContext.defaultParallelism, folder_bytes(spark, self.path) // PARTITION_BYTES)
 
         def kept(df: DataFrame, *keys: str) -> DataFrame:
             df = df.repartition(parts, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
@@ -146,7 +145,7 @@ class PreparedGraph:
             *g, "src", F.pmod(F.xxhash64("dst"), F.coalesce("fanout", F.lit(1))).cast("int").alias("salt"), "dst"
         )
         weight = F.lit(1).cast("bigint") if opts.dedup else F.count("*")
-        pairs = salted.repartition(edge_parts, *g, "src", "salt").groupBy(*g, "src", "salt", "dst").agg(weight.alias("weight"))
+        pairs = salted.repartition(parts, *g, "src", "salt").groupBy(*g, "src", "salt", "dst").agg(weight.alias("weight"))
         self.edges = pairs.sortWithinPartitions(*g, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         self.edges.count()
         degree = self.edges.groupBy(*g, F.col("src").alias("id")).agg(F.sum("weight").alias("out"), (F.max("salt") + 1).alias("fanout"))
@@ -234,6 +233,11 @@ def _leap(old: DataFrame, new: DataFrame, keys: list[str], left: float) -> DataF
 def rank_prepared(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool = False,
                   start: DataFrame | None = None) -> RankResult:
     """Rank the pages of a prepared graph; see :func:`rank_pages`."""
+    with setting(graph.spark, "spark.sql.shuffle.partitions", graph.parts):  # as many as the pages have, which then stay where they are
+        return _rank(graph, opts, run_dir, resume, start)
+
+
+def _rank(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool, start: DataFrame | None) -> RankResult:
     spark, g = graph.spark, graph.group_cols
     rounds_dir, trace_dir = os.path.join(run_dir, "rounds"), os.path.join(run_dir, "trace")
     last = latest_version(spark, rounds_dir) if resume else None
