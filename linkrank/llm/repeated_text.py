@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.suffix_groups import suffix_arrays
-from linkrank.session import partitioned, saved
+from linkrank.session import saved
 
 ANCHOR = 24
 #: Bytes hashed at once, segments merged at once, and bytes suffix-sorted at once.
@@ -241,13 +241,10 @@ def _in_arrays(asked: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     return parts.repartition("anchor", "array").sortWithinPartitions("texts", "anchor", "array").mapInArrow(sort, FOUND)
 
 
-def repeated_runs(texts: DataFrame, placed: DataFrame, length: int) -> DataFrame:
-    """``(doc, at, strings)``: runs of strings of ``length`` bytes that also start earlier.
-
-    ``placed`` holds the same ``texts``, partitioned by ``doc`` and ``version``.
-    """
+def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+    """``(doc, at, strings)``: runs of strings of ``length`` bytes that also start earlier."""
     compared = saved(_compared(segments(texts, length)), "repeated-text")
-    found = saved(_in_arrays(compared.where("anchor is not null"), placed, length), "repeated-text")
+    found = saved(_in_arrays(compared.where("anchor is not null"), texts, length), "repeated-text")
     left = found.where("strings = 0")
     place = F.struct("doc", "at")
     # each array leaves a string once, so a common one has a row for every array
@@ -272,13 +269,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     binary = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), binary.alias("text"), "doc_id")
-    # Checksums are carried along with every segment, but only texts that share an id need them.  The others get 0,
-    # by calculation: Spark would put a constant into the partitioning, and no join would match that.
+    # checksums are carried along with every segment, but only texts that share an id need them
     shared = not texts.groupBy("doc").count().where("count > 1").isEmpty()
-    texts = texts.select("doc", (F.crc32("text") % (1 << 32 if shared else 1)).alias("version"), "text", "doc_id")
-    placed = partitioned(texts, "doc", "version")
+    texts = texts.select("doc", (F.crc32("text") if shared else F.lit(0).cast("long")).alias("version"), "text", "doc_id")
 
-    runs = repeated_runs(texts, placed, length)
+    runs = repeated_runs(texts.select("doc", "version", "text"), length)
     by_text = runs.groupBy("doc", F.shiftright("at", 31).alias("version")).agg(
         F.collect_list(F.struct(F.col("at").bitwiseAND((1 << 31) - 1).alias("start"), "strings")).alias("runs")  # bounded by the text's length
     )
@@ -295,6 +290,6 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             rows.append((first, covered, b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         return pd.DataFrame(rows, columns=["starts", "lengths", "kept"])
 
-    joined = placed.join(by_text, ["doc", "version"], "left").withColumn("made", clean("text", "runs.start", "runs.strings"))
+    joined = texts.join(by_text, ["doc", "version"], "left").withColumn("made", clean("text", "runs.start", "runs.strings"))
     removed = F.arrays_zip(F.col("made.starts").alias("start"), F.col("made.lengths").alias("length"))
     return joined.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("removed"), "made.kept")

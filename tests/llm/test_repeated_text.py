@@ -85,16 +85,10 @@ def test_odd_rows(documents, spark):
 
 
 @pytest.mark.parametrize("ids", [range(6), [1, 1, 2, 2, None, None]])
-def test_whole_texts_are_shuffled_once(spark, documents, ids):
+def test_segments_carry_checksums_only_where_texts_share_an_id(spark, documents, monkeypatch, ids):
+    kept, plain = [], repeated_text.saved
+    monkeypatch.setattr(repeated_text, "saved", lambda df, job: kept.append(plain(df, job)) or kept[-1])
     passage = "the same long passage in all of them"
-    docs = documents([(i, f"{n} {passage} {n}") for n, i in enumerate(ids)])
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        found = repeated_text.remove_repeats(docs, length=30)
-        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    texts = next(i for i, line in enumerate(plan) if "Scan ExistingRDD" in line and "text" in line)
-    join = max(i for i in range(texts) if "Join" in plan[i])
-    assert not any("Exchange" in line for line in plan[join:texts])
+    found = repeated_text.remove_repeats(documents([(i, f"{n} {passage} {n}") for n, i in enumerate(ids)]), length=30)
     assert sorted(len(r["removed"]) for r in found.collect()) == [0, 1, 1, 1, 1, 1]
+    assert (kept[0].agg(F.max("at")).first()[0] >= 1 << 31) == (len(set(ids)) < len(ids))
