@@ -31,11 +31,11 @@ Plan:
 3. The new state is written under the checkpoint folder, which cuts the lineage;
    a lost executor costs at most one round.
 
-A run to a tolerance leaps now and then.  Pages that link only among themselves
-get the rest of the graph's rank at the slowest pace there is: what they lack
-shrinks by ``d`` a round.  After ``h`` such rounds ``(r_t - d^h r_{t-h}) / (1 - d^h)``
-is where that leads.  Plain rounds follow each leap, and only they decide
-whether the ranks have settled.
+A run to a tolerance leaps now and then (reduced rank extrapolation).  A round is
+a linear map, so a weighted mean of the last ranks moves by the same mean of their
+last moves; the leap goes to the mean that moves least.  The rows carry the ranks
+since the last leap, and only the sums of products of their moves reach the driver.
+Plain rounds follow each leap, and only they decide whether the ranks have settled.
 
 Several independent graphs (for example one per language edition) are
 ranked in one pass by giving ``group_cols``; N and D are then per group.
@@ -43,12 +43,12 @@ ranked in one pass by giving ``group_cols``; N and D are then per group.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -62,6 +62,8 @@ CONSERVE = "conserve"
 LAGGED = "lagged"
 #: Written bytes of edges that one task joins in a round.
 PARTITION_BYTES = 64 << 20
+#: Rounds from one leap to the next, and those before the first of them: most pages settle in these anyway.
+LEAP_ROUNDS, PLAIN_ROUNDS = 6, 4
 
 
 @dataclass
@@ -216,18 +218,19 @@ def one_round(graph: PreparedGraph, state: DataFrame, share: Column | DataFrame,
     return joined.select(*g, "id", rank.alias("rank"), "out", "fanout")
 
 
-def _leap_length(damping: float) -> int:
-    """Rounds between leaps: whole turns of link cycles of 1, 2, 3, 4, 6 and 12 pages.
-
-    ``damping`` to that power is below 1/7, so a leap never leads further away than the rounds since the last one came closer.
-    """
-    return 12 * math.ceil(math.log(7) / -math.log(damping) / 12) if 0 < damping < 1 else 0
+def _products(ranks: list[str]) -> list[Column]:
+    """Sum over all pages of the product of each two moves, from one of the columns ``ranks`` to the next."""
+    moves = [F.col(new) - F.col(old) for old, new in pairwise(ranks)]
+    return [F.sum(a * b).alias(f"product_{i}_{j}") for i, a in enumerate(moves) for j, b in enumerate(moves[: i + 1])]
 
 
-def _leap(old: DataFrame, new: DataFrame, keys: list[str], left: float) -> DataFrame:
-    """Where ranks lead that went from ``old`` to ``new`` and have ``left`` of their way before them."""
-    rank = (F.col("rank") - left * F.col("old")) / (1 - left)
-    return new.join(old.select(*keys, F.col("rank").alias("old")), keys).select(*keys, rank.alias("rank"), "out", "fanout")
+def _leap_weights(seen: dict) -> list[float]:
+    """Weights of the last ranks, 1 in all, with which their moves add up to the least."""
+    turns = range(LEAP_ROUNDS)
+    products = np.array([[seen[f"product_{max(i, j)}_{min(i, j)}"] for j in turns] for i in turns])
+    # The small addition decides between moves that depend on one another.
+    weights = np.linalg.solve(products + 1e-13 * np.trace(products) * np.eye(LEAP_ROUNDS), np.ones(LEAP_ROUNDS))
+    return (weights / weights.sum()).tolist()
 
 
 def rank_prepared(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool = False,
@@ -242,7 +245,7 @@ def _rank(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool, s
     rounds_dir, trace_dir = os.path.join(run_dir, "rounds"), os.path.join(run_dir, "trace")
     last = latest_version(spark, rounds_dir) if resume else None
     t, folder = last or (0, write_version(graph.first_state(start), rounds_dir, 0))
-    state = spark.read.parquet(folder)
+    state = spark.read.parquet(folder).select(*g, "id", "rank", "out", "fanout")
     made = [] if last else [folder]
     totals = None if g else state.agg(*_totals()).first().asDict()
     limit = opts.max_iterations if opts.tolerance is not None else opts.iterations
@@ -250,8 +253,8 @@ def _rank(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool, s
     converged = state.isEmpty()
     watched = opts.tolerance is not None or opts.record_changes
     # recorded changes are those of plain rounds
-    leap = _leap_length(opts.damping) if opts.tolerance is not None and opts.dangling == CONSERVE and not (g or opts.record_changes) else 0
-    base = None  # round, folder and totals from which the next leap starts
+    leaps = opts.tolerance is not None and opts.dangling == CONSERVE and not (g or opts.record_changes)
+    passed: list[dict] = []  # totals after each round towards the next leap; the rows hold the ranks before it
     while t < limit and not converged:
         if g:
             sums = state.groupBy(*g).agg(*_totals())
@@ -259,12 +262,18 @@ def _rank(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool, s
         else:
             share = _even_share(totals, opts, t == 0)
             share = share if isinstance(share, Column) else F.lit(share)
-        step, seen = one_round(graph, state, share, opts.damping), Observation()
+        step, seen, measures = one_round(graph, state, share, opts.damping), Observation(), _totals()
+        past, towards_leap = [f"past_{i}" for i in range(len(passed))], leaps and t >= PLAIN_ROUNDS
         if watched:
-            step = step.join(state.select(*g, "id", F.col("rank").alias("before")), [*g, "id"], "left")
+            step = step.join(state.select(*g, "id", F.col("rank").alias("before"), *past), [*g, "id"], "left")
+            measures += _moves()
+        if len(past) == LEAP_ROUNDS - 1:
+            measures += _products([*past, "before", "rank"])
         # The next round's totals and the moves are observed while this one is written: one job a round.
-        folder = write_version(step.observe(seen, *_totals(), *(_moves() if watched else [])).drop("before"), rounds_dir, t + 1)
-        t, totals, state = t + 1, seen.get, spark.read.schema(state.schema).parquet(folder)
+        step = step.observe(seen, *measures)
+        step = step.withColumnRenamed("before", f"past_{len(past)}") if towards_leap else step.drop("before")
+        folder = write_version(step, rounds_dir, t + 1)
+        t, totals, state = t + 1, seen.get, spark.read.schema(step.schema).parquet(folder)
         if opts.trace_k:
             board = top_k_per_group(graph.named(state.select(*g, "id", "rank")), g, opts.trace_k, tie=RANK_TIE)
             board.select(F.lit(t).alias("iteration"), *g, "position", "id", "rank").write.mode("append").parquet(trace_dir)
@@ -272,19 +281,16 @@ def _rank(graph: PreparedGraph, opts: RankOptions, run_dir: str, resume: bool, s
             changes.append((t, *(totals[c] or 0.0 for c in ("total", "moved", "largest"))))
             converged = opts.tolerance is not None and changes[-1][3] <= opts.tolerance
         for old in made:
-            if base is None or old != base[1]:
-                delete_path(spark, old)
-        made = [folder, *([base[1]] if base else [])]
-        if leap and base is None:
-            base = t, folder, totals
-        elif leap and t == base[0] + leap and not converged:
-            slow, left = changes[-1][2] > 0.9 * opts.damping * changes[-2][2], opts.damping**leap
-            if slow:
-                state = _leap(spark.read.parquet(base[1]), state, ["id"], left)
-                totals = {c: (totals[c] - left * base[2][c]) / (1 - left) for c in ("n", "total", "sent")}
-            base = None if slow else (t, folder, totals)
-    if base and base[1] != folder:
-        delete_path(spark, base[1])
+            delete_path(spark, old)
+        made = [folder]
+        if towards_leap:
+            passed.append(totals)
+        if len(passed) == LEAP_ROUNDS and not converged:
+            weights = _leap_weights(totals)
+            ranks = [*(f"past_{i}" for i in range(1, LEAP_ROUNDS)), "rank"]
+            state = state.select("id", sum(w * F.col(c) for w, c in zip(weights, ranks)).alias("rank"), "out", "fanout")
+            totals = {c: sum(w * seen[c] for w, seen in zip(weights, passed)) for c in ("n", "total", "sent")}
+            passed = []
     if opts.tolerance is not None and not converged:
         raise NotConverged(f"ranks still move by more than {opts.tolerance} after {t} rounds")
     trace = None

@@ -183,6 +183,14 @@ def test_closed_groups_of_pages_converge_in_few_rounds(spark):
     assert ranks_of(result.ranks) == pytest.approx(history[-1], rel=1e-9)
 
 
+def test_pages_that_settle_at_many_paces_converge_in_few_rounds(spark):
+    graph = "ab ac bd ce cf fa gg gh da eb ff hc"
+    history = _conserve_rounds([(e[0], e[1]) for e in graph.split()], 250)
+    result = rank_pages(edge_df(spark, graph), RankOptions(tolerance=1e-10))
+    assert result.rounds < 40
+    assert ranks_of(result.ranks) == pytest.approx(history[-1], rel=1e-9)
+
+
 def test_pages_whose_keys_collide_stay_apart(spark, monkeypatch):
     edges = edge_df(spark, "ab ac bc ca cd")
     want, real = ranks_of(rank_pages(edges, RankOptions()).ranks), ranking.page_key
