@@ -200,3 +200,18 @@ def test_merge_snapshot_twice_changes_nothing(spark, scratch):
     once = sorted(tuple(r) for r in jobs.merge_rank_snapshot(spark, table, newer, "new").collect())
     twice = sorted(tuple(r) for r in jobs.merge_rank_snapshot(spark, table, newer, "new").collect())
     assert once == twice == [("a", 1.0, "old"), ("b", 3.0, "new")]
+
+
+def test_both_dump_modes_are_compared_over_edges_taken_once(spark, monkeypatch):
+    # Made-up lines: brackets inside and around ids, an empty id, a short line, a line delivered again.
+    values = ["<a> <p> <b> .", "<<a> <p> <c<d>> .", "<> <p> <b> .", "<b> <p>", "<b> <p> <a> ."]
+    rows = [(i, "f1", i, v, T) for i, v in enumerate(values)] + [(9, "f1", 4, "<b> <p> <e> .", T + dt.timedelta(days=1))]
+    lines = spark.createDataFrame(rows, LINES_SCHEMA)
+    a = ranks_of(jobs.rank_edges(jobs.dump_edges(lines)))
+    b = ranks_of(jobs.rank_edges(jobs.dump_edges(lines, jobs.STRIP), dedup=True, dangling=jobs.LAGGED))
+    real, modes = jobs.dump_edges, []
+    monkeypatch.setattr(jobs, "dump_edges", lambda lines, cleaning=jobs.SCRUB: modes.append(cleaning) or real(lines, cleaning))
+    got = {r["id"]: (r["rank_a"], r["rank_b"]) for r in jobs.compare_dump_modes(lines).collect()}
+    assert set(got) == {"a", "b", "e", "cd", "c<d", ""} and len(modes) == 1
+    for page, both in got.items():
+        assert both == (pytest.approx(a[page]) if page in a else None, pytest.approx(b[page]) if page in b else None)
